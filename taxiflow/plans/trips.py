@@ -141,9 +141,3 @@ def prediction_breakdown(spark: SparkSession, folder: str) -> DataFrame:
                                           inputs.unlabelled(spark, folder))
 
 
-def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored predictions with display minutes (the export's full form)."""
-    from taxiflow.functions.geo import round_half_away
-    p = inputs.table(spark, folder, "duration_predictions")
-    return p.select("id", "trip_duration",
-                    round_half_away(F.col("trip_duration") / F.lit(60.0), 2).alias("trip_duration_min"))
