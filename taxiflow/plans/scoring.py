@@ -46,3 +46,68 @@ def distance_stand_in(trips: DataFrame) -> DataFrame:
 def duration_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = cleaning.duration_filter(inputs.trips(spark, folder))
     return ev.duration_metrics(distance_stand_in(t))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_FORECASTS = "(SELECT DISTINCT * FROM demand_forecasts WHERE y_pred IS NOT NULL)"
+
+_METRICS = """count(*) AS n, avg(abs(y_pred - y_true)) AS mae, avg((y_pred - y_true) * (y_pred - y_true)) AS mse,
+  sqrt(avg((y_pred - y_true) * (y_pred - y_true))) AS rmse,
+  100 * avg(abs(y_pred - y_true) / (abs(y_true) + 1e-8)) AS mape,
+  CASE WHEN var_pop(y_true) * count(*) > 0
+       THEN 1 - sum((y_pred - y_true) * (y_pred - y_true)) / (var_pop(y_true) * count(*)) ELSE 0 END AS r2"""
+
+RESIDUALS_SQL = f"""
+SELECT run_id, model, zone_id, origin_ts, horizon_step, target_ts, y_pred - y_true AS residual,
+       CAST(sign(y_pred - y_true) AS INTEGER) AS sign FROM {_FORECASTS}"""
+
+FORECAST_METRICS_SQL = f"SELECT run_id, model, {_METRICS} FROM {_FORECASTS} GROUP BY run_id, model"
+
+HORIZON_METRICS_SQL = f"""
+WITH s AS (SELECT run_id, model, horizon_step, {_METRICS} FROM {_FORECASTS} GROUP BY ALL)
+SELECT * FROM s
+UNION ALL
+SELECT run_id, model, NULL, sum(n), avg(mae), avg(mse), avg(rmse), avg(mape), avg(r2) FROM s GROUP BY run_id, model"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH f AS (SELECT * FROM {_FORECASTS} WHERE horizon_step = 1),
+m AS (SELECT zone_id, count(DISTINCT model) AS k FROM f GROUP BY zone_id),
+t AS (SELECT zone_id, target_ts FROM f GROUP BY zone_id, target_ts
+      HAVING count(DISTINCT model) = (SELECT k FROM m WHERE m.zone_id IS NOT DISTINCT FROM f.zone_id)),
+p AS (SELECT f.zone_id, model, count(*) AS n, avg(abs(y_pred - y_true)) AS mae,
+             sqrt(avg((y_pred - y_true) * (y_pred - y_true))) AS rmse
+      FROM f SEMI JOIN t ON t.zone_id IS NOT DISTINCT FROM f.zone_id AND t.target_ts = f.target_ts GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY zone_id ORDER BY mae, rmse, model) AS INTEGER) AS rank FROM p)
+SELECT zone_id, model, n, mae, rmse, rank, rank = 1 AS is_winner,
+       mae - min(CASE WHEN rank = 1 THEN mae END) OVER (PARTITION BY zone_id) AS mae_gap,
+       CASE WHEN rank = 1 OR mae = 0 THEN 0
+            ELSE 100 * (mae - min(CASE WHEN rank = 1 THEN mae END) OVER (PARTITION BY zone_id)) / mae END AS gap_pct
+FROM r"""
+
+FORECAST_OVERLAY_SQL = f"""
+SELECT zone_id, target_ts, model, first(y_true) AS actual, avg(y_pred) AS y_pred
+FROM {_FORECASTS} WHERE horizon_step = 1 GROUP BY ALL"""
+
+TRAINING_SUMMARY_SQL = """
+SELECT run_id, model, count(DISTINCT iteration) AS iterations,
+       CAST(arg_min(iteration, (val_loss, iteration)) FILTER (WHERE val_loss IS NOT NULL) AS INTEGER) AS best_iteration,
+       min(val_loss) AS best_val_loss, arg_max(train_loss, iteration) AS final_train_loss,
+       arg_max(val_loss, iteration) AS final_val_loss, sum(seconds) AS total_seconds
+FROM training_history GROUP BY run_id, model"""
+
+DURATION_METRICS_SQL = """
+WITH t AS (
+  SELECT trip_duration AS y, floor(120 + 300 * km) AS p FROM (
+    SELECT trip_duration, 2 * 6371 * asin(CASE WHEN sqrt(a) > 1 THEN 1 ELSE sqrt(a) END) AS km FROM (
+      SELECT trip_duration,
+        sin(radians(dropoff_latitude - pickup_latitude) / 2) * sin(radians(dropoff_latitude - pickup_latitude) / 2)
+        + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+          * sin(radians(dropoff_longitude - pickup_longitude) / 2) * sin(radians(dropoff_longitude - pickup_longitude) / 2) AS a
+      FROM trip_records WHERE trip_duration BETWEEN 30 AND 7200))
+  WHERE km IS NOT NULL)
+SELECT count(*) AS rows, sqrt(avg((ln(1 + p) - ln(1 + y)) * (ln(1 + p) - ln(1 + y)))) AS rmsle,
+       avg(abs(p - y)) / 60 AS mae_min, 100 * avg(abs(p - y) / (y + 1)) AS mape,
+       CASE WHEN var_pop(ln(1 + y)) * count(*) > 0
+            THEN 1 - sum((ln(1 + p) - ln(1 + y)) * (ln(1 + p) - ln(1 + y))) / (var_pop(ln(1 + y)) * count(*)) ELSE 0 END AS r2_log
+FROM t"""
