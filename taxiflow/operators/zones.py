@@ -1,16 +1,20 @@
 """Zone dimension: nearest-centroid assignment and name lookup.
 
 The zone table is a small dimension (one row per zone; a city has a few hundred).
-Its size is checked before it is inlined into an expression, so assignment is a
-narrow, per-row projection: trips are never shuffled to meet their zone.
+Its size is checked before its centroids are shipped with the assignment
+function, so assignment is a narrow, per-row projection: trips are never
+shuffled to meet their zone.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-# Largest zone dimension that is inlined into the assignment expression.
+# Largest zone dimension shipped with the assignment function.
 MAX_INLINE_ZONES = 4096
 
 
@@ -33,20 +37,36 @@ def zone_centroids(zones: DataFrame) -> list[tuple[int, float, float]]:
 def nearest_zone_expr(centroids: list[tuple[int, float, float]], lat, lon) -> Column:
     """Zone id of the centroid nearest to (lat, lon) by squared degree distance.
 
-    Ties go to the lowest zone id (the struct compares distance, then id). Null
-    coordinates give null. No distance cutoff applies.
+    Ties go to the lowest zone id; null or NaN coordinates give null. No distance
+    cutoff applies.
+
+    One arithmetic expression per centroid, for both ends of a trip, exceeds the
+    JVM's 64 KB method limit at a city's zone count, and Spark then falls back to
+    interpreting it row by row. So the distances are computed as one
+    (rows x zones) numpy array per Arrow batch instead; the centroids travel in
+    the function's closure, bounded by ``MAX_INLINE_ZONES``.
     """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     if not centroids:
         return F.lit(None).cast("int")
-    cands = []
-    for zid, zlat, zlon in centroids:
-        dlat = lat - F.lit(zlat)
-        dlon = lon - F.lit(zlon)
-        cands.append(F.struct((dlat * dlat + dlon * dlon).alias("d2"), F.lit(zid).alias("zone_id")))
-    best = cands[0] if len(cands) == 1 else F.least(*cands)
-    return F.when(lat.isNull() | lon.isNull(), F.lit(None).cast("int")).otherwise(best["zone_id"])
+    ordered = sorted(centroids)
+    ids = np.array([c[0] for c in ordered], dtype=np.int32)
+    zlat = np.array([c[1] for c in ordered], dtype=np.float64)
+    zlon = np.array([c[2] for c in ordered], dtype=np.float64)
+
+    @pandas_udf("int")
+    def nearest(la: pd.Series, lo: pd.Series) -> pd.Series:
+        a = la.to_numpy(dtype=np.float64, na_value=np.nan)
+        o = lo.to_numpy(dtype=np.float64, na_value=np.nan)
+        dlat = a[:, None] - zlat
+        dlon = o[:, None] - zlon
+        d2 = dlat * dlat + dlon * dlon
+        best = pd.array(ids[np.argmin(np.where(np.isnan(d2), np.inf, d2), axis=1)], dtype="Int32")
+        best[np.isnan(a) | np.isnan(o)] = pd.NA
+        return pd.Series(best)
+
+    return nearest(lat.cast("double"), lon.cast("double"))
 
 
 def assign_zones(trips: DataFrame, zones: DataFrame,
