@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxiflow.operators import demand as demand_ops, series, graph as graph_ops
 from taxiflow.operators.demand import CITY_FEATURES
 from taxiflow.plans import inputs
+from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE
 
 
 def zone_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,6 @@ def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE  # noqa: E402
 
 ZONE_DEMAND_SQL = _CTE + "SELECT hour, PULocationID, demand FROM zone_demand_"
 

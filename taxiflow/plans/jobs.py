@@ -19,6 +19,7 @@ from taxiflow.session import new_output_dir, shared_dir
 from taxiflow.sources import results
 from taxiflow.sources.schema_check import require_kind
 from taxiflow.sources.schemas import TRIP_SCHEMA
+from taxiflow.sources.sinks import write_csv
 from taxiflow.sources.tables import read_trips, table_path
 
 PROCESSED_COLUMNS = ["trip_duration_min", "trip_distance", "PULocationID", "DOLocationID", "fare_amount",
@@ -60,6 +61,25 @@ def trip_preparation_job(spark: SparkSession, folder: str, fmt: str = "parquet")
     return processed.select(*[c for c in TRIP_SCHEMA.fieldNames()], *PROCESSED_COLUMNS)
 
 
+def processed_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export processed trips, hourly zone demand and the city series as headered
+    CSV for tools that do not read Parquet, and return the processed trips read
+    back from their CSV files with the trip reader.
+
+    Processed trips are computed once and stored as Parquet first, so the three
+    exports do not each repeat the cleaning and zone assignment."""
+    raw = require_kind(inputs.trips(spark, folder), "coordinate")
+    out = new_output_dir(spark, "processed_csv")
+    write_processed(process_trips(raw, inputs.zones(spark, folder)), os.path.join(out, "processed_parquet"))
+    processed = read_processed(spark, os.path.join(out, "processed_parquet"))
+    write_csv(processed, os.path.join(out, "processed_trips"))
+    zone = demand_ops.zone_demand(processed)
+    write_csv(zone, os.path.join(out, "zone_demand"))
+    write_csv(demand_ops.city_demand(zone), os.path.join(out, "city_demand"))
+    schema = processed.select(*TRIP_SCHEMA.fieldNames(), *PROCESSED_COLUMNS).schema
+    return read_trips(spark, os.path.join(out, "processed_trips"), fmt="csv", schema=schema)
+
+
 def demand_preparation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Processed trips -> zone demand -> city series with features, scaled demand
     and a temporal split; every table is stored, plus the scaler statistics."""

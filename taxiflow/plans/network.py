@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxiflow.operators import graph, routing
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
+from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE, rounded_sql as _r
 from taxiflow.session import cut_lineage
 
 
@@ -107,7 +108,6 @@ def route_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE, rounded_sql as _r  # noqa: E402
 
 _EDGES_CTE = _CTE + f"""
 , agg_ AS (SELECT PULocationID AS src, DOLocationID AS dst, count(trip_distance) AS trip_count,

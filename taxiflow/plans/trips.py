@@ -10,6 +10,7 @@ from taxiflow.functions.geo import bearing_deg as bearing_col, haversine_km as h
 from taxiflow.operators import cleaning, profiling, zones as zone_ops
 from taxiflow.operators.features import trip_features as trip_feature_table
 from taxiflow.plans import inputs
+from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE
 from taxiflow.sources.schema_check import schema_report
 
 
@@ -145,7 +146,6 @@ def prediction_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE  # noqa: E402
 
 _RAW = ("id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, pickup_longitude, pickup_latitude, "
         "dropoff_longitude, dropoff_latitude, store_and_fwd_flag, trip_duration")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from taxiflow.sources.schemas import TRIP_SCHEMA
+from taxiflow.sources.sinks import CSV_TIMESTAMP_READ
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,8 +26,10 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet",
                limit: int | None = None) -> DataFrame:
     """Read trip records with an explicit schema from Parquet or headered CSV.
 
-    CSV columns bind by position, so the header is read first and the schema is
-    reordered to match it; columns absent from the file are absent from the result.
+    CSV files may be plain or compressed (gzip and others are recognised by
+    extension). CSV columns bind by position, so the header is read first and
+    the schema is reordered to match it; columns absent from the file are absent
+    from the result.
     ``columns`` projects early; ``limit`` is only for previews.
     """
     if fmt == "csv":
@@ -34,7 +37,8 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet",
         by_name = {f.name: f for f in schema.fields}
         fields = [by_name.get(c, T.StructField(c, T.StringType())) for c in header]
         df = (spark.read.option("header", True)
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+              .option("timestampNTZFormat", CSV_TIMESTAMP_READ)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .schema(T.StructType(fields)).csv(path))
     elif fmt == "parquet":
         present = set(spark.read.parquet(path).columns)
