@@ -60,6 +60,22 @@ def source_labels(requests: DataFrame, edges: DataFrame, verts: DataFrame, weigh
     return all_from_sources(sources, search_edges(edges, weight, shift), n, max_cost=max_cost)
 
 
+def weighted_source_labels(requests: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:
+    """Labels (weight, source, vertex, lab) from every distinct valid (weight,
+    source) of ``requests``, for both weights in one search: the edge table
+    carries one edge set per weight and the search joins on it."""
+    vids = _vertex_ids(verts)
+    sources = (requests.select("weight", "source").where(F.col("source").isNotNull()
+                                                          & F.col("weight").isin(*WEIGHTS)).distinct()
+               .join(vids.withColumnRenamed("zone_id", "source"), "source", "left_semi"))
+    keyed = None
+    for wname in WEIGHTS:
+        part = search_edges(edges, wname).withColumn("weight", F.lit(wname))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    seeds = seed_labels(sources.withColumn("vertex", F.col("source")), ["weight", "source"])
+    return relax(seeds, keyed, ["weight", "source"], max_rounds=max(_count(vids), 1) + 1, edge_keys=("weight",))
+
+
 def shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:
     """Cheapest path of each request by its weight ('distance' or 'duration').
 
@@ -70,12 +86,8 @@ def shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame) -> D
                           normalise_weight(F.col("weight")).alias("weight"))
     req = cut_lineage(req)
     vids = _vertex_ids(verts)
-    parts = []
-    for wname in WEIGHTS:
-        sub = req.where(F.col("weight") == wname)
-        labels = source_labels(sub, edges, verts, wname)
-        parts.append(labels.select("source", F.col("vertex").alias("target"), F.lit(wname).alias("weight"), "lab"))
-    labels = parts[0].unionByName(parts[1])
+    labels = weighted_source_labels(req, edges, verts).select(
+        "weight", "source", F.col("vertex").alias("target"), "lab")
     known_s = vids.select(F.col("zone_id").alias("source"), F.lit(True).alias("__ks"))
     known_t = vids.select(F.col("zone_id").alias("target"), F.lit(True).alias("__kt"))
     j = (req.join(F.broadcast(known_s), "source", "left").join(F.broadcast(known_t), "target", "left")

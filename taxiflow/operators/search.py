@@ -9,7 +9,7 @@ list, which is the tie rule of every routing query.
 
 Each round joins the labels that improved in the previous round (the frontier)
 to the edges, keeps the best candidate per (search, vertex) and checkpoints the
-result, so lineage stays one round long. The edge table is bounded by the zone
+improvements, so lineage stays one round long. The edge table is bounded by the zone
 dimension (V^2 rows) and is broadcast after its size is checked; the label
 table is bounded by searches x V. Candidates never revisit a vertex of their
 own path, so every label is a simple path.
@@ -68,18 +68,34 @@ def seed_labels(seeds: DataFrame, keys: list[str], vertex: str = "vertex") -> Da
 
 
 def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
-          banned_edges: DataFrame | None = None, max_cost: int | None = None) -> DataFrame:
+          banned_edges: DataFrame | None = None, max_cost: int | None = None,
+          edge_keys: tuple[str, ...] = ()) -> DataFrame:
     """Best labels (keys..., vertex, lab) reachable from the seed labels.
 
-    ``edges`` come from :func:`search_edges`. ``banned_edges`` (keys..., src, dst)
-    removes edges from single searches. ``max_cost`` prunes labels above a bound
-    (valid for non-negative costs). Raises if labels still improve after
-    ``max_rounds`` rounds, rather than return partial answers."""
+    ``edges`` come from :func:`search_edges`; ``edge_keys`` names search keys the
+    edge table also carries (several edge sets searched at once, such as one per
+    weight). ``banned_edges`` (keys..., src, dst) removes edges from single
+    searches. ``max_cost`` prunes labels above a bound (valid for non-negative
+    costs). Raises if labels still improve after ``max_rounds`` rounds, rather
+    than return partial answers.
+
+    Each round keeps only labels strictly better than every earlier one, so the
+    best label of a (search, vertex) is the minimum over the seeds and all rounds'
+    improvements. Only that round's improvements are checkpointed; the running
+    minimum is an aggregate over those small checkpointed tables."""
     e = _maybe_broadcast(edges)
-    best = cut_lineage(seeds)
-    frontier = best
+    found = [cut_lineage(seeds)]
+
+    def best_so_far() -> DataFrame:
+        union = found[0]
+        for part in found[1:]:
+            union = union.unionByName(part)
+        return union.groupBy(*keys, "vertex").agg(F.min("lab").alias("lab"))
+
+    frontier = found[0]
     for _ in range(max_rounds):
-        cand = frontier.join(e, F.col("vertex") == F.col("src")).where(~F.array_contains("lab.path", F.col("dst")))
+        cand = (frontier.withColumnRenamed("vertex", "src").join(e, ["src", *edge_keys])
+                .where(~F.array_contains("lab.path", F.col("dst"))))
         if banned_edges is not None:
             cand = cand.join(banned_edges, [*keys, "src", "dst"], "left_anti")
         new_lab = label(F.col("lab.cost") + F.col("w"), F.col("lab.hops") + 1,
@@ -89,14 +105,12 @@ def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
         if max_cost is not None:
             cand = cand.where(F.col("lab.cost") <= max_cost)
         cb = cand.groupBy(*keys, "vertex").agg(F.min("lab").alias("lab"))
-        old = best.select(*keys, "vertex", F.col("lab").alias("__old"))
-        improved = (cb.join(old, [*keys, "vertex"], "left")
-                    .where(F.col("__old").isNull() | (F.col("lab") < F.col("__old"))).drop("__old"))
-        improved = cut_lineage(improved)
+        old = best_so_far().withColumnRenamed("lab", "__old")
+        improved = cut_lineage(cb.join(old, [*keys, "vertex"], "left")
+                               .where(F.col("__old").isNull() | (F.col("lab") < F.col("__old"))).drop("__old"))
         if improved.limit(1).count() == 0:
-            return best
-        best = cut_lineage(best.join(improved.select(*keys, "vertex"), [*keys, "vertex"], "left_anti")
-                           .unionByName(improved))
+            return cut_lineage(best_so_far())
+        found.append(improved)
         frontier = improved
     raise RuntimeError(f"path search did not settle within {max_rounds} rounds")
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
@@ -74,6 +75,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used by iterative operators so that each round's plan stays short and a lost
     executor recomputes from the last checkpoint, not from the first round.
+
+    An eager checkpoint of an uncached plan runs it twice (once to count, once to
+    write the files), so the plan is cached for the duration of the checkpoint
+    and released as soon as the files are complete.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
