@@ -27,6 +27,9 @@ MAX_BROADCAST_EDGES = 2_000_000
 
 LABEL_FIELDS = ["cost", "hops", "path", "dist", "dur"]
 
+# Rounds of improvements kept apart before they are merged into one best-label table.
+COMPACT_EVERY = 4
+
 
 def cents(c) -> Column:
     """A two-decimal attribute as an exact integer number of hundredths."""
@@ -82,7 +85,8 @@ def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
     Each round keeps only labels strictly better than every earlier one, so the
     best label of a (search, vertex) is the minimum over the seeds and all rounds'
     improvements. Only that round's improvements are checkpointed; the running
-    minimum is an aggregate over those small checkpointed tables."""
+    minimum is an aggregate over those small checkpointed tables, merged into one
+    table every ``COMPACT_EVERY`` rounds so a round never reads more than a few."""
     e = _maybe_broadcast(edges)
     found = [cut_lineage(seeds)]
 
@@ -111,6 +115,8 @@ def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
         if improved.limit(1).count() == 0:
             return cut_lineage(best_so_far())
         found.append(improved)
+        if len(found) > COMPACT_EVERY:
+            found[:] = [cut_lineage(best_so_far())]
         frontier = improved
     raise RuntimeError(f"path search did not settle within {max_rounds} rounds")
 
