@@ -211,11 +211,16 @@ def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k:
 # ---------------------------------------------------------------- tours
 
 def valid_tour_stops(stops: DataFrame, verts: DataFrame) -> DataFrame:
-    """Stops that are vertices, first occurrence of each zone per tour."""
+    """Stops that are vertices, first occurrence (lowest position) of each zone per tour.
+
+    An aggregate, not a window: a zone repeated many times in one tour costs one
+    partial row per task before the shuffle. Rows equal in tour and position are
+    copies, so the first occurrence is one well-defined row."""
     vids = _vertex_ids(verts)
     s = stops.join(vids, "zone_id", "left_semi")
-    w = Window.partitionBy("tour_id", "zone_id").orderBy("position")
-    return s.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+    rest = [c for c in s.columns if c not in ("tour_id", "zone_id", "position")]
+    first = s.groupBy("tour_id", "zone_id").agg(F.min(F.struct("position", *rest)).alias("__f"))
+    return first.select(*[F.col(c) if c in ("tour_id", "zone_id") else F.col(f"__f.{c}").alias(c) for c in s.columns])
 
 
 def stop_cost_matrix(stops: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:

@@ -188,9 +188,11 @@ def model_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         "kind": "duration_model", "features": dm.DURATION_FEATURES, "params": dm.DurationParams().__dict__})
     dur2, meta = store.load_pipeline(spark, dpath)
     trips = inputs.trips(spark, folder)
-    p1 = dm.predict_duration(dur, trips).groupBy("id").agg(F.sort_array(F.collect_list("trip_duration")).alias("a"))
-    p2 = dm.predict_duration(dur2, trips).groupBy("id").agg(F.sort_array(F.collect_list("trip_duration")).alias("b"))
-    t_same = p1.join(p2, "id", "full").where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count() == 0
+    # Same multiset of (id, prediction) rows both ways; repeated ids are counted,
+    # not gathered into one list, so a heavily repeated id stays cheap.
+    p1 = dm.predict_duration(dur, trips).select("id", "trip_duration")
+    p2 = dm.predict_duration(dur2, trips).select("id", "trip_duration")
+    t_same = p1.exceptAll(p2).limit(1).count() == 0 and p2.exceptAll(p1).limit(1).count() == 0
     rows = [("demand_forecaster", fpath, len(demand.features), sum(demand.trees(h) for h in demand.models),
              len(demand.history), d_same),
             ("duration_model", dpath, len(meta["features"]), len(dur.stages[-1].trees), 0, t_same)]

@@ -57,3 +57,11 @@ def test_duration_model_range_and_ids(spark, sf_small):
     assert pred.count() == un.count()
     assert pred.where(~F.col("trip_duration").between(1, 86400)).count() == 0
     assert {r.id for r in pred.select("id").collect()} == {r.id for r in un.select("id").collect()}
+
+
+def test_model_store_roundtrip_predicts_the_same(spark, sf_small):
+    from taxiflow.plans import models
+    rows = {r.model: r for r in models.model_store_roundtrip(spark, sf_small).collect()}
+    assert set(rows) == {"demand_forecaster", "duration_model"}
+    assert all(r.predictions_match for r in rows.values())
+    assert rows["demand_forecaster"].features == 39 and rows["duration_model"].trees > 0
