@@ -134,7 +134,7 @@ def _ends(routes: DataFrame, zones: DataFrame) -> DataFrame:
     b = dim.select(F.col("zone_id").alias("__b"), F.col("lat").alias("__blat"), F.col("lon").alias("__blon"))
     r = routes.withColumn("__a", F.when(F.size("path") > 0, F.element_at("path", 1))) \
               .withColumn("__b", F.when(F.size("path") > 0, F.element_at("path", -1)))
-    return r.join(F.broadcast(a), "__a", "left").join(F.broadcast(b), "__b", "left")
+    return r.join(a, "__a", "left").join(b, "__b", "left")
 
 
 def efficiency_col() -> Column:

@@ -28,7 +28,7 @@ def _with_centroid_km(edges: DataFrame, zones: DataFrame) -> DataFrame:
     dim = zone_dimension(zones).select("zone_id", "lat", "lon")
     a = dim.select(F.col("zone_id").alias("src"), F.col("lat").alias("__slat"), F.col("lon").alias("__slon"))
     b = dim.select(F.col("zone_id").alias("dst"), F.col("lat").alias("__dlat"), F.col("lon").alias("__dlon"))
-    j = edges.join(F.broadcast(a), "src").join(F.broadcast(b), "dst")
+    j = edges.join(a, "src").join(b, "dst")
     return j.withColumn("__hkm", haversine_km("__slat", "__slon", "__dlat", "__dlon")).drop(
         "__slat", "__slon", "__dlat", "__dlon")
 
@@ -125,8 +125,8 @@ def largest_component(components: DataFrame) -> DataFrame:
 def restrict_edges(edges: DataFrame, keep: DataFrame) -> DataFrame:
     """Edges with both ends among the ``keep`` vertices (two semi-joins)."""
     k = keep.select(F.col("zone_id"))
-    return (edges.join(F.broadcast(k.withColumnRenamed("zone_id", "src")), "src", "left_semi")
-            .join(F.broadcast(k.withColumnRenamed("zone_id", "dst")), "dst", "left_semi"))
+    return (edges.join(k.withColumnRenamed("zone_id", "src"), "src", "left_semi")
+            .join(k.withColumnRenamed("zone_id", "dst"), "dst", "left_semi"))
 
 
 def graph_stats(verts: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:

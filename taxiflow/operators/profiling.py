@@ -105,12 +105,13 @@ def histogram(df: DataFrame, value_col: str, bins: int = 80) -> DataFrame:
 
 
 def _whiskers(df: DataFrame, group_col: str, value_col: str, quart: DataFrame) -> DataFrame:
-    """Attach whiskers and outlier counts; the per-group quartiles are small and broadcast."""
+    """Attach whiskers and outlier counts. The per-group quartiles are joined without a
+    hint: adaptive execution broadcasts them once their real size is known to be small."""
     q = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - 1.5 * F.col("iqr"), "__hi": F.col("q3") + 1.5 * F.col("iqr")})
     v = F.col(value_col)
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
-    w = (df.select(group_col, value_col).join(F.broadcast(q.select(group_col, "__lo", "__hi")), group_col)
+    w = (df.select(group_col, value_col).join(q.select(group_col, "__lo", "__hi"), group_col)
          .groupBy(group_col).agg(F.min(F.when(inside, v)).alias("lower_whisker"),
                                  F.max(F.when(inside, v)).alias("upper_whisker"),
                                  F.count_if(~inside).alias("outliers")))

@@ -90,7 +90,7 @@ def shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame) -> D
         "weight", "source", F.col("vertex").alias("target"), "lab")
     known_s = vids.select(F.col("zone_id").alias("source"), F.lit(True).alias("__ks"))
     known_t = vids.select(F.col("zone_id").alias("target"), F.lit(True).alias("__kt"))
-    j = (req.join(F.broadcast(known_s), "source", "left").join(F.broadcast(known_t), "target", "left")
+    j = (req.join(known_s, "source", "left").join(known_t, "target", "left")
          .join(labels, ["source", "target", "weight"], "left"))
     ok = F.col("lab").isNotNull()
     msg = (F.when(F.col("source").isNull() | F.col("__ks").isNull(), F.lit("Unknown source zone"))
@@ -357,7 +357,7 @@ def route_steps(routes: DataFrame, zones: DataFrame) -> DataFrame:
     lab = (F.when(F.col("position") == 0, F.lit("Start")).when(F.col("position") == last, F.lit("End"))
            .otherwise(F.concat(F.lit("Step "), F.col("position").cast("string"))))
     dim = zone_dimension(zones).select(F.col("zone_id").alias("__z"), F.col("zone_name").alias("__n"), "lat", "lon")
-    j = r.join(F.broadcast(dim), F.col("zone_id") == F.col("__z"), "left")
+    j = r.join(dim, F.col("zone_id") == F.col("__z"), "left")
     return j.select("request_id", "method", F.col("position").cast("int"), F.col("zone_id").cast("int"),
                     lab.alias("label"), display_name(F.col("zone_id"), F.col("__n")).alias("zone_name"), "lat", "lon")
 
@@ -376,4 +376,4 @@ def sample_od_pairs(verts: DataFrame, n: int = 60, seed: int = 42) -> DataFrame:
     d = d.withColumn("__a", r1).withColumn("__b", F.when(r2 >= r1, r2 + 1).otherwise(r2))
     a = ranked.select(F.col("__r").alias("__a"), F.col("zone_id").alias("src"))
     b = ranked.select(F.col("__r").alias("__b"), F.col("zone_id").alias("dst"))
-    return d.join(F.broadcast(a), "__a").join(F.broadcast(b), "__b").select("draw", "src", "dst")
+    return d.join(a, "__a").join(b, "__b").select("draw", "src", "dst")

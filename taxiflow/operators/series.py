@@ -180,7 +180,7 @@ def holdout_split(trips: DataFrame, train: float = 0.8, ts: str = "pickup_dateti
     total = hours.agg(F.sum("__cnt").alias("n")).first().n or 0
     cut = int(train * total) if total else 0
     hours = hours.withColumn("__cut", F.lit(cut))
-    j = base.join(F.broadcast(hours), base["__h"].eqNullSafe(hours["__h"])).drop(hours["__h"])
+    j = base.join(hours, base["__h"].eqNullSafe(hours["__h"])).drop(hours["__h"])
     whole_train = F.col("__before") + F.col("__cnt") <= F.col("__cut")
     whole_val = F.col("__before") >= F.col("__cut")
     simple = j.where(whole_train | whole_val).withColumn(

@@ -88,12 +88,13 @@ def with_zone_names(df: DataFrame, zones: DataFrame, id_col: str = "zone_id",
                     name_col: str = "zone_name", coords: bool = False, fallback: bool = True) -> DataFrame:
     """Left-join zone names (and optionally centroids) onto ``df`` by ``id_col``.
 
-    The zone side is a dimension, broadcast so the (possibly large) left side is
-    not shuffled.
+    The zone side is a small dimension table, so the planner broadcasts it by its
+    file-size statistics and the (possibly large) left side is not shuffled; an
+    oversized zone table would get a shuffle join instead.
     """
     dim = zone_dimension(zones).withColumnRenamed("zone_id", "__zid").withColumnRenamed("zone_name", "__zname")
     keep = ["__zid", "__zname"] + (["lat", "lon"] if coords else [])
-    out = df.join(F.broadcast(dim.select(*keep)), F.col(id_col) == F.col("__zid"), "left")
+    out = df.join(dim.select(*keep), F.col(id_col) == F.col("__zid"), "left")
     name = display_name(F.col(id_col), F.col("__zname")) if fallback else F.col("__zname")
     return out.withColumn(name_col, name).drop("__zid", "__zname")
 
