@@ -8,6 +8,8 @@ it. Building it is one aggregate over trips with map-side partial counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +64,6 @@ def proximity_edges(zones: DataFrame, max_km: float = 10.0, speed_kmh: float = 3
     dim = zone_dimension(zones).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     lat_deg = max_km / 111.0 * 1.01
     max_abs_lat = dim.agg(F.max(F.abs("lat"))).first()[0] or 0.0
-    import math
     cos_lat = max(math.cos(math.radians(min(float(max_abs_lat) + lat_deg, 89.0))), 1e-3)
     lon_deg = lat_deg / cos_lat
     cells = dim.withColumns({"__cy": F.floor(F.col("lat") / lat_deg), "__cx": F.floor(F.col("lon") / lon_deg)})

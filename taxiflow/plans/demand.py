@@ -90,7 +90,7 @@ def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return sample_intervals(inputs.city_series(spark, folder), [24 * k for k in range(1, 8)])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 
 ZONE_DEMAND_SQL = _CTE + "SELECT hour, PULocationID, demand FROM zone_demand_"

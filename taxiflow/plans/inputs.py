@@ -39,7 +39,7 @@ def city_series(spark: SparkSession, folder: str) -> DataFrame:
     return demand.city_demand(zone_counts(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB statements over the tables registered as views under their names. They
 # state the same results with plain SQL (an all-zone ranking instead of the inline
 # nearest-zone expression) and serve as independent checks of the queries.

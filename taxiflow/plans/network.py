@@ -106,7 +106,7 @@ def route_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ev.route_summary(route_comparison(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 
 _EDGES_CTE = _CTE + f"""

@@ -48,7 +48,7 @@ def duration_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ev.duration_metrics(distance_stand_in(t))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 _FORECASTS = "(SELECT DISTINCT * FROM demand_forecasts WHERE y_pred IS NOT NULL)"
 

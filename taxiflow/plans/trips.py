@@ -144,7 +144,7 @@ def prediction_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 
 _RAW = ("id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, pickup_longitude, pickup_latitude, "

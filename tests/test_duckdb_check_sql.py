@@ -1,4 +1,4 @@
-"""Each query with reference SQL must agree with DuckDB on the smallest tables."""
+"""Each query with DuckDB check SQL must agree with DuckDB on the smallest tables."""
 
 import os
 
@@ -47,7 +47,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_check_sql(spark, data_root, name):
     fn, sql = CASES[name]
     for sub in ("sf0.001", "odd"):
         folder = os.path.join(data_root, sub)
