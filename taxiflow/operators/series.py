@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxiflow.session import cut_lineage
+
 # Lags of the forecaster, in rows: the previous day hour by hour, then 2, 3 and 7 days.
 DEFAULT_LAGS = list(range(1, 25)) + [48, 72, 168]
 ROLLING_MEANS = [3, 6, 24]
@@ -171,7 +173,11 @@ def holdout_split(trips: DataFrame, train: float = 0.8, ts: str = "pickup_dateti
     """Label trips 'train' (first floor(train*n) by time, then id, nulls last) or 'validate'.
 
     Counts per hour give each hour's starting rank; only the one hour that holds
-    the cut is ranked row by row, so no ordering of all trips is needed."""
+    the cut is ranked row by row, so no ordering of all trips is needed. That
+    hour's rows are range-sorted (a hot hour is split over many tasks), stored,
+    and ranked as the partition's offset plus the row's place in its partition.
+    Rows equal in time and id may take either order; a hash of the whole row
+    spreads such ties over partitions where the rows differ."""
     from taxiflow.functions.calendar import floor_hour
     base = trips.withColumn("__h", floor_hour(ts))
     hours = base.groupBy("__h").agg(F.count(F.lit(1)).alias("__cnt"))
@@ -186,7 +192,16 @@ def holdout_split(trips: DataFrame, train: float = 0.8, ts: str = "pickup_dateti
     simple = j.where(whole_train | whole_val).withColumn(
         "split", F.when(whole_train, "train").otherwise("validate"))
     edge = j.where(~(whole_train | whole_val))
-    rank = F.row_number().over(Window.partitionBy("__h").orderBy(F.col(ts).asc_nulls_last(), F.col(key).asc_nulls_last()))
-    edge = edge.withColumn("split", F.when(F.col("__before") + rank <= F.col("__cut"), "train").otherwise("validate"))
+    tie = F.xxhash64(*[F.col(c) for c in trips.columns])
+    ordered = cut_lineage(edge.orderBy(F.col(ts).asc_nulls_last(), F.col(key).asc_nulls_last(), tie))
+    placed = ordered.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__pc"))
+    before_part = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__pc").over(before_part), F.lit(0)).alias("__off"))
+    in_part = F.col("__mid") - F.col("__pid").cast("long") * F.lit(1 << 33)
+    rank = F.col("__off") + in_part + 1
+    edge = placed.join(offsets, "__pid").withColumn(
+        "split", F.when(F.col("__before") + rank <= F.col("__cut"), "train").otherwise("validate")).drop(
+        "__pid", "__mid", "__off")
     drop = ["__h", "__cnt", "__before", "__cut"]
     return simple.drop(*drop).unionByName(edge.drop(*drop))

@@ -73,3 +73,20 @@ def test_holdout_split_with_odd_rows(spark):
     assert len(out) == 105 and len(train) == int(0.8 * 105)
     key = lambda r: (r.pickup_datetime is None, r.pickup_datetime or dt.datetime.min, r.id)
     assert max(key(r) for r in train) <= min(key(r) for r in val)
+
+
+def test_holdout_split_hot_cut_hour_matches_brute_force(spark):
+    # Most rows share one hour, which holds the cut; ids repeat and some times are null.
+    base = dt.datetime(2016, 2, 1, 10)
+    t = [(f"id{(i * 37) % 211}", base + dt.timedelta(seconds=i % 900)) for i in range(1200)]
+    t += [(f"id{i}", dt.datetime(2016, 2, 1, 9, i % 60)) for i in range(150)]
+    t += [(f"id{i}", None) for i in range(40)]
+    t += t[:30]
+    df = spark.createDataFrame(t, "id string, pickup_datetime timestamp_ntz").repartition(6)
+    out = series.holdout_split(df).collect()
+    key = lambda r: (r[1] is None, r[1] or dt.datetime.min, r[0])
+    cut = int(0.8 * len(t))
+    want_train = sorted(sorted(t, key=key)[:cut], key=key)
+    got_train = sorted([(r.id, r.pickup_datetime) for r in out if r.split == "train"], key=key)
+    assert len(out) == len(t)
+    assert got_train == want_train
