@@ -85,31 +85,41 @@ def _gbt(params: ForecasterParams, label: str, n_trees: int) -> GBTRegressor:
                         featureSubsetStrategy=str(params.feature_fraction), seed=params.seed)
 
 
-def best_count(losses: list[float], patience: int) -> tuple[int, bool]:
-    """(1-based iteration of the lowest validation loss, whether patience ran out)."""
-    best_i = min(range(len(losses)), key=lambda i: (losses[i], i))
-    return best_i + 1, len(losses) - (best_i + 1) >= patience
+def patience_stop(losses: list[float], patience: int) -> int:
+    """1-based iteration kept by round-based early stopping: scanning the
+    validation losses in order, the best so far once ``patience`` rounds have
+    passed without a strictly lower loss (or the best of all rounds)."""
+    best_i = 0
+    for i in range(1, len(losses)):
+        if losses[i] < losses[best_i]:
+            best_i = i
+        elif i - best_i >= patience:
+            break
+    return best_i + 1
 
 
 def fit_with_patience(train: DataFrame, val: DataFrame, label: str, params: ForecasterParams,
                       stages=(100, 200, 500)) -> tuple[GBTRegressionModel, list[float]]:
-    """Fit trees in growing stages until the validation loss has not improved for
-    ``early_stopping_rounds`` trees, then refit at the best count.
-
-    With a fixed seed the first k trees do not depend on the total tree count,
-    so the refit equals the larger model cut after k trees."""
+    """Fit trees in growing stages until early stopping has stopped inside the
+    fitted rounds, then refit at the kept count.
+
+    With a fixed seed the first k trees do not depend on the total tree count, so
+    a stage's first k validation losses are those of the full model, and the
+    kept count equals that of one fit of all trees; the stages only avoid growing
+    trees that early stopping would never reach. The returned history ends where
+    early stopping stops: the kept iteration plus the patience."""
     patience = params.early_stopping_rounds
     val_l = val.withColumn("label", F.col(label))
     counts = sorted({min(c, params.n_estimators) for c in stages} | {params.n_estimators})
     for n in counts:
         model = _gbt(params, label, n).fit(train)
         losses = [float(v) for v in model.evaluateEachIteration(val_l, "squared")]
-        best, done = best_count(losses, patience)
-        if done or n == params.n_estimators:
+        best = patience_stop(losses, patience)
+        if best + patience <= len(losses) or n == params.n_estimators:
             break
     if best < len(model.trees):
         model = _gbt(params, label, best).fit(train)
-    return model, losses
+    return model, losses[:best + patience]
 
 
 def fit_steps(train_val: DataFrame, params: ForecasterParams, features: list[str],

@@ -65,3 +65,12 @@ def test_model_store_roundtrip_predicts_the_same(spark, sf_small):
     assert set(rows) == {"demand_forecaster", "duration_model"}
     assert all(r.predictions_match for r in rows.values())
     assert rows["demand_forecaster"].features == 39 and rows["duration_model"].trees > 0
+
+
+def test_patience_stop_is_round_based_early_stopping():
+    from taxiflow.ml.forecaster import patience_stop
+    assert patience_stop([5, 4, 3, 3, 3, 3], 2) == 3
+    assert patience_stop([5, 4, 4, 4, 1], 2) == 2  # the late improvement comes after stopping
+    assert patience_stop([5, 4, 3, 2, 1], 2) == 5
+    assert patience_stop([3, 3, 3], 5) == 1  # equal losses are no improvement
+    assert patience_stop([2.0], 50) == 1
