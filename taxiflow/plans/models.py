@@ -21,6 +21,7 @@ from taxiflow.plans import inputs
 from taxiflow.session import new_output_dir, shared_dir
 from taxiflow.sources import results
 from taxiflow.sources.schema_check import SCORING_COLUMNS, require_columns
+from taxiflow.sources.sinks import write_csv
 
 _MODELS: dict = {}
 
@@ -165,8 +166,8 @@ def duration_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
 def export_predictions(spark: SparkSession, pred: DataFrame, out: str) -> DataFrame:
     full = pred.select("id", "trip_duration",
                        round_half_away(F.col("trip_duration") / F.lit(60.0), 2).alias("trip_duration_min"))
-    pred.select("id", "trip_duration").write.mode("overwrite").option("header", True).csv(os.path.join(out, "short"))
-    full.write.mode("overwrite").option("header", True).csv(os.path.join(out, "full"))
+    write_csv(pred.select("id", "trip_duration"), os.path.join(out, "short"))
+    write_csv(full, os.path.join(out, "full"))
     return spark.read.option("header", True).schema(
         "id string, trip_duration bigint, trip_duration_min double").csv(os.path.join(out, "full"))
 
