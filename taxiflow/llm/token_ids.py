@@ -33,7 +33,7 @@ _ENCODERS: dict[bytes, "TextEncoder"] = {}
 _ENCODINGS: dict[bytes, tiktoken.Encoding] = {}
 
 
-def _chunks(text: str) -> Iterator[str]:
+def text_chunks(text: str) -> Iterator[str]:
     """Cut a very long text at white space, so that its parts never lie in memory all at once."""
     start = 0
     while len(text) - start > GROUP_CHARS and (at := _BREAK.search(text, start + GROUP_CHARS)):
@@ -76,7 +76,7 @@ class TextEncoder:
             if len(text) > GROUP_CHARS:
                 yield from self._encoded(group)
                 group, size = [], 0
-                yield b"".join(chain.from_iterable(self._encoded([chunk]) for chunk in _chunks(text)))
+                yield b"".join(chain.from_iterable(self._encoded([chunk]) for chunk in text_chunks(text)))
                 continue
             group.append(text)
             size += len(text)
