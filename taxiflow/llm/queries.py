@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import bpe, exact_dedup, language_id, licence_scan, line_dedup, near_dedup, packing, token_store
+from taxiflow.llm import bpe, exact_dedup, language_id, licence_scan, line_dedup, near_dedup, packing, page_text, token_store, vector_graph
 from taxiflow.session import new_output_dir
 
 
@@ -67,3 +67,13 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices found in every document."""
     return licence_scan.licences_found(_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every web page."""
+    return page_text.page_texts(_table(spark, folder, "pages"), page_text.train_block_model())
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of embeddings of one label that point the same way."""
+    return vector_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
