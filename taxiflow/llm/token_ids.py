@@ -1,9 +1,9 @@
-"""Token ids of whole texts from a tokenizer file, each distinct word encoded once.
+"""Token ids of whole texts from a tokenizer file.
 
-Neither the byte-level nor the word-level split patterns ever join a character to
-white space after it, so a text can be cut before every white space run and its
-parts encoded alone. Running text repeats its words, which makes a lookup of known
-parts several times faster than encoding every text.
+No split pattern used here joins a character to white space after it, so a text can
+be cut before every white space run and its parts encoded alone. A tokenizer that
+drops white space can even encode its words alone. Running text repeats its words,
+which makes a lookup of known ones several times faster than encoding every text.
 """
 
 from __future__ import annotations
@@ -11,25 +11,32 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-KNOWN_PARTS = 600_000
+KNOWN_WORDS = 1_000_000
 GROUP_CHARS = 1 << 20
 
 #: The characters with the Unicode property White_Space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PARTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORDS = re.compile(f"[^{_SPACE}]+")
 _BREAK = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
+#: Words of Latin letters alone, which lower-casing and composing leave a single word.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+#: The character by which byte-level models write each byte: itself if visible, else one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_NAMES = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)).difference(_VISIBLE)))}
+
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ENCODERS: dict[bytes, "TextEncoder"] = {}
+_ENCODERS: dict[bytes, "WordEncoder"] = {}
 _ENCODINGS: dict[bytes, tiktoken.Encoding] = {}
 
 
@@ -42,35 +49,54 @@ def text_chunks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-class TextEncoder:
-    """Encodes texts without special tokens, as ``tokenizers`` would."""
+class WordEncoder:
+    """Encodes texts as ``tokenizers`` would, for lower-casing models that drop white space; no special tokens."""
 
     def __init__(self, definition: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition.decode())
         self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a word of Latin letters, without the steps that would leave it as it is."""
+        named = word.lower()
+        if not named.isascii():
+            named = named.encode().decode("latin-1").translate(_BYTE_NAMES)
+        return array("I", [token.id for token in self._merge(named)]).tobytes()
+
     def _learn(self, group: list[list[str]]) -> None:
-        """Encode the parts not known yet; full stops and commas after a letter are always tokens of their own."""
+        """Encode the words not known yet; full stops and commas after a letter are always tokens of their own."""
         new = set().union(*group).difference(self._known)
-        if len(self._known) + len(new) > KNOWN_PARTS:
+        if len(self._known) + len(new) > KNOWN_WORDS:
             self._known.clear()
             new = set().union(*group)
-        words = {part: stem for part in new if (stem := part.rstrip(".,"))[-1:].isalpha() and stem != part}
-        ends = {part[len(stem):] for part, stem in words.items()}
-        alone = list((new - words.keys()).union(words.values(), ends).difference(self._known))
-        found = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-        self._known.update(zip(alone, [np.array(f.ids, "<u4").tobytes() for f in found]))
-        self._known.update((part, self._known[stem] + self._known[part[len(stem):]]) for part, stem in words.items())
+        known, others = self._known, []
+        for word in new:
+            stem = word.rstrip(".,")
+            if not _PLAIN.fullmatch(stem):
+                others.append(word)
+                continue
+            ids = known.get(stem) or self._word_ids(stem)
+            known[stem] = ids
+            if stem != word:
+                end = word[len(stem):]
+                if end not in known:
+                    known[end] = self._ids([end])[0]
+                known[word] = ids + known[end]
+        known.update(zip(others, self._ids(others)))
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encoded(self, group: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(text) for text in group]
-        self._learn(parts)
-        return [b"".join(map(self._known.__getitem__, p)) for p in parts]
+        words = [_WORDS.findall(text) for text in group]
+        self._learn(words)
+        return [b"".join(map(self._known.__getitem__, w)) for w in words]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as unsigned 32-bit integers."""
         group, size = [], 0
         for text in texts:
             if len(text) > GROUP_CHARS:
@@ -86,11 +112,11 @@ class TextEncoder:
         yield from self._encoded(group)
 
 
-def text_encoder(definition: bytes) -> TextEncoder:
+def word_encoder(definition: bytes) -> WordEncoder:
     """The encoder of a tokenizer file's content, built once per Python worker."""
     if definition not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[definition] = TextEncoder(definition)
+        _ENCODERS[definition] = WordEncoder(definition)
     return _ENCODERS[definition]
 
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxiflow.llm.token_ids import read_definition, text_encoder
+from taxiflow.llm.token_ids import read_definition, word_encoder
 
 BLOCK = 1024
 LANES = 32
@@ -86,7 +86,7 @@ def unpack_ids(payload: bytes, starts: np.ndarray, size: int) -> np.ndarray:
 def _segments(definition: bytes, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Encode sorted documents and pack them into segments of whole documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = text_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, segment = word_encoder(definition), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
 
         def closed(docs: list[int], ids: list[bytes]) -> pa.RecordBatch:
