@@ -2,8 +2,8 @@
 
 The series is z-scored with statistics of its training rows, turned into the
 supervised table (lags, rolling statistics, calendar terms, targets 1..H rows
-ahead) and split by time. Each step's model is a ``GBTRegressor`` with Spark's
-own validation-based early stopping. The step models are independent, so they
+ahead) and split by time. Each step's model is a ``GBTRegressor`` whose number of
+trees is chosen by the validation loss (``fit_with_patience``). The step models are independent, so they
 are fitted concurrently from a thread pool; each fit is itself a distributed job.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.operators import series as S
@@ -54,11 +54,14 @@ def scale_series(series: DataFrame, scaler: DataFrame) -> DataFrame:
     return S.apply_zscore(series, scaler, ["demand"], suffix="_z")
 
 
-def training_cutoff(series: DataFrame, params: ForecasterParams, keys=()):
-    """Timestamp of the last training origin (first floor(f*rows) supervised rows)."""
+def training_cutoff(series: DataFrame, params: ForecasterParams, keys=()) -> Column:
+    """Timestamp of the last training origin (first floor(f*rows) supervised rows).
+
+    It travels as text, so that the session time zone cannot shift it."""
     sup = S.supervised_table(series, "demand", keys, params.lags, params.horizon)
-    ranked = _rank(sup, keys)
-    return ranked.where(F.col("__split") == "train").agg(F.max("timestamp")).first()[0]
+    ranked = _rank(sup, keys, params.train_fraction)
+    last = ranked.where(F.col("__split") == "train").agg(F.max("timestamp").cast("string")).first()[0]
+    return F.lit(last).cast(series.schema["timestamp"].dataType)
 
 
 def _rank(sup: DataFrame, keys=(), fraction: float = 0.8) -> DataFrame:
@@ -152,7 +155,7 @@ def fit_demand_forecaster(series: DataFrame, params: ForecasterParams | None = N
     t0 = time.time()
     series = series.cache()
     cutoff = training_cutoff(series, params, keys)
-    scaler = S.fit_zscore(series.where(F.col("timestamp") <= F.lit(cutoff)), ["demand"]).cache()
+    scaler = S.fit_zscore(series.where(F.col("timestamp") <= cutoff), ["demand"]).cache()
     table = _rank(build_table(series, scaler, params, keys), keys, params.train_fraction)
     table = table.withColumn("__is_val", F.col("__split") == "validate")
     features = S.feature_names(params.lags)

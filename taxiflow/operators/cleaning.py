@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.functions.geo import haversine_km
 from taxiflow.functions.measures import KM_TO_MILES, fare_amount
-from taxiflow.operators.zones import assign_zones
+from taxiflow.operators.zones import assign_zones, zone_centroids
 from taxiflow.sources.schemas import RAW_TRIP_COLUMNS
 
 
@@ -74,7 +74,11 @@ def normalize_trips(trips: DataFrame, zones: DataFrame | None = None) -> DataFra
 
 
 def rule_predicates(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
-    """(rule name, predicate) for every rule whose columns exist in ``df``."""
+    """(rule name, predicate) for every rule whose columns exist in ``df``.
+
+    Coordinates inside the box always have a nearest zone, so the zone itself is
+    tested only where trips come with a zone id instead of coordinates. That keeps
+    the zone assignment out of the filters, and it runs once per kept trip."""
     cols = set(df.columns)
     preds: list[tuple[str, Column]] = []
     if "trip_duration" in cols:
@@ -92,7 +96,7 @@ def rule_predicates(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> list
         preds.append(("distance", F.col("trip_distance").between(rules.min_miles, rules.max_miles)))
     if "pickup_datetime" in cols:
         preds.append(("pickup_time", F.col("pickup_datetime").isNotNull()))
-    if "PULocationID" in cols:
+    if "PULocationID" in cols and "pickup_latitude" not in cols:
         preds.append(("pickup_zone", F.col("PULocationID").isNotNull()))
     return preds
 
@@ -123,8 +127,11 @@ def clean(normalized: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 
 def clean_processed(trips: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Normalise then clean raw coordinate trips (raw columns plus measures and zones)."""
-    return clean(normalize_trips(trips, zones), rules)
+    """Normalise then clean raw coordinate trips (raw columns plus measures and zones).
+
+    Without any zone no trip can be placed, and none is kept."""
+    kept = clean(normalize_trips(trips, zones), rules)
+    return kept if zone_centroids(zones) else kept.where(F.lit(False))
 
 
 def clean_trips(trips: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -147,7 +154,7 @@ def cleaning_report(trips: DataFrame, zones: DataFrame, rules: CleaningRules = D
     """Rows before and after cleaning, removed and percent removed, in one scan."""
     norm = normalize_trips(trips, zones)
     agg = norm.agg(F.count(F.lit(1)).alias("rows_before"),
-                   F.count_if(validity(norm, rules)).alias("rows_after"))
+                   F.count_if(validity(norm, rules) & F.lit(bool(zone_centroids(zones)))).alias("rows_after"))
     return agg.select(
         "rows_before", "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),

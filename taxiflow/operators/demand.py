@@ -83,16 +83,14 @@ def demand_resample(city: DataFrame) -> DataFrame:
 def demand_gap_fill(zone_counts: DataFrame) -> DataFrame:
     """Every zone with a pickup x every hour from the first to the last pickup hour.
 
-    Each zone row generates its own hour sequence (no cross join); the counts are
-    then attached by an equi-join on (hour, zone).
+    Each zone row generates its own hour sequence between the bounds, a one-row
+    aggregate that never leaves Spark, so the session time zone cannot shift it. The
+    counts are then attached by an equi-join on (hour, zone).
     """
-    lo, hi = _period_bounds(zone_counts, "hour")
-    spark = zone_counts.sparkSession
-    if lo is None:
-        return spark.createDataFrame([], "hour timestamp_ntz, zone_id int, demand bigint")
+    bounds = zone_counts.agg(F.min("hour").cast("timestamp_ntz").alias("lo"), F.max("hour").cast("timestamp_ntz").alias("hi"))
     zones = zone_counts.select(F.col("PULocationID").alias("zone_id")).distinct()
-    grid = zones.select("zone_id", F.explode(F.sequence(
-        F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"), F.expr("interval 1 hour"))).alias("hour"))
+    grid = (zones.join(F.broadcast(bounds)).where(F.col("lo").isNotNull())
+            .select("zone_id", F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour")))
     counts = zone_counts.select("hour", F.col("PULocationID").alias("zone_id"), "demand")
     return (grid.join(counts, ["hour", "zone_id"], "left")
             .select("hour", "zone_id", F.coalesce("demand", F.lit(0)).cast("long").alias("demand")))

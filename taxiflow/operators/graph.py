@@ -92,7 +92,7 @@ def node_demand(zone_counts: DataFrame, zones: DataFrame) -> DataFrame:
     return j.withColumn("ratio", F.when(mx > 0, F.col("demand") / mx.cast("double")))
 
 
-def connected_components(verts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """Weak component of every vertex, labelled by its smallest vertex id.
 
     Minimum-label propagation over the undirected edges; each round is one join
@@ -103,7 +103,7 @@ def connected_components(verts: DataFrame, edges: DataFrame, max_rounds: int = 1
            .where(F.col("a") != F.col("b")).distinct())
     und = cut_lineage(und)
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         prop = und.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         new = labels.unionByName(prop).groupBy("v").agg(F.min("label").alias("label"))
         new = cut_lineage(new)
@@ -111,8 +111,6 @@ def connected_components(verts: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("component labels did not converge")
     return labels.select(F.col("v").alias("zone_id"), F.col("label").alias("component"))
 
 

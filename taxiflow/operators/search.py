@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from taxiflow.session import cut_lineage
 
-# Largest edge table broadcast to every task of a round.
-MAX_BROADCAST_EDGES = 2_000_000
-
 LABEL_FIELDS = ["cost", "hops", "path", "dist", "dur"]
 
 # Rounds of improvements kept apart before they are merged into one best-label table.
@@ -48,11 +45,6 @@ def search_edges(edges: DataFrame, weight: str, shift: Column | None = None) ->
         "src", "dst", w.alias("w"), cents("distance").alias("wd"), cents("duration").alias("wt"))
 
 
-def _maybe_broadcast(edges: DataFrame) -> DataFrame:
-    n = edges.limit(MAX_BROADCAST_EDGES + 1).count()
-    return F.broadcast(edges) if n <= MAX_BROADCAST_EDGES else edges
-
-
 def label(cost, hops, path, dist, dur) -> Column:
     return F.struct(cost.alias("cost"), hops.alias("hops"), path.alias("path"), dist.alias("dist"), dur.alias("dur"))
 
@@ -87,7 +79,7 @@ def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
     improvements. Only that round's improvements are checkpointed; the running
     minimum is an aggregate over those small checkpointed tables, merged into one
     table every ``COMPACT_EVERY`` rounds so a round never reads more than a few."""
-    e = _maybe_broadcast(edges)
+    e = edges
     found = [cut_lineage(seeds)]
 
     def best_so_far() -> DataFrame:
@@ -126,7 +118,7 @@ def violated_keys(best: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
 
     After the search settles this happens exactly when a negative cycle is
     reachable, since true shortest distances satisfy it on every edge."""
-    e = _maybe_broadcast(edges)
+    e = edges
     lu = best.select(*keys, F.col("vertex").alias("src"), F.col("lab.cost").alias("cu"))
     lv = best.select(*keys, F.col("vertex").alias("dst"), F.col("lab.cost").alias("cv"))
     j = lu.join(e, "src").join(lv, [*keys, "dst"], "left")

@@ -1,9 +1,9 @@
 """Zone dimension: nearest-centroid assignment and name lookup.
 
-The zone table is a small dimension (one row per zone; a city has a few hundred).
-Its size is checked before its centroids are shipped with the assignment
-function, so assignment is a narrow, per-row projection: trips are never
-shuffled to meet their zone.
+The zone table is a dimension with one row per zone. Its centroids are shipped with
+the assignment function, so assignment is a narrow, per-row projection: trips are
+never shuffled to meet their zone. Centroids are compared block by block, so memory
+per batch of trips stays the same however many zones there are.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Largest zone dimension shipped with the assignment function.
-MAX_INLINE_ZONES = 4096
+# Centroids compared with a batch of trips at once.
+ZONE_BLOCK = 64
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -25,13 +25,10 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 
 
 def zone_centroids(zones: DataFrame) -> list[tuple[int, float, float]]:
-    """Collect the (zone_id, lat, lon) rows after checking the dimension is small."""
+    """The (zone_id, lat, lon) rows of all zones with a centroid, in id order."""
     dim = zone_dimension(zones).select("zone_id", "lat", "lon").where(
         F.col("zone_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    rows = dim.limit(MAX_INLINE_ZONES + 1).collect()
-    if len(rows) > MAX_INLINE_ZONES:
-        raise ValueError(f"zone table has more than {MAX_INLINE_ZONES} zones; it is not a dimension")
-    return sorted((int(r.zone_id), float(r.lat), float(r.lon)) for r in rows)
+    return sorted((int(r.zone_id), float(r.lat), float(r.lon)) for r in dim.collect())
 
 
 def nearest_zone_expr(centroids: list[tuple[int, float, float]], lat, lon) -> Column:
@@ -42,9 +39,8 @@ def nearest_zone_expr(centroids: list[tuple[int, float, float]], lat, lon) -> Co
 
     One arithmetic expression per centroid, for both ends of a trip, exceeds the
     JVM's 64 KB method limit at a city's zone count, and Spark then falls back to
-    interpreting it row by row. So the distances are computed as one
-    (rows x zones) numpy array per Arrow batch instead; the centroids travel in
-    the function's closure, bounded by ``MAX_INLINE_ZONES``.
+    interpreting it row by row. So the distances are computed with numpy per Arrow
+    batch instead, ``ZONE_BLOCK`` centroids at a time, keeping the best so far.
     """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
@@ -59,10 +55,16 @@ def nearest_zone_expr(centroids: list[tuple[int, float, float]], lat, lon) -> Co
     def nearest(la: pd.Series, lo: pd.Series) -> pd.Series:
         a = la.to_numpy(dtype=np.float64, na_value=np.nan)
         o = lo.to_numpy(dtype=np.float64, na_value=np.nan)
-        dlat = a[:, None] - zlat
-        dlon = o[:, None] - zlon
-        d2 = dlat * dlat + dlon * dlon
-        best = pd.array(ids[np.argmin(np.where(np.isnan(d2), np.inf, d2), axis=1)], dtype="Int32")
+        least, place = np.full(len(a), np.inf), np.zeros(len(a), dtype=np.int64)
+        for first in range(0, len(ids), ZONE_BLOCK):
+            block = slice(first, first + ZONE_BLOCK)
+            d2 = (a[:, None] - zlat[block]) ** 2 + (o[:, None] - zlon[block]) ** 2
+            d2 = np.where(np.isnan(d2), np.inf, d2)
+            near = d2.argmin(axis=1)
+            found = d2[np.arange(len(a)), near]
+            closer = found < least
+            least[closer], place[closer] = found[closer], first + near[closer]
+        best = pd.array(ids[place], dtype="Int32")
         best[np.isnan(a) | np.isnan(o)] = pd.NA
         return pd.Series(best)
 

@@ -35,15 +35,14 @@ def process_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return kept.withColumns(cal).select(*raw_cols, *PROCESSED_COLUMNS)
 
 
-def write_processed(df: DataFrame, path: str) -> None:
-    """Overwrite processed trips, partitioned by pickup date. Rows are sorted by
-    date within each task so that a task writes one file per date at a time."""
-    (df.withColumn("pickup_date", F.to_date("pickup_datetime")).sortWithinPartitions("pickup_date")
-     .write.mode("overwrite").partitionBy("pickup_date").parquet(path))
-
+def store_processed(df: DataFrame, path: str) -> DataFrame:
+    """Write processed trips by pickup date and return them read back from storage.
 
-def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("pickup_date")
+    Rows are rebalanced by date first: small dates share a task and large ones are
+    split, so the number of files follows the data, not tasks times dates."""
+    (df.withColumn("pickup_date", F.to_date("pickup_datetime")).hint("rebalance", "pickup_date")
+     .write.mode("overwrite").partitionBy("pickup_date").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).drop("pickup_date")
 
 
 def trip_preparation_job(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -52,8 +51,7 @@ def trip_preparation_job(spark: SparkSession, folder: str, fmt: str = "parquet")
     raw = require_kind(read_trips(spark, table_path(folder, "trip_records"), fmt=fmt), "coordinate")
     zones = inputs.zones(spark, folder)
     out = new_output_dir(spark, "trip_preparation")
-    write_processed(process_trips(raw, zones), os.path.join(out, "processed_trips"))
-    processed = read_processed(spark, os.path.join(out, "processed_trips"))
+    processed = store_processed(process_trips(raw, zones), os.path.join(out, "processed_trips"))
     before = raw.count()
     after = processed.count()
     spark.createDataFrame([(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_removed bigint") \
@@ -70,8 +68,7 @@ def processed_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
     exports do not each repeat the cleaning and zone assignment."""
     raw = require_kind(inputs.trips(spark, folder), "coordinate")
     out = new_output_dir(spark, "processed_csv")
-    write_processed(process_trips(raw, inputs.zones(spark, folder)), os.path.join(out, "processed_parquet"))
-    processed = read_processed(spark, os.path.join(out, "processed_parquet"))
+    processed = store_processed(process_trips(raw, inputs.zones(spark, folder)), os.path.join(out, "processed_parquet"))
     write_csv(processed, os.path.join(out, "processed_trips"))
     zone = demand_ops.zone_demand(processed)
     write_csv(zone, os.path.join(out, "zone_demand"))
@@ -86,8 +83,7 @@ def demand_preparation_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = require_kind(inputs.trips(spark, folder), "coordinate")
     out = new_output_dir(spark, "demand_preparation")
     p = lambda name: os.path.join(out, name)
-    write_processed(process_trips(raw, inputs.zones(spark, folder)), p("processed_trips"))
-    processed = read_processed(spark, p("processed_trips"))
+    processed = store_processed(process_trips(raw, inputs.zones(spark, folder)), p("processed_trips"))
     demand_ops.zone_demand(processed).write.mode("overwrite").parquet(p("zone_demand"))
     zone = spark.read.parquet(p("zone_demand"))
     demand_ops.city_demand(zone).write.mode("overwrite").parquet(p("city_demand"))
@@ -197,6 +193,7 @@ def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_dir(spark, "prediction_export")
     full = export_predictions(spark, pred, out)
     short = spark.read.option("header", True).schema("id string, trip_duration bigint").csv(os.path.join(out, "short"))
-    if short.exceptAll(full.select("id", "trip_duration")).limit(1).count() != 0:
-        raise RuntimeError("exported short and full forms differ")
+    for name, read in (("short", short), ("full", full.select("id", "trip_duration"))):
+        if not (read.exceptAll(pred).isEmpty() and pred.exceptAll(read).isEmpty()):
+            raise RuntimeError(f"the {name} form read back differs from the predictions")
     return full

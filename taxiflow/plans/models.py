@@ -1,8 +1,8 @@
 """Model queries and jobs: training, scoring, importance, learning curve and
 persistence of the demand and duration models.
 
-Trained models are kept for the life of the Spark application, per input
-folder, so several queries over the same tables train each model once."""
+Training jobs always train. Queries that only need a model reuse the last one of the
+application as long as the files of the trips table are the same."""
 
 from __future__ import annotations
 
@@ -26,26 +26,34 @@ from taxiflow.sources.sinks import write_csv
 _MODELS: dict = {}
 
 
-def _memo(spark: SparkSession, folder: str, kind: str, build):
-    key = (id(spark.sparkContext), os.path.abspath(folder), kind)
-    if key not in _MODELS:
-        _MODELS[key] = build()
-    return _MODELS[key]
+def _input_state(spark: SparkSession, folder: str) -> tuple:
+    """Changes whenever a file of the trips or zones table is added, removed or rewritten."""
+    state = []
+    for df in (inputs.trips(spark, folder), inputs.zones(spark, folder)):
+        file = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state += file.agg(F.count("*"), F.sum(F.xxhash64(*file.columns).cast("decimal(38,0)"))).first()
+    return tuple(state)
 
 
-def demand_model(spark: SparkSession, folder: str) -> fc.DemandForecaster:
-    return _memo(spark, folder, "demand", lambda: fc.fit_demand_forecaster(
-        inputs.city_series(spark, folder).cache()))
+def _current(spark: SparkSession, folder: str, kind: str, build, train: bool):
+    key, state = (id(spark.sparkContext), folder, kind), _input_state(spark, folder)
+    if train or key not in _MODELS or _MODELS[key][0] != state:
+        _MODELS[key] = (state, build())
+    return _MODELS[key][1]
 
 
-def duration_model(spark: SparkSession, folder: str):
-    return _memo(spark, folder, "duration", lambda: dm.fit_duration_model(inputs.trips(spark, folder)))
+def demand_model(spark: SparkSession, folder: str, train: bool = False) -> fc.DemandForecaster:
+    return _current(spark, folder, "demand", lambda: fc.fit_demand_forecaster(inputs.city_series(spark, folder)), train)
+
+
+def duration_model(spark: SparkSession, folder: str, train: bool = False):
+    return _current(spark, folder, "duration", lambda: dm.fit_duration_model(inputs.trips(spark, folder)), train)
 
 
 def demand_forecaster_training_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train the six step models, save them with scaler, features, parameters and
     history, record the run, and report validation accuracy per step."""
-    model = demand_model(spark, folder)
+    model = demand_model(spark, folder, train=True)
     city = inputs.city_series(spark, folder)
     report = fc.validation_report(model, city).cache()
     out = new_output_dir(spark, "demand_forecaster")
@@ -70,7 +78,7 @@ def learning_curve(spark: SparkSession, folder: str, sizes=(0.10, 0.25, 0.50, 0.
     params = fc.ForecasterParams(n_estimators=100, max_depth=5)
     city = inputs.city_series(spark, folder).cache()
     cutoff = fc.training_cutoff(city, params)
-    scaler = S.fit_zscore(city.where(F.col("timestamp") <= F.lit(cutoff)), ["demand"]).cache()
+    scaler = S.fit_zscore(city.where(F.col("timestamp") <= cutoff), ["demand"]).cache()
     table = fc.build_table(city, scaler, params)
     w = Window.orderBy("timestamp")
     table = table.withColumn("__i", F.row_number().over(w) - 1).withColumn(
@@ -147,7 +155,7 @@ def sequence_forecaster_training_job(spark: SparkSession, folder: str) -> DataFr
 def duration_model_training_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train the duration model, save it with features and parameters, and report
     accuracy on the training and validation splits."""
-    model, rows = duration_model(spark, folder)
+    model, rows = duration_model(spark, folder, train=True)
     out = new_output_dir(spark, "duration_model")
     store.save_pipeline(model, out, {"kind": "duration_model", "features": dm.DURATION_FEATURES,
                                      "params": dm.DurationParams().__dict__})

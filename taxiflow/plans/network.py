@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from taxiflow.operators import graph, routing
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
 from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE, rounded_sql as _r
-from taxiflow.session import cut_lineage
+from taxiflow.session import cut_lineage, new_output_dir
 
 
 def network(spark: SparkSession, folder: str):
@@ -49,8 +51,10 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def largest_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges between the zones of the largest component; their vertex table is written beside."""
     v, e = network(spark, folder)
-    keep = graph.largest_component(graph.connected_components(v, e))
+    keep = cut_lineage(graph.largest_component(graph.connected_components(v, e)))
+    v.join(keep, "zone_id", "left_semi").write.parquet(os.path.join(new_output_dir(spark, "largest_component"), "vertices"))
     return graph.restrict_edges(e, keep).select(*graph.EDGE_COLUMNS)
 
 

@@ -45,11 +45,15 @@ def build_session(master: str | None = None, app_name: str = "taxiflow",
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
+    It is the cluster's ``spark.checkpoint.dir``, or the folder that the launcher has
+    set for checkpoints. Only a local session without
     that setting gets a fresh folder of its own; a cluster without it is an error,
     because a machine-local folder would not survive the loss of an executor.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    given = spark.sparkContext.getCheckpointDir()
+    if not base and given and id(spark.sparkContext) not in _LOCAL_DIRS:
+        return os.path.dirname(given)
     if base:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(base)

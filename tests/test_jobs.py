@@ -30,5 +30,4 @@ def test_run_records_latest(spark, tmp_path):
     results.save_run(spark, folder, "k", 1.0, {"a": 1}, m)
     rid = results.save_run(spark, folder, "k", 2.0, {"a": 2}, m)
     latest = results.latest_run(spark, folder, "k").first()
-    assert latest.config["a"] in ("1", "2") and latest.kind == "k"
-    assert rid
+    assert latest.config["a"] == "2" and latest.run_id == rid

@@ -35,7 +35,7 @@ def test_forecaster_beats_mean_and_predicts_every_origin(spark):
     rep = {r.horizon_step: r for r in fc.validation_report(model, city).collect()}
     assert set(rep) == {1, 2} and all(r.rmse >= r.mae >= 0 for r in rep.values())
     table = fc.build_table(city, model.scaler, params)
-    base = table.where(F.col("timestamp") > F.lit(fc.training_cutoff(city, params))).agg(
+    base = table.where(F.col("timestamp") > fc.training_cutoff(city, params)).agg(
         F.avg(F.abs(F.col("target_1h")))).first()[0]
     assert rep[1].mae < base
     pred = fc.predict_demand(model, city)
