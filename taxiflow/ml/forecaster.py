@@ -13,6 +13,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -101,10 +102,25 @@ def patience_stop(losses: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The boosted model made of the first ``count`` trees of ``model``."""
+    if count >= len(model.trees):
+        return model
+    java, jvm = model._java_obj, SparkContext._active_spark_context._jvm
+    kind = jvm.org.apache.spark.ml.regression
+    trees = SparkContext._active_spark_context._gateway.new_array(kind.DecisionTreeRegressionModel, count)
+    weights = SparkContext._active_spark_context._gateway.new_array(jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(java.trees()[:count], model.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    cut = kind.GBTRegressionModel(java.uid(), trees, weights, model.numFeatures)
+    java.copyValues(cut, java.extractParamMap())
+    return GBTRegressionModel(cut)
+
+
 def fit_with_patience(train: DataFrame, val: DataFrame, label: str, params: ForecasterParams,
                       stages=(100, 200, 500)) -> tuple[GBTRegressionModel, list[float]]:
     """Fit trees in growing stages until early stopping has stopped inside the
-    fitted rounds, then refit at the kept count.
+    fitted rounds, then keep the trees up to the best round.
 
     With a fixed seed the first k trees do not depend on the total tree count, so
     a stage's first k validation losses are those of the full model, and the
@@ -120,9 +136,7 @@ def fit_with_patience(train: DataFrame, val: DataFrame, label: str, params: Fore
         best = patience_stop(losses, patience)
         if best + patience <= len(losses) or n == params.n_estimators:
             break
-    if best < len(model.trees):
-        model = _gbt(params, label, best).fit(train)
-    return model, losses[:best + patience]
+    return first_trees(model, best), losses[:best + patience]
 
 
 def fit_steps(train_val: DataFrame, params: ForecasterParams, features: list[str],

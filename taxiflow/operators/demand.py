@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.functions.calendar import calendar_columns, cyclical_columns, floor_hour
+from taxiflow.session import cut_lineage
 
 CITY_FEATURES = ["hour_of_day", "day_of_week", "is_weekend", "month", "is_rush_hour",
                  "hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos"]
@@ -53,31 +54,40 @@ def demand_summary(zone_counts: DataFrame, city: DataFrame) -> DataFrame:
     return both.select("level", "rows", "first_ts", "last_ts", "zones", "mean", "min", "max", "std")
 
 
-def _period_bounds(df: DataFrame, col: str):
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row.lo, row.hi
-
-
 def demand_resample(city: DataFrame) -> DataFrame:
     """Daily and weekly sums of city demand; weeks run Monday-Sunday and carry the
-    Sunday's date; empty periods inside the range are 0."""
-    day = city.select(F.to_date("timestamp").alias("d"), "demand")
-    daily = day.groupBy(F.col("d").alias("period")).agg(F.sum("demand").alias("demand"))
-    weekly = (day.groupBy(F.next_day(F.date_sub("d", 1), "Sun").alias("period"))
+    Sunday's date; empty periods inside the range are 0.
+
+    The daily sums are stored once, and weeks and ranges are derived from them."""
+    daily = cut_lineage(city.groupBy(F.to_date("timestamp").alias("period")).agg(F.sum("demand").alias("demand")))
+    weekly = (daily.groupBy(F.next_day(F.date_sub("period", 1), "Sun").alias("period"))
               .agg(F.sum("demand").alias("demand")))
-    spark = city.sparkSession
-    out = []
-    for freq, agg, step in (("D", daily, 1), ("W", weekly, 7)):
-        lo, hi = _period_bounds(agg, "period")
-        if lo is None:
-            continue
-        grid = spark.createDataFrame([(lo, hi)], "lo date, hi date").select(
-            F.explode(F.sequence("lo", "hi", F.expr(f"interval {step} days"))).alias("period"))
-        out.append(grid.join(agg, "period", "left").select(
-            F.lit(freq).alias("freq"), "period", F.coalesce("demand", F.lit(0)).cast("long").alias("demand")))
-    if not out:
-        return spark.createDataFrame([], "freq string, period date, demand bigint")
-    return out[0].unionByName(out[1]) if len(out) == 2 else out[0]
+
+    def filled(sums: DataFrame, freq: str, days: int) -> DataFrame:
+        # Without demand the range is null, and exploding it gives no rows.
+        grid = sums.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).select(
+            F.explode(F.sequence("lo", "hi", F.expr(f"interval {days} days"))).alias("period"))
+        return grid.join(sums, "period", "left").select(
+            F.lit(freq).alias("freq"), "period", F.coalesce("demand", F.lit(0)).cast("long").alias("demand"))
+
+    return filled(daily, "D", 1).unionByName(filled(weekly, "W", 7))
+
+
+def zone_flow_balance(clean: DataFrame) -> DataFrame:
+    """Departures and arrivals per hour and zone, their difference and its running sum.
+
+    A trip departs in the hour of its pickup and arrives in the hour of the pickup plus
+    its duration. Both ends are counted in one scan, combined before the shuffle; the
+    running sum orders only the hours of one zone."""
+    arrival = F.timestamp_add("SECOND", F.col("trip_duration").cast("int"), F.col("pickup_datetime"))
+    end = lambda ts, zone, out, into: F.struct(floor_hour(ts).alias("hour"), F.col(zone).cast("int").alias("zone_id"),
+                                               F.lit(out).alias("out"), F.lit(into).alias("into"))
+    ends = clean.withColumn("__arrival", arrival).select(F.inline(F.array(
+        end("pickup_datetime", "PULocationID", 1, 0), end("__arrival", "DOLocationID", 0, 1))))
+    flows = ends.groupBy("hour", "zone_id").agg(F.sum("out").alias("departures"), F.sum("into").alias("arrivals"))
+    net = F.col("arrivals") - F.col("departures")
+    running = Window.partitionBy("zone_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return flows.withColumn("net", net).withColumn("balance", F.sum("net").over(running))
 
 
 def demand_gap_fill(zone_counts: DataFrame) -> DataFrame:
@@ -85,8 +95,10 @@ def demand_gap_fill(zone_counts: DataFrame) -> DataFrame:
 
     Each zone row generates its own hour sequence between the bounds, a one-row
     aggregate that never leaves Spark, so the session time zone cannot shift it. The
-    counts are then attached by an equi-join on (hour, zone).
+    counts are then attached by an equi-join on (hour, zone). The counts are stored
+    once, because bounds, zones and hours all come from them.
     """
+    zone_counts = cut_lineage(zone_counts)
     bounds = zone_counts.agg(F.min("hour").cast("timestamp_ntz").alias("lo"), F.max("hour").cast("timestamp_ntz").alias("hi"))
     zones = zone_counts.select(F.col("PULocationID").alias("zone_id")).distinct()
     grid = (zones.join(F.broadcast(bounds)).where(F.col("lo").isNotNull())

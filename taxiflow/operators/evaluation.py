@@ -87,15 +87,15 @@ def forecast_overlay(forecasts: DataFrame) -> DataFrame:
                                                           F.avg("y_pred").alias("y_pred"))
 
 
-def training_summary(history: DataFrame) -> DataFrame:
+def training_summary(history: DataFrame, by=("run_id", "model")) -> DataFrame:
     """Iterations, first best validation loss, final losses and total time per run."""
-    return history.groupBy("run_id", "model").agg(
+    return history.groupBy(*by).agg(
         F.count_distinct("iteration").alias("iterations"),
         F.min(F.when(F.col("val_loss").isNotNull(), F.struct("val_loss", "iteration"))).alias("__b"),
         F.max_by("train_loss", "iteration").alias("final_train_loss"),
         F.max_by("val_loss", "iteration").alias("final_val_loss"),
         F.sum("seconds").alias("total_seconds")).select(
-        "run_id", "model", "iterations", F.col("__b.iteration").cast("int").alias("best_iteration"),
+        *by, "iterations", F.col("__b.iteration").cast("int").alias("best_iteration"),
         F.col("__b.val_loss").alias("best_val_loss"), "final_train_loss", "final_val_loss", "total_seconds")
 
 

@@ -16,6 +16,7 @@ from taxiflow.functions.calendar import calendar_columns
 from taxiflow.functions.geo import round_half_away
 from taxiflow.operators.demand import ratio_to_max
 from taxiflow.operators.zones import with_zone_names
+from taxiflow.session import cut_lineage
 from taxiflow.sources.schemas import RAW_TRIP_COLUMNS
 
 # English weekday names, Monday first.
@@ -78,11 +79,18 @@ def top_zones(clean: DataFrame, zones: DataFrame, k: int = 15) -> DataFrame:
     return with_zone_names(ranked, zones).select("rank", "zone_id", "zone_name", "trips")
 
 
-def histogram(df: DataFrame, value_col: str, bins: int = 80) -> DataFrame:
-    """Equal-width histogram between the minimum and the maximum; the maximum
-    joins the last bin; empty bins are returned with count 0."""
-    bounds = df.agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi")).first()
-    spark = df.sparkSession
+def value_counts(df: DataFrame, value_col: str, keys=()) -> DataFrame:
+    """Rows per distinct value (and key), stored: later steps read this table, not ``df``.
+
+    Worth it for measures with few distinct values, such as whole seconds."""
+    return cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("rows")))
+
+
+def histogram(counts: DataFrame, value_col: str, bins: int = 80) -> DataFrame:
+    """Equal-width histogram of :func:`value_counts` between the minimum and the maximum;
+    the maximum joins the last bin; empty bins are returned with count 0."""
+    bounds = counts.agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi")).first()
+    spark = counts.sparkSession
     if bounds.lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
     lo, hi = float(bounds.lo), float(bounds.hi)
@@ -96,47 +104,77 @@ def histogram(df: DataFrame, value_col: str, bins: int = 80) -> DataFrame:
         adj = (F.when(v < F.lit(lo) + (raw - 1) * F.lit(width), raw - 1)
                .when(v >= F.lit(lo) + raw * F.lit(width), raw + 1).otherwise(raw))
         b = F.least(F.greatest(adj, F.lit(1)), F.lit(bins))
-    counts = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    per_bin = counts.groupBy(b.alias("bin")).agg(F.sum("rows").alias("count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return (grid.join(counts, "bin", "left")
+    return (grid.join(per_bin, "bin", "left")
             .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
                     (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def _whiskers(df: DataFrame, group_col: str, value_col: str, quart: DataFrame) -> DataFrame:
-    """Attach whiskers and outlier counts. The per-group quartiles are joined without a
-    hint: adaptive execution broadcasts them once their real size is known to be small."""
+def measure_histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
+    """Equal-width histograms of several continuous columns: ``measure, bin, lower, upper, count``.
+
+    One pass finds all bounds and one counts all bins. Empty bins have count 0; if all
+    values of a measure are equal they lie in bin 1; a measure without values has no rows."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(n).alias("bins"),
+                                                   F.col(m).cast("double").alias("v")) for m, n in bins.items()])))
+    values = values.where(F.col("v").isNotNull())
+    bounds = cut_lineage(values.groupBy("measure", "bins").agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
+    place = F.floor((F.col("v") - F.col("lo")) * F.col("bins") / (F.col("hi") - F.col("lo"))) + 1
+    place = F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.least(place, F.col("bins")))
+    # One row per measure, so the bounds are always small enough to send to every task.
+    counts = (values.drop("bins").join(F.broadcast(bounds), "measure")
+              .groupBy("measure", place.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("bins"))))
+    width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    return grid.join(counts, ["measure", "bin"], "left").select(
+        "measure", "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("lo") + F.col("bin") * width).alias("upper"), F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+def _whiskers(counts: DataFrame, group_col: str, value_col: str, quart: DataFrame) -> DataFrame:
+    """Attach whiskers and outlier counts, from the rows per distinct value of each group."""
     q = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - 1.5 * F.col("iqr"), "__hi": F.col("q3") + 1.5 * F.col("iqr")})
     v = F.col(value_col)
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
-    w = (df.select(group_col, value_col).join(q.select(group_col, "__lo", "__hi"), group_col)
+    w = (counts.join(q.select(group_col, "__lo", "__hi"), group_col)
          .groupBy(group_col).agg(F.min(F.when(inside, v)).alias("lower_whisker"),
                                  F.max(F.when(inside, v)).alias("upper_whisker"),
-                                 F.count_if(~inside).alias("outliers")))
+                                 F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outliers")))
     return q.drop("__lo", "__hi").join(w, group_col)
 
 
 def box_stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """n, exact quartiles (linear interpolation), IQR, whiskers and outlier count per group."""
-    quart = (df.where(F.col(value_col).isNotNull()).groupBy(group_col)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile(value_col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
+    """n, exact quartiles (linear interpolation), IQR, whiskers and outlier count per group.
+
+    Reads ``df`` once: everything is derived from the rows per distinct value."""
+    counts = value_counts(df, value_col, [group_col])
+    quart = (counts.groupBy(group_col)
+             .agg(F.sum("rows").alias("n"),
+                  F.percentile(value_col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("rows")).alias("__q"))
              .select(group_col, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
                      F.col("__q")[2].alias("q3")))
-    return _whiskers(df, group_col, value_col, quart).select(
-        group_col, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
+    out = _whiskers(counts, group_col, value_col, quart)
+    return out.select(group_col, "n", "q1", "median", "q3", "iqr",
+                      F.col("lower_whisker").cast("double").alias("lower_whisker"),
+                      F.col("upper_whisker").cast("double").alias("upper_whisker"), "outliers")
 
 
 def approx_box_stats(df: DataFrame, group_col: str, value_col: str, accuracy: int = 10000) -> DataFrame:
-    """Box statistics from ``percentile_approx`` (bounded sketch per group and task)."""
-    quart = (df.where(F.col(value_col).isNotNull()).groupBy(group_col)
+    """Box statistics from ``percentile_approx`` (bounded sketch per group and task).
+
+    The whiskers come from distinct values, which are combined before the shuffle, so
+    that a hot group never sends all its rows to one task."""
+    present = df.where(F.col(value_col).isNotNull())
+    quart = (present.groupBy(group_col)
              .agg(F.count(F.lit(1)).alias("n"),
                   F.percentile_approx(value_col, [0.25, 0.5, 0.75], accuracy).alias("__q"))
              .select(group_col, "n", F.col("__q")[0].cast("double").alias("q1"),
                      F.col("__q")[1].cast("double").alias("median"), F.col("__q")[2].cast("double").alias("q3")))
-    return _whiskers(df, group_col, value_col, quart).select(
+    counts = present.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("rows"))
+    return _whiskers(counts, group_col, value_col, quart).select(
         group_col, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 

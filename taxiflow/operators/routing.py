@@ -8,14 +8,15 @@ never collected.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxiflow.functions.geo import haversine_km
-from taxiflow.operators.search import (all_from_sources, cents, relax, search_edges, seed_labels,
-                                       violated_keys)
+from taxiflow.functions.geo import haversine_km, round_half_away
+from taxiflow.operators.search import all_from_sources, relax, search_edges, seed_labels, violated_keys
 from taxiflow.operators.zones import display_name, zone_dimension
 from taxiflow.session import cut_lineage
 
@@ -106,6 +107,60 @@ def shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame) -> D
         F.when(ok, F.col("lab.hops")).cast("int").alias("hops"), ok.alias("success"), msg.alias("message"))
 
 
+def hourly_durations(clean: DataFrame, edges: DataFrame, min_trips: int = 3) -> DataFrame:
+    """``edges`` for each hour of the day, with ``hour`` and ``hour_duration``: the mean
+    minutes of the trips picked up in that hour, or the edge's usual duration where fewer
+    than ``min_trips`` were."""
+    seen = (clean.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"),
+                          F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("__n"), F.avg("trip_duration_min").alias("__t")).where(F.col("__n") >= min_trips))
+    every = edges.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return every.join(seen, ["src", "dst", "hour"], "left").select(
+        *edges.columns, "hour", F.coalesce(round_half_away("__t", 2), "duration").alias("hour_duration"))
+
+
+def fastest_at_departure(requests: DataFrame, hourly: DataFrame, verts: DataFrame) -> DataFrame:
+    """Fastest path of each request by the edge durations of the hour it departs in.
+
+    ``hourly`` comes from :func:`hourly_durations`. One search runs per distinct hour and
+    source. Unknown or null vertices, a null time and unreachable targets fail."""
+    req = cut_lineage(requests.select("request_id", F.hour("requested_at").alias("hour"), "source", "target"))
+    vids = _vertex_ids(verts)
+    sources = req.select("hour", "source").dropna().distinct().join(
+        vids.withColumnRenamed("zone_id", "source"), "source", "left_semi")
+    seeds = seed_labels(sources.withColumn("vertex", F.col("source")), ["hour", "source"])
+    best = relax(seeds, search_edges(hourly, "hour_duration", keys=("hour",)), ["hour", "source"],
+                 max_rounds=vids.count() + 1, edge_keys=("hour",))
+    j = req.join(best.withColumnRenamed("vertex", "target"), ["hour", "source", "target"], "left")
+    lab, hundredths = F.col("lab"), F.lit(100.0)
+    return j.select(
+        "request_id", F.col("hour").alias("departure_hour"), F.coalesce(lab.path, F.array().cast("array<int>")).alias("path"),
+        (lab.cost / hundredths).alias("total_duration_min"), (lab.dur / hundredths).alias("usual_duration_min"),
+        (lab.dist / hundredths).alias("total_distance_km"), lab.hops.alias("hops"), lab.isNotNull().alias("success"))
+
+
+def search_effort(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """Vertices that searches from each source explore, most requested sources first.
+
+    ``labels`` holds the cheapest paths from every valid source. A request explores the
+    vertices that cost no more than its target, or all reachable ones if the target
+    cannot be reached; an unknown source explores none. ``separate_explored`` counts one
+    search per request and ``shared_explored`` one search that serves them all."""
+    by_cost = Window.partitionBy("source").orderBy("lab.cost")
+    reach = labels.select("source", F.col("vertex").alias("target"), F.count(F.lit(1)).over(by_cost).alias("near"))
+    whole = reach.groupBy("source").agg(F.max("near").alias("all"))
+    asked = requests.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
+    explored = F.coalesce("near", "all", F.lit(0))
+    per = (asked.join(reach, ["source", "target"], "left").join(whole, "source", "left").withColumn("explored", explored)
+           .groupBy("source").agg(F.sum("n").alias("requests"), F.count("target").alias("targets"),
+                                  F.sum(F.col("n") * F.col("explored")).alias("separate_explored"),
+                                  F.max("explored").alias("shared_explored")))
+    rank = F.row_number().over(Window.orderBy(F.desc("requests"), F.asc_nulls_last("source")))
+    return per.select("source", rank.alias("popularity_rank"), "requests", "targets",
+                      (F.col("separate_explored") / F.col("requests")).alias("mean_explored"),
+                      "separate_explored", "shared_explored")
+
+
 def potential(z: Column) -> Column:
     """Vertex potential of the signed-cost check, (7z mod 5) - 2."""
     return F.pmod(F.lit(7) * z, F.lit(5)) - F.lit(2)
@@ -148,8 +203,9 @@ def reachable_zones(requests: DataFrame, edges: DataFrame, verts: DataFrame,
                       (F.col("lab.dur") / F.lit(100.0)).alias("duration_min"), F.col("lab.hops").cast("int").alias("hops"))
 
 
-def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k: int = 5) -> DataFrame:
-    """Up to k cheapest loop-free distance paths per request (Yen's algorithm).
+def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k: int = 5,
+                     weight: str = "distance") -> DataFrame:
+    """Up to k cheapest loop-free paths by ``weight`` per request (Yen's algorithm).
 
     Runs once per distinct (source, target) pair. Each of the k - 1 rounds runs
     every spur search of every pair as one batched search; the ban of the edges
@@ -161,7 +217,7 @@ def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k:
              .distinct().join(vids.withColumnRenamed("zone_id", "s"), "s", "left_semi")
              .join(vids.withColumnRenamed("zone_id", "t"), "t", "left_semi"))
     pairs = cut_lineage(pairs)
-    sedges = search_edges(edges, "distance")
+    sedges = search_edges(edges, weight)
     first = all_from_sources(pairs.select(F.col("s").alias("source")), sedges, n)
     found = (pairs.join(first.select(F.col("source").alias("s"), F.col("vertex").alias("t"), "lab"), ["s", "t"])
              .select("s", "t", F.lit(1).alias("rank"), "lab"))
@@ -205,7 +261,8 @@ def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k:
         found = cut_lineage(found.unionByName(nxt))
     return (req.join(found, ["s", "t"]).select(
         "request_id", F.col("rank").cast("int"), F.col("lab.path").alias("path"),
-        (F.col("lab.dist") / F.lit(100.0)).alias("total_distance_km")))
+        (F.col("lab.dist") / F.lit(100.0)).alias("total_distance_km"),
+        (F.col("lab.dur") / F.lit(100.0)).alias("total_duration_min")))
 
 
 # ---------------------------------------------------------------- tours
@@ -223,22 +280,29 @@ def valid_tour_stops(stops: DataFrame, verts: DataFrame) -> DataFrame:
     return first.select(*[F.col(c) if c in ("tour_id", "zone_id") else F.col(f"__f.{c}").alias(c) for c in s.columns])
 
 
-def stop_cost_matrix(stops: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:
-    """Shortest distance and path between each ordered pair of a tour's stops."""
+def tour_legs(stops: DataFrame, edges: DataFrame, verts: DataFrame, weight: str = "distance") -> DataFrame:
+    """``tour_id, from_zone, to_zone, lab`` for each ordered pair of a tour's stops: the
+    label of the cheapest path by ``weight``, null where there is none."""
     valid = valid_tour_stops(stops, verts).select("tour_id", "zone_id")
-    labels = source_labels(valid.select(F.col("zone_id").alias("source")), edges, verts, "distance")
+    labels = source_labels(valid.select(F.col("zone_id").alias("source")), edges, verts, weight)
     a = valid.select("tour_id", F.col("zone_id").alias("from_zone"))
     b = valid.select("tour_id", F.col("zone_id").alias("to_zone"))
     pairs = a.join(b, "tour_id").where(F.col("from_zone") != F.col("to_zone"))
     lab = labels.select(F.col("source").alias("from_zone"), F.col("vertex").alias("to_zone"), "lab")
-    j = pairs.join(lab, ["from_zone", "to_zone"], "left")
-    return j.select("tour_id", "from_zone", "to_zone", (F.col("lab.cost") / F.lit(100.0)).alias("cost"),
+    return pairs.join(lab, ["from_zone", "to_zone"], "left").select("tour_id", "from_zone", "to_zone", "lab")
+
+
+def stop_cost_matrix(stops: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:
+    """Shortest distance and path between each ordered pair of a tour's stops."""
+    legs = tour_legs(stops, edges, verts)
+    return legs.select("tour_id", "from_zone", "to_zone", (F.col("lab.cost") / F.lit(100.0)).alias("cost"),
                     F.coalesce(F.col("lab.path"), F.array().cast("array<int>")).alias("path"))
 
 
 TOUR_SCHEMA = T.StructType([
     T.StructField("tour_id", T.LongType()), T.StructField("stop_order", T.ArrayType(T.IntegerType())),
     T.StructField("path", T.ArrayType(T.IntegerType())), T.StructField("total_distance_km", T.DoubleType()),
+    T.StructField("total_duration_min", T.DoubleType()),
     T.StructField("success", T.BooleanType())])
 
 
@@ -258,71 +322,56 @@ def order_tour(stops: list[int], start: int, cost: dict, max_passes: int = 1000)
         order.append(nxt)
         left.remove(nxt)
 
-    def total(route):
-        s = 0
-        for a, b in zip(route, route[1:]):
-            if (a, b) not in cost:
-                return None
-            s += cost[(a, b)]
-        return s
+    def leg(a, b):
+        return cost.get((a, b), math.inf)
 
-    m = len(order)
-    best = total(order)
     for _ in range(max_passes):
         improved = False
-        for i in range(1, m - 1):
-            for j in range(i + 1, m):
-                cand = order[:i] + order[i:j][::-1] + order[j:]
-                c = total(cand)
-                if c is not None and c < best:
-                    order, best, improved = cand, c, True
+        for i in range(1, len(order) - 1):
+            ahead = back = 0  # cost of the stretch i..j-1 in its present order and reversed
+            for j in range(i + 1, len(order)):
+                if j > i + 1:
+                    ahead += leg(order[j - 2], order[j - 1])
+                    back += leg(order[j - 1], order[j - 2])
+                before, first, last, after = order[i - 1], order[i], order[j - 1], order[j]
+                if leg(before, last) + back + leg(first, after) < leg(before, first) + ahead + leg(last, after):
+                    order[i:j] = order[i:j][::-1]
+                    ahead, back, improved = back, ahead, True
         if not improved:
             break
     return order
 
 
-def _plan_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    tour = int(pdf["tour_id"].iloc[0])
-    stops = [int(z) for z in pdf["stops"].iloc[0]]
-    start = int(pdf["start"].iloc[0])
-    legs = pdf.dropna(subset=["cost"])
-    cost = {(int(a), int(b)): int(c) for a, b, c in zip(legs["from_zone"], legs["to_zone"], legs["cost"])}
-    paths = {(int(a), int(b)): [int(x) for x in p] for a, b, p in zip(legs["from_zone"], legs["to_zone"], legs["path"])}
-    order = order_tour(stops, start, cost)
-    if order is None:
-        return pd.DataFrame([{"tour_id": tour, "stop_order": [], "path": [], "total_distance_km": None,
-                              "success": False}])
-    path, tot = [order[0]], 0
-    for a, b in zip(order, order[1:]):
-        path += paths[(a, b)][1:]
-        tot += cost[(a, b)]
-    return pd.DataFrame([{"tour_id": tour, "stop_order": order, "path": path,
-                          "total_distance_km": tot / 100.0, "success": True}])
-
-
-def plan_tours(stops: DataFrame, edges: DataFrame, verts: DataFrame) -> DataFrame:
+def _plan_tour(key: tuple, tour: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
+    stops = [int(z) for z in tour["stops"].iloc[0]] if len(tour) else []
+    ends = list(zip(legs["from_zone"].astype(int), legs["to_zone"].astype(int)))
+    order = order_tour(stops, int(tour["start"].iloc[0]), dict(zip(ends, legs["cost"].astype(int)))) if len(stops) > 1 else None
+    row = {"tour_id": key[0], "stop_order": order or [], "path": [], "total_distance_km": None,
+           "total_duration_min": None, "success": order is not None}
+    if order:
+        found = dict(zip(ends, zip(legs["path"], legs["dist"].astype(int), legs["dur"].astype(int))))
+        taken = [found[pair] for pair in zip(order, order[1:])]
+        row["path"] = [order[0], *(int(z) for path, _, _ in taken for z in path[1:])]
+        row["total_distance_km"] = sum(dist for _, dist, _ in taken) / 100.0
+        row["total_duration_min"] = sum(dur for _, _, dur in taken) / 100.0
+    return pd.DataFrame([row])
+
+
+def plan_tours(stops: DataFrame, edges: DataFrame, verts: DataFrame, weight: str = "distance") -> DataFrame:
     """Open route per tour: nearest neighbour from the start, then 2-opt, legs joined.
 
-    The leg matrix of each tour is computed in Spark; the per-tour heuristic runs
-    in ``applyInPandas`` on that tour's legs only."""
-    valid = valid_tour_stops(stops, verts)
-    w = Window.partitionBy("tour_id")
-    start = F.coalesce(F.min(F.when(F.col("is_start"), F.struct("position", "zone_id"))).over(w)["zone_id"],
-                       F.min(F.struct("position", "zone_id")).over(w)["zone_id"])
-    info = (valid.withColumn("start", start).groupBy("tour_id", "start")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "zone_id"))).alias("__s"),
-                 F.count(F.lit(1)).alias("__n"))
-            .select("tour_id", "start", F.col("__s.zone_id").alias("stops"), "__n"))
-    matrix = stop_cost_matrix(stops, edges, verts).select(
-        "tour_id", "from_zone", "to_zone", cents("cost").alias("cost"), "path")
-    multi = info.where(F.col("__n") >= 2).drop("__n")
-    rows = multi.join(matrix, "tour_id")
-    planned = rows.groupBy("tour_id").applyInPandas(_plan_group, TOUR_SCHEMA)
-    all_tours = stops.select("tour_id").distinct()
-    failed = all_tours.join(planned.select("tour_id"), "tour_id", "left_anti").select(
-        "tour_id", F.array().cast("array<int>").alias("stop_order"), F.array().cast("array<int>").alias("path"),
-        F.lit(None).cast("double").alias("total_distance_km"), F.lit(False).alias("success"))
-    return planned.unionByName(failed)
+    The legs of each tour are computed in Spark; the heuristic then sees one tour's
+    stops and legs at a time. A tour with fewer than two valid stops or with a stop that
+    cannot be reached fails."""
+    first = lambda where: F.min(F.when(where, F.struct("position", "zone_id")))["zone_id"]
+    info = valid_tour_stops(stops, verts).groupBy("tour_id").agg(
+        F.coalesce(first(F.col("is_start")), first(F.lit(True))).alias("start"),
+        F.sort_array(F.collect_list(F.struct("position", "zone_id")))["zone_id"].alias("stops"))
+    tours = stops.select("tour_id").distinct().join(info, "tour_id", "left").select(
+        "tour_id", "start", F.coalesce("stops", F.array().cast("array<int>")).alias("stops"))
+    legs = tour_legs(stops, edges, verts, weight).where(F.col("lab").isNotNull()).select(
+        F.col("tour_id").alias("tour"), "from_zone", "to_zone", "lab.cost", "lab.dist", "lab.dur", "lab.path")
+    return tours.groupBy("tour_id").cogroup(legs.groupBy("tour")).applyInPandas(_plan_tour, TOUR_SCHEMA)
 
 
 # ---------------------------------------------------------------- recorded routes

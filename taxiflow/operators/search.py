@@ -34,15 +34,15 @@ def cents(c) -> Column:
     return F.round(c * F.lit(100.0)).cast("long")
 
 
-def search_edges(edges: DataFrame, weight: str, shift: Column | None = None) -> DataFrame:
-    """(src, dst, w, wd, wt): cost by ``weight`` (plus an optional integer shift in
+def search_edges(edges: DataFrame, weight: str, shift: Column | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(keys..., src, dst, w, wd, wt): cost by ``weight`` (plus an optional integer shift in
     hundredths) and the distance and duration carried along, all in hundredths.
     Self-loops can never be part of a simple path and are left out."""
     w = cents(weight)
     if shift is not None:
         w = w + shift
     return edges.where(F.col("src") != F.col("dst")).select(
-        "src", "dst", w.alias("w"), cents("distance").alias("wd"), cents("duration").alias("wt"))
+        *keys, "src", "dst", w.alias("w"), cents("distance").alias("wd"), cents("duration").alias("wt"))
 
 
 def label(cost, hops, path, dist, dur) -> Column:

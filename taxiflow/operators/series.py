@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxiflow.functions.calendar import floor_hour
 from taxiflow.session import cut_lineage
 
 # Lags of the forecaster, in rows: the previous day hour by hour, then 2, 3 and 7 days.
@@ -172,36 +173,39 @@ def sequence_windows(split_series: DataFrame, columns: list[str] | None = None,
 def holdout_split(trips: DataFrame, train: float = 0.8, ts: str = "pickup_datetime", key: str = "id") -> DataFrame:
     """Label trips 'train' (first floor(train*n) by time, then id, nulls last) or 'validate'.
 
-    Counts per hour give each hour's starting rank; only the one hour that holds
-    the cut is ranked row by row, so no ordering of all trips is needed. That
-    hour's rows are range-sorted (a hot hour is split over many tasks), stored,
-    and ranked as the partition's offset plus the row's place in its partition.
-    Rows equal in time and id may take either order; a hash of the whole row
-    spreads such ties over partitions where the rows differ."""
-    from taxiflow.functions.calendar import floor_hour
-    base = trips.withColumn("__h", floor_hour(ts))
-    hours = base.groupBy("__h").agg(F.count(F.lit(1)).alias("__cnt"))
-    hw = Window.orderBy(F.col("__h").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("__before", F.coalesce(F.sum("__cnt").over(hw), F.lit(0)))
-    total = hours.agg(F.sum("__cnt").alias("n")).first().n or 0
-    cut = int(train * total) if total else 0
-    hours = hours.withColumn("__cut", F.lit(cut))
-    j = base.join(hours, base["__h"].eqNullSafe(hours["__h"])).drop(hours["__h"])
-    whole_train = F.col("__before") + F.col("__cnt") <= F.col("__cut")
-    whole_val = F.col("__before") >= F.col("__cut")
-    simple = j.where(whole_train | whole_val).withColumn(
-        "split", F.when(whole_train, "train").otherwise("validate"))
-    edge = j.where(~(whole_train | whole_val))
+    Counts per hour tell which hour holds the cut. All other trips are labelled by
+    comparing their time with that hour. Only the hour itself is ranked row by row: its
+    rows are range-sorted (a hot hour is split over many tasks), stored, and ranked as
+    the partition's offset plus the row's place in its partition. Rows equal in time
+    and id may take either order; a hash of the whole row spreads such ties over
+    partitions where the rows differ."""
+    hours = trips.groupBy(floor_hour(ts).alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
+    so_far = Window.orderBy(F.col("hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    hours = hours.withColumns({"upto": F.sum("rows").over(so_far), "n": F.sum("rows").over(Window.partitionBy())})
+    # The hour travels as text, so that the session time zone cannot shift it.
+    found = (hours.where(F.col("upto") > F.floor(F.lit(train) * F.col("n"))).orderBy("upto").limit(1)
+             .select(F.col("hour").cast("string").alias("hour"), (F.floor(F.lit(train) * F.col("n")) - F.col("upto")
+                                                                 + F.col("rows")).alias("train_rows")).first())
+    if found is None:
+        return trips.withColumn("split", F.lit("train"))
+    time = F.col(ts)
+    if found.hour is None:
+        earlier, inside = time.isNotNull(), time.isNull()
+    else:
+        start = F.lit(found.hour).cast(trips.schema[ts].dataType)
+        earlier = F.coalesce(time < start, F.lit(False))
+        inside = F.coalesce((time >= start) & (time < start + F.expr("interval 1 hour")), F.lit(False))
+    by_time = F.when(earlier, "train").otherwise("validate")
+    if not found.train_rows:
+        return trips.withColumn("split", by_time)
     tie = F.xxhash64(*[F.col(c) for c in trips.columns])
-    ordered = cut_lineage(edge.orderBy(F.col(ts).asc_nulls_last(), F.col(key).asc_nulls_last(), tie))
+    ordered = cut_lineage(trips.where(inside).orderBy(time.asc_nulls_last(), F.col(key).asc_nulls_last(), tie))
     placed = ordered.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
     sizes = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__pc"))
     before_part = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__pc").over(before_part), F.lit(0)).alias("__off"))
-    in_part = F.col("__mid") - F.col("__pid").cast("long") * F.lit(1 << 33)
-    rank = F.col("__off") + in_part + 1
-    edge = placed.join(offsets, "__pid").withColumn(
-        "split", F.when(F.col("__before") + rank <= F.col("__cut"), "train").otherwise("validate")).drop(
-        "__pid", "__mid", "__off")
-    drop = ["__h", "__cnt", "__before", "__cut"]
-    return simple.drop(*drop).unionByName(edge.drop(*drop))
+    rank = F.col("__off") + F.col("__mid") - F.col("__pid").cast("long") * F.lit(1 << 33)
+    # At most one row per partition, so the offsets are always small.
+    ranked = placed.join(F.broadcast(offsets), "__pid").withColumn(
+        "split", F.when(rank < found.train_rows, "train").otherwise("validate")).drop("__pid", "__mid", "__off")
+    return trips.where(~inside).withColumn("split", by_time).unionByName(ranked)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.operators import demand as demand_ops, series, graph as graph_ops
+from taxiflow.operators import demand as demand_ops, profiling, series, graph as graph_ops
 from taxiflow.operators.demand import CITY_FEATURES
 from taxiflow.plans import inputs
 from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE
@@ -32,9 +32,18 @@ def demand_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     return demand_ops.demand_gap_fill(inputs.zone_counts(spark, folder))
 
 
+def zone_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per hour and zone, and where vehicles pile up or run short."""
+    return demand_ops.zone_flow_balance(inputs.clean_processed(spark, folder))
+
+
+def demand_box_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of hourly city demand for each hour of the day."""
+    return profiling.box_stats(inputs.city_series(spark, folder), "hour_of_day", "demand")
+
+
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from taxiflow.operators.profiling import correlation_matrix as corr
-    return corr(inputs.city_series(spark, folder), ["demand"] + CITY_FEATURES)
+    return profiling.correlation_matrix(inputs.city_series(spark, folder), ["demand"] + CITY_FEATURES)
 
 
 def zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,3 +202,19 @@ FORECAST_INTERVALS_SQL = _CTE + """
 SELECT timestamp, m AS mean, sd AS std, m - 1.96 * sd AS lower, m + 1.96 * sd AS upper FROM (
   SELECT timestamp, list_avg(v) AS m, sqrt(list_aggregate(v, 'var_pop')) AS sd FROM s_
   WHERE list_count(v) = 7)"""
+
+ZONE_FLOW_BALANCE_SQL = _CTE + """
+, f_ AS (SELECT date_trunc('hour', pickup_datetime) AS hour, PULocationID AS zone_id, 1 AS o, 0 AS i FROM clean_
+         UNION ALL
+         SELECT date_trunc('hour', pickup_datetime + to_seconds(trip_duration)), DOLocationID, 0, 1 FROM clean_),
+g_ AS (SELECT hour, zone_id, sum(o) AS departures, sum(i) AS arrivals, sum(i) - sum(o) AS net FROM f_ GROUP BY 1, 2)
+SELECT *, sum(net) OVER (PARTITION BY zone_id ORDER BY hour) AS balance FROM g_"""
+
+DEMAND_BOX_BY_HOUR_SQL = _CTE + """
+, q_ AS (SELECT hour_of_day, count(*) AS n, quantile_cont(demand, 0.25) AS q1, quantile_cont(demand, 0.5) AS median,
+                quantile_cont(demand, 0.75) AS q3 FROM city_ GROUP BY 1)
+SELECT hour_of_day, n, q1, median, q3, q3 - q1 AS iqr,
+       min(demand) FILTER (WHERE demand >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(demand) FILTER (WHERE demand <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE NOT demand BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q_ JOIN city_ USING (hour_of_day) GROUP BY ALL"""

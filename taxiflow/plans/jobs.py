@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiflow.functions.calendar import calendar_columns, day_period
@@ -15,7 +15,8 @@ from taxiflow.operators import cleaning, demand as demand_ops, graph, routing, s
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
 from taxiflow.plans.models import export_predictions
-from taxiflow.session import new_output_dir, shared_dir
+from taxiflow.plans.network import network
+from taxiflow.session import cut_lineage, new_output_dir, shared_dir
 from taxiflow.sources import results
 from taxiflow.sources.schema_check import require_kind
 from taxiflow.sources.schemas import TRIP_SCHEMA
@@ -131,7 +132,6 @@ def zone_graph_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Route every request by its weight over the trip network and store the routes."""
-    from taxiflow.plans.network import network
     verts, edges = network(spark, folder)
     routes = routing.shortest_paths(inputs.table(spark, folder, "route_requests"), edges, verts)
     routes = routing.with_path_names(routes, inputs.zones(spark, folder))
@@ -142,46 +142,62 @@ def batch_routing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_tour_planning_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan an open route for every tour and store the planned tours."""
-    from taxiflow.plans.network import network
+    """Plan a short open route for every tour and store the planned tours."""
+    return _planned_tours(spark, folder, "distance").drop("total_duration_min")
+
+
+def fastest_tour_planning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan an open route of short driving time for every tour and store the planned tours."""
+    return _planned_tours(spark, folder, "duration").select(
+        "tour_id", "stop_order", "path", "total_duration_min", "total_distance_km", "success")
+
+
+def _planned_tours(spark: SparkSession, folder: str, weight: str) -> DataFrame:
     verts, edges = network(spark, folder)
-    tours = routing.plan_tours(inputs.table(spark, folder, "tour_stops"), edges, verts)
+    tours = routing.plan_tours(inputs.table(spark, folder, "tour_stops"), edges, verts, weight)
     out = os.path.join(new_output_dir(spark, "tour_planning"), "tours")
-    tours.write.mode("overwrite").parquet(out)
+    tours.write.parquet(out)
     return spark.read.parquet(out)
 
 
+def departure_time_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Route every request by the edge durations usual at its hour of departure; store
+    those durations and the routes."""
+    verts, edges = network(spark, folder)
+    out = new_output_dir(spark, "departure_time_routing")
+    routing.hourly_durations(inputs.clean_processed(spark, folder), edges).write.parquet(os.path.join(out, "hourly_edges"))
+    hourly = spark.read.parquet(os.path.join(out, "hourly_edges"))
+    routes = routing.fastest_at_departure(inputs.table(spark, folder, "route_requests"), hourly, verts)
+    routes.write.parquet(os.path.join(out, "routes"))
+    return spark.read.parquet(os.path.join(out, "routes"))
+
+
 def route_experiment_job(spark: SparkSession, folder: str, n_pairs: int = 20, seed: int = 42) -> DataFrame:
-    """Draw up to 3n origin-destination pairs, keep the first n that can be routed,
-    route them with each method, compare and summarise per method, and record the run.
-
-    All three methods return the exact optimum here: the label-correcting search
-    answers the two label-setting methods, and the signed-cost search (costs
-    shifted by vertex potentials, which keeps every optimal path) answers the
-    negative-weight method."""
-    from taxiflow.plans.network import network
+    """Draw up to 3n origin-destination pairs, keep the first n that can be routed, route
+    them by each method, compare and summarise the methods, and record the run.
+
+    The methods are the shortest route, the fastest one and the one with the fewest
+    hops. A route counts as optimal if no method found a shorter one."""
     t0 = time.time()
     verts, edges = network(spark, folder)
     pairs = routing.sample_od_pairs(verts, 3 * n_pairs, seed)
-    req = pairs.select(F.col("draw").alias("request_id"), F.col("src").alias("source"),
-                       F.col("dst").alias("target"), F.lit("distance").alias("weight"))
-    base = routing.shortest_paths(req, edges, verts).cache()
-    routable = base.where(F.col("success")).orderBy("request_id").limit(n_pairs).select("request_id")
-    chosen = req.join(routable, "request_id", "left_semi")
-    signed = routing.signed_shortest_paths(chosen, edges, verts)
-    best = base.join(routable, "request_id", "left_semi")
-    dur = best.select("request_id", "total_duration_min")
-    runs = []
-    for method in ("dijkstra", "astar"):
-        runs.append(best.select("request_id", F.lit(method).alias("method"), "path", "total_distance_km",
-                                "total_duration_min", "success"))
-    runs.append(signed.join(dur, "request_id").select("request_id", F.lit("bellman_ford").alias("method"), "path",
-                                                      "total_distance_km", "total_duration_min", "success"))
-    routes = runs[0].unionByName(runs[1]).unionByName(runs[2]).withColumn("is_optimal", F.lit(True))
-    comparison = ev.route_comparison(routes, inputs.zones(spark, folder)).cache()
-    summary = ev.route_summary(comparison).cache()
-    out = new_output_dir(spark, "route_experiment")
-    comparison.write.mode("overwrite").parquet(os.path.join(out, "comparison"))
+    methods = {"shortest": "distance", "fastest": "duration", "fewest_hops": "hop"}
+    edges = edges.withColumn("hop", F.lit(1.0))
+    asked = cut_lineage(pairs.select(F.col("draw").alias("request_id"), F.col("src").alias("source"), F.col("dst").alias("target")))
+    routes = None
+    for method, weight in methods.items():
+        labels = routing.source_labels(asked, edges, verts, weight).withColumnRenamed("vertex", "target")
+        found = asked.join(labels, ["source", "target"]).select(
+            "request_id", F.lit(method).alias("method"), "lab.path", (F.col("lab.dist") / 100.0).alias("total_distance_km"),
+            (F.col("lab.dur") / 100.0).alias("total_duration_min"), F.lit(True).alias("success"))
+        routes = found if routes is None else routes.unionByName(found)
+    # Whether a pair can be routed does not depend on the method.
+    chosen = routes.select("request_id").distinct().orderBy("request_id").limit(n_pairs)
+    shortest = F.min("total_distance_km").over(Window.partitionBy("request_id"))
+    routes = routes.join(chosen, "request_id", "left_semi").withColumn("is_optimal", F.col("total_distance_km") == shortest)
+    out = os.path.join(new_output_dir(spark, "route_experiment"), "comparison")
+    ev.route_comparison(routes, inputs.zones(spark, folder)).write.parquet(out)
+    summary = cut_lineage(ev.route_summary(spark.read.parquet(out)))
     results.save_run(spark, os.path.join(shared_dir(spark), "results"), "route_experiment", time.time() - t0,
                      {"num_pairs": n_pairs, "seed": seed}, summary)
     return summary

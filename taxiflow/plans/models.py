@@ -68,8 +68,17 @@ def predict_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    rows = fc.feature_importance(demand_model(spark, folder))
-    df = spark.createDataFrame(rows, "feature string, importance double")
+    return _ranked(spark, fc.feature_importance(demand_model(spark, folder)))
+
+
+def duration_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each feature in the total gain of the duration model's trees."""
+    model, _ = duration_model(spark, folder)
+    return _ranked(spark, list(zip(dm.DURATION_FEATURES, model.stages[-1].featureImportances.toArray().tolist())))
+
+
+def _ranked(spark: SparkSession, importances: list[tuple[str, float]]) -> DataFrame:
+    df = spark.createDataFrame(importances, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))
 
 
@@ -196,12 +205,10 @@ def model_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     dpath = store.save_pipeline(dur, os.path.join(out, "duration"), {
         "kind": "duration_model", "features": dm.DURATION_FEATURES, "params": dm.DurationParams().__dict__})
     dur2, meta = store.load_pipeline(spark, dpath)
-    trips = inputs.trips(spark, folder)
-    # Same multiset of (id, prediction) rows both ways; repeated ids are counted,
-    # not gathered into one list, so a heavily repeated id stays cheap.
-    p1 = dm.predict_duration(dur, trips).select("id", "trip_duration")
-    p2 = dm.predict_duration(dur2, trips).select("id", "trip_duration")
-    t_same = p1.exceptAll(p2).limit(1).count() == 0 and p2.exceptAll(p1).limit(1).count() == 0
+    # Both models score the same row, so one scan without a shuffle compares them.
+    first = dur.transform(dm.feature_rows(inputs.trips(spark, folder))).select(
+        *dm.DURATION_FEATURES, F.col("prediction").alias("original"))
+    t_same = dur2.transform(first).where(~F.col("prediction").eqNullSafe(F.col("original"))).isEmpty()
     rows = [("demand_forecaster", fpath, len(demand.features), sum(demand.trees(h) for h in demand.models),
              len(demand.history), d_same),
             ("duration_model", dpath, len(meta["features"]), len(dur.stages[-1].trees), 0, t_same)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from taxiflow.operators import graph, routing
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
 from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE, rounded_sql as _r
-from taxiflow.session import cut_lineage, new_output_dir
+from taxiflow.session import cut_lineage, new_output_dir, shared_dir
+from taxiflow.sources import results
 
 
 def network(spark: SparkSession, folder: str):
@@ -76,7 +78,31 @@ def reachable_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def k_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     v, e = network(spark, folder)
-    return routing.k_shortest_paths(inputs.table(spark, folder, "route_requests"), e, v, k=5)
+    return routing.k_shortest_paths(inputs.table(spark, folder, "route_requests"), e, v, k=5).drop("total_duration_min")
+
+
+def k_fastest_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five fastest loop-free paths for each route request."""
+    v, e = network(spark, folder)
+    found = routing.k_shortest_paths(inputs.table(spark, folder, "route_requests"), e, v, k=5, weight="duration")
+    return found.select("request_id", "rank", "path", "total_duration_min", "total_distance_km")
+
+
+def route_request_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Search cost of the route requests per weight and source, to size one shared search
+    per source. The measured search time per weight is recorded as a run."""
+    v, e = network(spark, folder)
+    requests = inputs.table(spark, folder, "route_requests")
+    by_duration = routing.normalise_weight(F.col("weight")) == "duration"
+    reports, seconds = [], []
+    for weight, asked in (("distance", requests.where(~by_duration)), ("duration", requests.where(by_duration))):
+        start = time.time()
+        labels = routing.source_labels(asked, e, v, weight)
+        seconds.append((weight, time.time() - start))
+        reports.append(routing.search_effort(asked, labels).select(F.lit(weight).alias("weight"), "*"))
+    results.save_run(spark, os.path.join(shared_dir(spark), "results"), "route_request_latency",
+                     sum(s for _, s in seconds), {}, spark.createDataFrame(seconds, "weight string, search_seconds double"))
+    return reports[0].unionByName(reports[1])
 
 
 def stop_cost_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +111,7 @@ def stop_cost_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_od_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    v, _ = network(spark, folder)
-    return routing.sample_od_pairs(v, 60, 42)
+    return routing.sample_od_pairs(graph.vertices(inputs.zones(spark, folder)), 60, 42)
 
 
 def path_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiflow.functions.geo import haversine_km
 from taxiflow.operators import cleaning
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
+from taxiflow.session import new_output_dir
+from taxiflow.sources import results
+
+# Columns of a run's loss summary and their types.
+_LOSSES = {"iterations": "bigint", "best_val_loss": "double", "final_train_loss": "double", "final_val_loss": "double"}
 
 
 def residuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +53,35 @@ def duration_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ev.duration_metrics(distance_stand_in(t))
 
 
+def latest_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every stored forecast run with its metrics, loss summary and first 20
+    forecasts; then report the run of the highest id from the stored records.
+
+    Metrics are per horizon step, plus a row without a step for all forecasts."""
+    forecasts = ev.clean_forecasts(inputs.table(spark, folder, "demand_forecasts"))
+    scored = ev.finish_metrics(forecasts.groupingSets([["run_id", "horizon_step"], ["run_id"]], "run_id", "horizon_step")
+                               .agg(*ev.metric_aggs(), F.max("model").alias("model")))
+    per_run = scored.groupBy("run_id").agg(
+        F.max("model").alias("model"),
+        F.collect_list(F.struct("horizon_step", "n", "mae", "rmse", "mape", "r2")).alias("metrics"))
+    order = Window.partitionBy("run_id").orderBy("origin_ts", "horizon_step", "zone_id", "target_ts", "y_pred")
+    kept = (forecasts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 20).groupBy("run_id")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "zone_id", "origin_ts", "horizon_step", "target_ts",
+                                                      "y_true", "y_pred"))).alias("forecasts")))
+    losses = ev.training_summary(inputs.table(spark, folder, "training_history"), by=("run_id",))
+    config = F.map_from_arrays(F.array(*map(F.lit, ["model", *_LOSSES])),
+                               F.array("model", *[F.col(c).cast("string") for c in _LOSSES]))
+    runs = per_run.join(kept, "run_id").join(losses, "run_id", "left")
+    path = new_output_dir(spark, "forecast_runs")
+    results.save_runs(runs.select("run_id", F.col("total_seconds").alias("seconds"), config.alias("config"), "metrics",
+                                  "forecasts"), path, "stored_forecasts")
+    stored = spark.read.schema(results.RESULT_SCHEMA).json(path)
+    latest = stored.agg(F.max_by(F.struct("run_id", "config", "metrics"), F.col("run_id").cast("bigint")).alias("r")).select("r.*")
+    steps = F.from_json("metrics", "array<struct<horizon_step:int,n:bigint,mae:double,rmse:double,mape:double,r2:double>>")
+    return latest.select(F.col("run_id").cast("bigint").alias("run_id"), F.col("config")["model"].alias("model"), F.inline(steps),
+                         *[F.col("config")[c].cast(t).alias(c) for c, t in _LOSSES.items()])
+
+
 # ---------------------------------------------------------------- DuckDB check SQL
 
 _FORECASTS = "(SELECT DISTINCT * FROM demand_forecasts WHERE y_pred IS NOT NULL)"
@@ -111,3 +145,15 @@ SELECT count(*) AS rows, sqrt(avg((ln(1 + p) - ln(1 + y)) * (ln(1 + p) - ln(1 +
        CASE WHEN var_pop(ln(1 + y)) * count(*) > 0
             THEN 1 - sum((ln(1 + p) - ln(1 + y)) * (ln(1 + p) - ln(1 + y))) / (var_pop(ln(1 + y)) * count(*)) ELSE 0 END AS r2_log
 FROM t"""
+
+LATEST_RUN_REPORT_SQL = """
+WITH f_ AS (SELECT DISTINCT * FROM demand_forecasts WHERE y_pred IS NOT NULL),
+l_ AS (SELECT *, y_pred - y_true AS e FROM f_ WHERE run_id = (SELECT max(run_id) FROM f_)),
+m_ AS (SELECT run_id, max(model) AS model, horizon_step, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+              100 * avg(abs(e) / (abs(y_true) + 1e-8)) AS mape,
+              CASE WHEN var_pop(y_true) > 0 THEN 1 - sum(e * e) / (var_pop(y_true) * count(*)) ELSE 0 END AS r2
+       FROM l_ GROUP BY GROUPING SETS ((run_id, horizon_step), (run_id))),
+h_ AS (SELECT run_id, count(DISTINCT iteration) AS iterations, min(val_loss) AS best_val_loss,
+              arg_max(train_loss, iteration) AS final_train_loss, arg_max(val_loss, iteration) AS final_val_loss
+       FROM training_history GROUP BY 1)
+SELECT m_.*, iterations, best_val_loss, final_train_loss, final_val_loss FROM m_ LEFT JOIN h_ USING (run_id)"""

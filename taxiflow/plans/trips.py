@@ -11,6 +11,7 @@ from taxiflow.operators import cleaning, profiling, zones as zone_ops
 from taxiflow.operators.features import trip_features as trip_feature_table
 from taxiflow.plans import inputs
 from taxiflow.plans.inputs import CLEAN_TRIPS_CTE as _CTE
+from taxiflow.session import cut_lineage
 from taxiflow.sources.schema_check import schema_report
 
 
@@ -113,8 +114,16 @@ def top_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """80-bin histogram of clean-trip minutes."""
-    return profiling.histogram(inputs.clean_processed(spark, folder), "trip_duration_min", 80)
+    """Histogram of clean-trip minutes; whole seconds are counted first, so trips are read once."""
+    counts = profiling.value_counts(inputs.clean_processed(spark, folder), "trip_duration_min")
+    return profiling.histogram(counts, "trip_duration_min", 80)
+
+
+def measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of clean-trip distance and fare and of hourly city demand."""
+    trips = profiling.measure_histograms(inputs.clean_processed(spark, folder), {"trip_distance": 80, "fare_amount": 80})
+    city = cut_lineage(inputs.city_series(spark, folder).select("demand"))
+    return trips.unionByName(profiling.measure_histograms(city, {"demand": 60}))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,3 +301,14 @@ FROM (SELECT *, ((degrees(atan2(sin(radians(dropoff_longitude - pickup_longitude
       cos(radians(pickup_latitude)) * sin(radians(dropoff_latitude))
       - sin(radians(pickup_latitude)) * cos(radians(dropoff_latitude)) * cos(radians(dropoff_longitude - pickup_longitude))))
       + 360) % 360 + 360) % 360 AS b_ FROM hav_)"""
+
+MEASURE_HISTOGRAMS_SQL = _CTE + """
+, v_ AS (SELECT 'trip_distance' AS measure, 80 AS bins, trip_distance AS v FROM clean_
+         UNION ALL SELECT 'fare_amount', 80, fare_amount FROM clean_
+         UNION ALL SELECT 'demand', 60, demand FROM city_),
+b_ AS (SELECT measure, bins, min(v) AS lo, max(v) AS hi FROM v_ WHERE v IS NOT NULL GROUP BY 1, 2),
+c_ AS (SELECT measure, CASE WHEN lo = hi THEN 1 ELSE least(1 + floor((v - lo) * b_.bins / (hi - lo)), b_.bins) END AS bin, count(*) AS n
+       FROM v_ JOIN b_ USING (measure) WHERE v IS NOT NULL GROUP BY 1, 2)
+SELECT measure, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / bins AS lower, lo + g.bin * (hi - lo) / bins AS upper,
+       coalesce(n, 0) AS count
+FROM b_ JOIN (SELECT range AS bin FROM range(1, 81)) g ON g.bin <= bins LEFT JOIN c_ USING (measure, bin)"""

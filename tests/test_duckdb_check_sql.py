@@ -21,6 +21,7 @@ CASES = {
     "weekday_hour_pivot": (trips.weekday_hour_pivot, trips.WEEKDAY_HOUR_PIVOT_SQL),
     "top_zones": (trips.top_zones, trips.TOP_ZONES_SQL),
     "value_histogram": (trips.value_histogram, trips.VALUE_HISTOGRAM_SQL),
+    "measure_histograms": (trips.measure_histograms, trips.MEASURE_HISTOGRAMS_SQL),
     "box_stats": (trips.box_stats, trips.BOX_STATS_SQL),
     "preview_trips": (trips.preview_trips, trips.PREVIEW_TRIPS_SQL),
     "prediction_breakdown": (trips.prediction_breakdown, trips.PREDICTION_BREAKDOWN_SQL),
@@ -29,6 +30,8 @@ CASES = {
     "demand_summary": (demand.demand_summary, demand.DEMAND_SUMMARY_SQL),
     "demand_resample": (demand.demand_resample, demand.DEMAND_RESAMPLE_SQL),
     "demand_gap_fill": (demand.demand_gap_fill, demand.DEMAND_GAP_FILL_SQL),
+    "zone_flow_balance": (demand.zone_flow_balance, demand.ZONE_FLOW_BALANCE_SQL),
+    "demand_box_by_hour": (demand.demand_box_by_hour, demand.DEMAND_BOX_BY_HOUR_SQL),
     "zscore": (demand.zscore, demand.ZSCORE_SQL),
     "rolling_features": (demand.rolling_features, demand.ROLLING_FEATURES_SQL),
     "temporal_split": (demand.temporal_split, demand.TEMPORAL_SPLIT_SQL),
@@ -36,6 +39,7 @@ CASES = {
     "horizon_metrics": (scoring.horizon_metrics, scoring.HORIZON_METRICS_SQL),
     "model_comparison": (scoring.model_comparison, scoring.MODEL_COMPARISON_SQL),
     "training_summary": (scoring.training_summary, scoring.TRAINING_SUMMARY_SQL),
+    "latest_run_report": (scoring.latest_run_report, scoring.LATEST_RUN_REPORT_SQL),
     "duration_metrics": (scoring.duration_metrics, scoring.DURATION_METRICS_SQL),
     "trip_edges": (network.trip_edges, network.TRIP_EDGES_SQL),
     "node_info": (network.node_info, network.NODE_INFO_SQL),

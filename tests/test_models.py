@@ -74,3 +74,14 @@ def test_patience_stop_is_round_based_early_stopping():
     assert patience_stop([5, 4, 3, 2, 1], 2) == 5
     assert patience_stop([3, 3, 3], 5) == 1  # equal losses are no improvement
     assert patience_stop([2.0], 50) == 1
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    city = seasonal(spark, hours=400)
+    params = fc.ForecasterParams()
+    scaler = fc.S.fit_zscore(city, ["demand"])
+    rows = fc.assemble(fc.build_table(city, scaler, params), fc.S.feature_names(params.lags)).coalesce(1).cache()
+    cut = fc.first_trees(fc._gbt(params, "target_1h", 6).fit(rows), 4)
+    short = fc._gbt(params, "target_1h", 4).fit(rows)
+    assert len(cut.trees) == 4
+    assert cut.transform(rows).select("prediction").exceptAll(short.transform(rows).select("prediction")).isEmpty()

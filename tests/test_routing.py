@@ -142,3 +142,33 @@ def test_proximity_edges_match_all_pairs(spark):
              .where(haversine_km("a.lat", "a.lon", "b.lat", "b.lon") <= 10)
              .select(F.col("a.zone_id"), F.col("b.zone_id")).collect())
     assert got == {(a, b) for a, b in pairs} and (1, 5) in got
+
+
+def test_k_fastest_six(spark):
+    v, e = verts_df(spark, range(1, 7)), edges_df(spark, SIX)
+    found = routing.k_shortest_paths(requests_df(spark, [(1, 1, 4, None)]), e, v, 5, "duration").orderBy("rank").collect()
+    assert [(r.path, r.total_duration_min) for r in found] == [
+        ([1, 4], 4.0), ([1, 3, 4], 5.0), ([1, 2, 3, 4], 8.0), ([1, 2, 4], 14.0)]
+
+
+def test_fastest_path_depends_on_departure_hour(spark):
+    v, e = verts_df(spark, range(1, 7)), edges_df(spark, SIX)
+    slow = spark.sql("SELECT 1 AS PULocationID, 4 AS DOLocationID, 10.0D AS trip_duration_min, "
+                     "TIMESTAMP_NTZ '2016-03-01 08:10:00' AS pickup_datetime FROM range(3)")
+    asked = spark.sql("SELECT * FROM VALUES (1L, 1, 4, TIMESTAMP_NTZ '2016-05-01 08:59:00'), (2L, 1, 4, TIMESTAMP_NTZ '2016-05-01 09:00:00'), "
+                      "(3L, 1, 6, TIMESTAMP_NTZ '2016-05-01 09:00:00'), (4L, 2, 2, TIMESTAMP_NTZ '2016-05-01 09:00:00') "
+                      "AS t(request_id, source, target, requested_at)")
+    out = {r.request_id: r for r in routing.fastest_at_departure(asked, routing.hourly_durations(slow, e), v).collect()}
+    assert out[1].path == [1, 3, 4] and out[1].total_duration_min == 5.0 and out[1].departure_hour == 8
+    assert out[2].path == [1, 4] and out[2].total_duration_min == 4.0
+    assert not out[3].success and out[3].path == [] and out[3].hops is None
+    assert out[4].path == [2] and out[4].total_duration_min == 0.0
+
+
+def test_search_effort_counts_vertices_up_to_the_target(spark):
+    v, e = verts_df(spark, range(1, 7)), edges_df(spark, SIX)
+    asked = requests_df(spark, [(1, 1, 3, None), (2, 1, 99, None), (3, 1, 1, None), (4, 99, 1, None)])
+    out = {r.source: r for r in routing.search_effort(asked, routing.source_labels(asked, e, v, "distance")).collect()}
+    assert (out[1].popularity_rank, out[1].requests, out[1].targets) == (1, 3, 3)
+    assert (out[1].mean_explored, out[1].separate_explored, out[1].shared_explored) == (3.0, 9, 5)
+    assert (out[99].popularity_rank, out[99].separate_explored) == (2, 0)
