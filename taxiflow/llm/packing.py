@@ -25,18 +25,19 @@ from taxiflow.llm.token_ids import rank_encoding, read_definition
 CAPACITY = 2048
 END_ID = 0
 FILLING_STEPS = 500
-PLAN_STEPS = 20_000
+PLAN_STEPS = 4_000
+WASTE_ALLOWANCES = (0, 1, 2, 4, 8)
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def fillings(left: np.ndarray, space: int) -> list[tuple[int, ...]]:
+def fillings(left: np.ndarray, space: int, waste: int = 0) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``space`` with the lengths that are left, least waste first.
 
     The first is the best fit, the longest length that fits taken again and again.
-    It bounds the others: a branch ends once nothing can beat the waste found. A
-    filling is dominated when a longer piece that is left over could stand in for
-    one of its own. ``FILLING_STEPS`` bounds how long better ones are looked for.
+    Others are looked for until one leaves no more than ``waste`` empty. A filling
+    is dominated when a longer piece that is left over could stand in for one of its
+    own. ``FILLING_STEPS`` bounds how long better ones are looked for.
     """
     left, found, steps = left.copy(), [], 0
 
@@ -51,7 +52,7 @@ def fillings(left: np.ndarray, space: int) -> list[tuple[int, ...]]:
                 found.append((room, chosen))
             return
         length = longest(min(room, limit))
-        while length and not (found and (found[-1][0] == 0 or steps > FILLING_STEPS)):
+        while length and not (found and (found[-1][0] <= waste or steps > FILLING_STEPS)):
             left[length] -= 1
             extend((*chosen, length), room - length, length)
             left[length] += 1
@@ -64,21 +65,43 @@ def fillings(left: np.ndarray, space: int) -> list[tuple[int, ...]]:
 def completion_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
     """Sequences for ``counts[length]`` pieces of each length, as ``(repeats, lengths)``, as few as can be found.
 
+    The search starts anew for each allowance of ``WASTE_ALLOWANCES`` until a plan
+    meets the lower bound: the sequences that all tokens fill, or one for every
+    piece above half the capacity. Fillings that may leave some tokens empty save
+    short pieces for the sequences that need them.
+    """
+    lengths = np.arange(counts.size)
+    bound = max(-(-int(counts @ lengths) // capacity), int(counts[capacity // 2 + 1:].sum()))
+    best, fewest = [], None
+    for allowance in WASTE_ALLOWANCES:
+        plan = _branch_and_bound(counts, capacity, bound, allowance, fewest)
+        if plan:
+            best, fewest = plan, sum(repeats for repeats, _ in plan)
+        if fewest in (None, bound):
+            break
+    return best
+
+
+def _branch_and_bound(counts: np.ndarray, capacity: int, bound: int, allowance: int,
+                      fewest: int | None) -> list[tuple[int, tuple[int, ...]]]:
+    """The best plan with less than ``fewest`` sequences, or none.
+
     Every step completes a sequence around the longest piece left and repeats it as
     often as the counts allow. The first descent takes the best fillings and is the
-    incumbent; others are tried until a plan meets the lower bound of no waste, or
-    for ``PLAN_STEPS`` steps. A branch ends when its sequences and the tokens still
-    left cannot beat the incumbent.
+    incumbent; others are tried until a plan meets the lower bound, or for
+    ``PLAN_STEPS`` steps. A branch ends when its sequences and the tokens still left
+    cannot beat the incumbent.
     """
     left = counts.astype(np.int64).copy()
     lengths = np.arange(left.size)
-    bound = -(-int(left @ lengths) // capacity)
-    best, fewest, path, used, steps = [], None, [], 0, 0
+    best, path, used, steps = [], [], 0, 0
 
     def options() -> Iterator[tuple[int, ...]]:
         first = int(np.flatnonzero(left).max())
+        open_sequences = max(bound - used, 1)
+        share = max(open_sequences * capacity - int(left @ lengths), 0) // open_sequences
         left[first] -= 1
-        ways = fillings(left, capacity - first)
+        ways = fillings(left, capacity - first, share + allowance)
         left[first] += 1
         return iter([(first, *way) for way in ways])
 
