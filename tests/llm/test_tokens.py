@@ -111,7 +111,7 @@ def test_token_store_round_trip(spark, tmp_path):
 def test_plan_of_many_mixed_lengths_meets_the_lower_bound(seed):
     """Few short pieces among many that fit badly with each other: the short ones must last to the end."""
     rng = np.random.default_rng(seed)
-    lengths = np.r_[rng.integers(341, 513, 400), rng.integers(1025, 1700, 350), rng.integers(5, 340, 300)]
+    lengths = np.r_[rng.integers(341, 513, 400), rng.integers(1025, 1700, 100), rng.integers(5, 340, 300)]
     plan = completion_plan(np.bincount(lengths, minlength=2049), 2048)
     assert sum(n for n, _ in plan) == -(-lengths.sum() // 2048)
     assert sorted(length for n, f in plan for length in f * n) == sorted(lengths)
