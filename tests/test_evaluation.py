@@ -28,7 +28,7 @@ def test_prediction_percentile_and_box(spark):
 
 def test_histogram_edges(spark):
     v = spark.createDataFrame([(float(x),) for x in range(0, 81)], "v double")
-    h = {r["bin"]: r["count"] for r in profiling.histogram(v, "v", 80).collect()}
+    h = {r["bin"]: r["count"] for r in profiling.histogram(profiling.value_counts(v, "v"), "v", 80).collect()}
     assert len(h) == 80 and sum(h.values()) == 81 and h[80] == 2
 
 

@@ -20,8 +20,9 @@ def test_prediction_export_roundtrip(spark, sf_small):
 
 
 def test_zone_keyed_preparation_keeps_unknown_zones(spark, sf_small):
-    z = jobs.zone_keyed_preparation_job(spark, sf_small)
-    assert z.agg(F.min("demand")).first()[0] >= 1
+    found = jobs.zone_keyed_preparation_job(spark, sf_small).select("PULocationID").distinct()
+    known = spark.read.parquet(os.path.join(sf_small, "taxi_zones.parquet")).select(F.col("zone_id").alias("PULocationID"))
+    assert not found.join(known, "PULocationID", "left_anti").isEmpty()
 
 
 def test_run_records_latest(spark, tmp_path):
