@@ -32,6 +32,8 @@ CASES = {
     "demand_gap_fill": (demand.demand_gap_fill, demand.DEMAND_GAP_FILL_SQL),
     "zone_flow_balance": (demand.zone_flow_balance, demand.ZONE_FLOW_BALANCE_SQL),
     "demand_box_by_hour": (demand.demand_box_by_hour, demand.DEMAND_BOX_BY_HOUR_SQL),
+    "trip_overview": (trips.trip_overview, trips.TRIP_OVERVIEW_SQL),
+    "zone_totals": (trips.zone_totals, trips.ZONE_TOTALS_SQL),
     "zscore": (demand.zscore, demand.ZSCORE_SQL),
     "rolling_features": (demand.rolling_features, demand.ROLLING_FEATURES_SQL),
     "temporal_split": (demand.temporal_split, demand.TEMPORAL_SPLIT_SQL),
