@@ -37,7 +37,8 @@ def fillings(left: np.ndarray, space: int, waste: int = 0) -> list[tuple[int, ..
     The first is the best fit, the longest length that fits taken again and again.
     Others are looked for until one leaves no more than ``waste`` empty. A filling
     is dominated when a longer piece that is left over could stand in for one of its
-    own. ``FILLING_STEPS`` bounds how long better ones are looked for.
+    own. ``FILLING_STEPS`` bounds how long better ones are looked for. All pieces of a
+    length are taken in one step, so the depth follows the distinct lengths.
     """
     left, found, steps = left.copy(), [], 0
 
@@ -52,10 +53,13 @@ def fillings(left: np.ndarray, space: int, waste: int = 0) -> list[tuple[int, ..
                 found.append((room, chosen))
             return
         length = longest(min(room, limit))
-        while length and not (found and (found[-1][0] <= waste or steps > FILLING_STEPS)):
-            left[length] -= 1
-            extend((*chosen, length), room - length, length)
-            left[length] += 1
+        while length:
+            for n in range(min(int(left[length]), room // length), 0, -1):
+                if found and (found[-1][0] <= waste or steps > FILLING_STEPS):
+                    return
+                left[length] -= n
+                extend(chosen + (length,) * n, room - n * length, length - 1)
+                left[length] += n
             length = longest(length - 1)
 
     extend((), space, space)

@@ -78,6 +78,13 @@ def test_packing_keeps_every_token_once(spark):
     assert lengths.ngroups == -(-rows.length.sum() // 2048)
 
 
+def test_packing_of_many_empty_texts(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "CAST(NULL AS string) AS text")
+    rows = packed_sequences(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).toPandas()
+    assert len(rows) == 3000 and sorted(rows.groupby("sequence_id").length.sum()) == [952, 2048]
+    assert not rows.duplicated(["sequence_id", "offset"]).any()
+
+
 @pytest.mark.parametrize("lengths, capacity, sequences", [
     ([6, 5, 5, 4], 10, 2), ([7, 6, 5, 4, 4, 3, 1], 10, 3), ([6, 6, 6], 10, 3), ([], 10, 0), ([5, 5, 5, 4, 4, 4, 3, 3, 3], 12, 3)])
 def test_plan_needs_the_fewest_sequences(lengths, capacity, sequences):
