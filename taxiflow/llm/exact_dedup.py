@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.llm.storage import stored
+from taxiflow.llm.storage import numbered, stored
 
 BLOCK_BYTES = 4096
 
@@ -52,15 +52,13 @@ def _gathered(keys: dict[str, pa.Array], places: pa.StructArray) -> pa.RecordBat
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of each text; the document's id and digest go with its first block."""
-    row = _task_base()
     for batch in batches:
         blocks, places = [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+        for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
             n = max(1, -(-len(text) // BLOCK_BYTES))
             blocks += [text[i * BLOCK_BYTES:(i + 1) * BLOCK_BYTES] for i in range(n)]
             places.append((row, 0, n, doc_id, hashlib.sha256(text).hexdigest()))
             places += [(row, i, n, None, None) for i in range(1, n)]
-            row += 1
         columns = [pa.array(c, f.type) for c, f in zip(zip(*places), _FIRST)]
         if places:
             yield _gathered({"block": pa.array(blocks, pa.binary())}, pa.StructArray.from_arrays(columns, fields=_FIRST))
@@ -96,12 +94,12 @@ def _named(gathered: DataFrame, keys: list[str], places: str) -> DataFrame:
 
 
 def text_identities(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: ``row, doc_id, text_sha256, level, name``.
+    """One row per row of ``docs(row, doc_id, text)``: ``row, doc_id, text_sha256, level, name``.
 
     ``(level, name)`` is equal for two rows exactly when their texts are; a null
     text counts as empty. ``row`` tells rows apart that repeat a ``doc_id``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = docs.select("row", F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     blocks = texts.mapInArrow(_cut, f"block binary, places array<struct<{_FIRST_DDL}>>")
     first = names = _named(blocks, ["block"], _FIRST_DDL)
     level, ends = 0, []
@@ -122,6 +120,19 @@ def text_identities(docs: DataFrame) -> DataFrame:
     return first.filter("pos = 0").select("row", "doc_id", "text_sha256").join(last, "row")
 
 
+def _decided(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`exact_duplicates` for every row of ``docs(row, doc_id, text)``, after its ``row``."""
+    rows = stored(text_identities(docs), "text-identities")
+    copies = stored(rows.groupBy("level", "name")
+                    .agg(F.max(F.struct(F.coalesce("doc_id", F.lit(-1 << 63)), "row")).alias("keep"), F.count("*").alias("size"))
+                    .filter("size > 1").select("level", "name", F.col("keep.row").alias("keep_row"),
+                                               F.col("keep.col1").alias("keep_id"), "size"), "copies")
+    return (rows.join(copies, ["level", "name"], "left")
+            .select("row", "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
+                    F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),
+                    F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"), "text_sha256"))
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs(doc_id, text)`` by equal text; the largest ``doc_id`` stays.
 
@@ -131,18 +142,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     kept at most per text. Other columns of ``docs`` are ignored; an empty table
     gives an empty result.
     """
-    rows = stored(text_identities(docs), "text-identities")
-    copies = stored(rows.groupBy("level", "name")
-                    .agg(F.max(F.struct(F.coalesce("doc_id", F.lit(-1 << 63)), "row")).alias("keep"), F.count("*").alias("size"))
-                    .filter("size > 1").select("level", "name", F.col("keep.row").alias("keep_row"),
-                                               F.col("keep.col1").alias("keep_id"), "size"), "copies")
-    return (rows.join(copies, ["level", "name"], "left")
-            .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-                    F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),
-                    F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"), "text_sha256"))
+    return _decided(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")).drop("row")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is kept by :func:`exact_duplicates`, with all their columns."""
-    kept = exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
+    rows = numbered(docs)
+    kept = _decided(rows.select("row", "document.doc_id", "document.text")).filter("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
@@ -135,20 +135,30 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, weights.astype(np.float32), bias, temperature, least)
 
 
+def _judged(model: LanguageModel, texts: pa.Array, has_letters: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+    """Language and score of each text, and whether the model accepts it."""
+    names, scores = [], []
+    for text, letters in zip(texts, has_letters.to_pylist()):
+        found = model.scores(text.as_py()) if letters else np.zeros(1)
+        names.append(model.languages[int(found.argmax())] if letters else UNKNOWN)
+        scores.append(float(found.max()))
+    return names, scores, [n != UNKNOWN and s >= model.least_score for n, s in zip(names, scores)]
+
+
 def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for text, has_letters in zip(batch.column("text"), batch.column("has_letters").to_pylist()):
-                found = model.scores(text.as_py()) if has_letters else np.zeros(1)
-                names.append(model.languages[int(found.argmax())] if has_letters else UNKNOWN)
-                scores.append(float(found.max()))
-            accepted = [n != UNKNOWN and s >= model.least_score for n, s in zip(names, scores)]
+            names, scores, accepted = _judged(model, batch.column("text"), batch.column("has_letters"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                                               pa.array(accepted, pa.bool_())], ["doc_id", "lang_pred", "score", "accepted"])
     return run
 
 
+def _text_columns() -> tuple[Column, Column]:
+    """The bytes of ``text``, and whether it has a letter."""
+    return F.col("text").cast("binary").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every row of ``docs(doc_id, text)`` from its whole text.
 
@@ -157,12 +167,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     below the model's calibrated limit. Other columns, ``lang`` included, are not
     read; repeated rows are scored each, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"),
-                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), *_text_columns())
     return texts.mapInArrow(_predict(model), "doc_id bigint, lang_pred string, score double, accepted boolean")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose language the model accepts, with all their columns."""
-    accepted = identify_languages(docs, model).filter("accepted").select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi").select(docs.columns)
+    def accepted(texts: pa.Array, has_letters: pa.Array) -> pa.Array:
+        return pa.array(_judged(model, texts, has_letters)[2], pa.bool_())
+
+    return docs.filter(F.arrow_udf(accepted, "boolean")(*_text_columns()))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
 from taxiflow.llm.shingles import mixed, shingle_hashes
-from taxiflow.llm.storage import stored
+from taxiflow.llm.storage import numbered, stored
 
 BANDS = 12
 BAND_HASHES = 4
@@ -174,5 +174,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` kept by :func:`near_duplicates`, one of each component, with all their columns."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` without near copies, with all their columns.
+
+    Rows are compared one by one, whatever their ids. Of each component the row with
+    the smallest ``doc_id`` stays; a row without an id stays only among its like.
+    """
+    rows = numbered(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (rows.select("row", "document.doc_id").join(found, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+            .select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -96,3 +96,15 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert [got[i].n_links for i in range(len(rows))] == [sum(linked(i, j) for j in range(len(rows))) for i in range(len(rows))]
     assert [got[i].component_id for i in range(len(rows))] == _smallest_reachable(len(rows), linked)
     assert near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_repeated_rows_and_null_ids_are_decided_one_by_one(spark):
+    words = " ".join(f"w{i}" for i in range(200))
+    rows = [(5, "a", "x"), (5, "a", "x"), (None, "b", "x"), (None, "b", "y"), (None, "c", "x"), (7, "a", "x"), (8, words, "x"),
+            (8, words, "x"), (None, words + " more", "x"), (6, words + " end", "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    found = sorted(map(tuple, without_copies(docs).select("doc_id", "text").collect()), key=key)
+    assert found == sorted([(7, "a"), (None, "b"), (None, "c"), (8, words), (None, words + " more"), (6, words + " end")], key=key)
+    found = sorted(map(tuple, without_near_copies(docs).select("doc_id", "text").collect()), key=key)
+    assert found == sorted([(5, "a"), (None, "b"), (None, "c"), (6, words + " end")], key=key)

@@ -4,7 +4,7 @@ import os
 
 from taxiflow.llm import queries
 from taxiflow.llm.labelled_pages import labelled_pages
-from taxiflow.llm.language_id import identify_languages, train_language_model
+from taxiflow.llm.language_id import identify_languages, train_language_model, with_known_language
 from taxiflow.llm.licence_scan import licences_found
 from taxiflow.llm.line_dedup import without_boilerplate
 from taxiflow.llm.page_text import page_texts, train_block_model
@@ -28,6 +28,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert not identify_languages(docs, train_language_model(labelled.where("false"))).filter("accepted").count()
 
 
+def test_rows_in_a_known_language_stay_whatever_their_ids(spark):
+    labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 8, "text string, lang string")
+    docs = spark.createDataFrame([(None, "the cat and the dog"), (1, "the cat and the dog"), (1, "the cat and the dog"), (1, "42"), (None, None)],
+                                 "doc_id bigint, text string")
+    kept = with_known_language(docs, train_language_model(labelled)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(i, "the cat and the dog") for i in (0, 1, 1)]
+
+
 def test_lines_that_a_site_repeats_are_dropped(spark):
     pages = [(i, f"Menu \nown line {i}\n\nMenu", "a") for i in range(40)] + [(40 + i, f"Menu\nother {i}", "b") for i in range(4)]
     pages += [(50, None, "a"), (51, "Menu", None), (51, "Menu", None)]

@@ -85,6 +85,12 @@ def test_packing_of_many_empty_texts(spark):
     assert not rows.duplicated(["sequence_id", "offset"]).any()
 
 
+def test_repeated_rows_and_null_ids_are_packed_each(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None)], "doc_id bigint, text string")
+    rows = packed_sequences(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).collect()
+    assert sorted(r.doc_id or 0 for r in rows) == [0, 0, 1, 1] and len({(r.sequence_id, r.offset) for r in rows}) == 4
+
+
 @pytest.mark.parametrize("lengths, capacity, sequences", [
     ([6, 5, 5, 4], 10, 2), ([7, 6, 5, 4, 4, 3, 1], 10, 3), ([6, 6, 6], 10, 3), ([], 10, 0), ([5, 5, 5, 4, 4, 4, 3, 3, 3], 12, 3)])
 def test_plan_needs_the_fewest_sequences(lengths, capacity, sequences):
