@@ -27,8 +27,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by common word shingles."""
-    return near_dedup.without_near_copies(docs)
+    """Keep one document of each group linked by a word shingle similarity of 0.8 or more."""
+    return near_dedup.without_near_copies(docs, similar_percent=80)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Near duplicates by MinHash with tensored banding, confirmed on whole shingle sets.
 
-``BANDS`` small collections of ``BAND_HASHES`` minimum hashes are computed per
-document, and every pair of collections forms the key of one table. 66 tables of
-8 hashes each thus need 48 minimum hashes instead of 528. Two documents meet in a
-table when two of their collections agree, which happens for 99.8 % of the pairs
-at a similarity of 0.85 and for more above it.
+Small collections of ``BAND_HASHES`` minimum hashes are computed per document, and
+every pair of collections forms the key of one table. 66 tables of 8 hashes each
+thus need 48 minimum hashes instead of 528. Two documents meet in a table when two
+of their collections agree. There are as many collections as it takes for this to
+happen to ``LEAST_MET`` of the pairs at the similarity asked for: 12 at 0.85, 16 at 0.8.
 
 Documents that meet, directly or through others, form a group. Inside a group
 every pair is compared on its full shingle sets, block by block, and only the
@@ -14,7 +14,7 @@ links that hold connected documents together leave a task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,51 +26,63 @@ from taxiflow.llm.components import connected_components
 from taxiflow.llm.shingles import mixed, shingle_hashes
 from taxiflow.llm.storage import numbered, stored
 
-BANDS = 12
 BAND_HASHES = 4
+LEAST_MET = 0.997
 SIMILAR_PERCENT = 85
 GROUP_BLOCK = 256
 COLUMN_BLOCK = 4096
 
-_MULTIPLIERS = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, BANDS * BAND_HASHES, dtype=np.uint64) | np.uint64(1)
 _SIGNATURE = "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>"
 
 
-def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def collections_needed(similar_percent: int) -> int:
+    """The fewest collections of which two agree for ``LEAST_MET`` of the pairs at this similarity."""
+    agree, n = (similar_percent / 100) ** BAND_HASHES, 2
+    while (1 - agree) ** n + n * agree * (1 - agree) ** (n - 1) > 1 - LEAST_MET:
+        n += 1
+    return n
+
+
+def _bands(hashes: np.ndarray, starts: np.ndarray, n_bands: int) -> np.ndarray:
     """One hash per document and collection of minimum hashes; documents without shingles are left out."""
-    bands = np.zeros((starts.size, BANDS), np.uint64)
-    for k, multiplier in enumerate(_MULTIPLIERS):
+    bands = np.zeros((starts.size, n_bands), np.uint64)
+    multipliers = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, n_bands * BAND_HASHES, dtype=np.uint64) | np.uint64(1)
+    for k, multiplier in enumerate(multipliers):
         least = np.minimum.reduceat(hashes * multiplier, starts)
         bands[:, k // BAND_HASHES] = mixed(bands[:, k // BAND_HASHES] + least)
     return bands
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, starts = shingle_hashes(batch.column("text"))
-        full = np.diff(starts) > 0
-        counts, names = np.zeros(len(batch), np.int64), [None] * len(batch)
-        for i in np.flatnonzero(full):
-            own = np.unique(hashes[starts[i]:starts[i + 1]])
-            counts[i], names[i] = own.size, hashlib.blake2b(own, digest_size=16).digest()
-        bands = _bands(hashes, starts[:-1][full]) if full.any() else np.empty((0, BANDS), np.uint64)
-        ends = np.r_[0, np.cumsum(full * BANDS)].astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts), pa.array(names, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.view(np.int64).ravel()))],
-            ["doc_id", "n_shingles", "set_id", "bands"])
-
-
-def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, starts = shingle_hashes(batch.column("text"))
+            full = np.diff(starts) > 0
+            counts, names = np.zeros(len(batch), np.int64), [None] * len(batch)
+            for i in np.flatnonzero(full):
+                own = np.unique(hashes[starts[i]:starts[i + 1]])
+                counts[i], names[i] = own.size, hashlib.blake2b(own, digest_size=16).digest()
+            bands = _bands(hashes, starts[:-1][full], n_bands) if full.any() else np.empty((0, n_bands), np.uint64)
+            ends = np.r_[0, np.cumsum(full * n_bands)].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts), pa.array(names, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.view(np.int64).ravel()))],
+                ["doc_id", "n_shingles", "set_id", "bands"])
+    return run
+
+
+def _table_keys(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The keys of each document in all tables, one for every pair of collections."""
-    pairs = np.array(list(combinations(range(BANDS), 2)))
-    for batch in batches:
-        if not len(batch):
-            continue
-        bands = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
-        keys = mixed(bands[:, pairs[:, 0]] * np.uint64(3) + bands[:, pairs[:, 1]] + np.arange(len(pairs), dtype=np.uint64))
-        owners = np.repeat(batch.column("doc_id").to_numpy(), len(pairs))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(owners)], ["key", "id"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.array(list(combinations(range(n_bands), 2)))
+        for batch in batches:
+            if not len(batch):
+                continue
+            bands = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, n_bands)
+            keys = mixed(bands[:, pairs[:, 0]] * np.uint64(3) + bands[:, pairs[:, 1]] + np.arange(len(pairs), dtype=np.uint64))
+            owners = np.repeat(batch.column("doc_id").to_numpy(), len(pairs))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(owners)], ["key", "id"])
+    return run
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +107,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "shingles", "places"])
 
 
-def _similar(sets: list[np.ndarray]) -> np.ndarray:
+def _similar(sets: list[np.ndarray], similar_percent: int) -> np.ndarray:
     """Which pairs of the sets reach the similarity, by exact intersection sizes."""
     sizes = np.array([s.size for s in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -111,24 +123,26 @@ def _similar(sets: list[np.ndarray]) -> np.ndarray:
         held[owners[a:b], column[a:b] - first] = 1
         common += (held @ held.T).astype(np.int64)
     np.fill_diagonal(common, sizes)
-    return 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    return 100 * common >= similar_percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _confirmed(group: pa.Table) -> pa.Table:
+def _confirmed(similar_percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links from each document of a group to the smallest one that it reaches within the group."""
-    ids = group.column("id").to_numpy()
-    similar = _similar([np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()])
-    reach = ids.copy()
-    while True:
-        least = np.where(similar, reach[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (least == reach).all():
-            break
-        reach = least
-    linked = ids != reach
-    return pa.table({"u": ids[linked], "v": reach[linked]})
-
-
-def _grouped_links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
+    def run(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        similar = _similar([np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()], similar_percent)
+        reach = ids.copy()
+        while True:
+            least = np.where(similar, reach[None, :], np.iinfo(np.int64).max).min(axis=1)
+            if (least == reach).all():
+                break
+            reach = least
+        linked = ids != reach
+        return pa.table({"u": ids[linked], "v": reach[linked]})
+    return run
+
+
+def _grouped_links(docs: DataFrame, meetings: DataFrame, similar_percent: int) -> DataFrame:
     """Compare all pairs within each group of documents that meet, on their whole texts.
 
     A group above ``GROUP_BLOCK`` documents is split into blocks, and each pair of
@@ -145,11 +159,11 @@ def _grouped_links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     sets = docs.join(members, "doc_id").mapInArrow(
         _sets, "id bigint, shingles binary, places array<struct<g:bigint,a:bigint,b:bigint>>")
     return (sets.select("id", "shingles", F.explode("places").alias("place"))
-            .groupBy("place").applyInArrow(_confirmed, "u bigint, v bigint"))
+            .groupBy("place").applyInArrow(_confirmed(similar_percent), "u bigint, v bigint"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Components of documents linked by a shingle similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Components of documents whose shingle sets are alike to ``similar_percent`` or more.
 
     ``docs`` has a unique ``doc_id`` and ``text``. Returns a row per document:
     ``doc_id, n_shingles, component_id, kept``, where ``component_id`` is the
@@ -157,14 +171,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kept. A document without words, or with a null text, has no shingles and links
     with nothing. Other columns are ignored; an empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signatures = stored(docs.mapInArrow(_signatures, _SIGNATURE), "signatures")
+    docs, n_bands = docs.select(F.col("doc_id").cast("bigint"), "text"), collections_needed(similar_percent)
+    signatures = stored(docs.mapInArrow(_signatures(n_bands), _SIGNATURE), "signatures")
     classes = stored(signatures.filter("set_id IS NOT NULL").groupBy("set_id")
                      .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "shingle-sets")
-    keys = classes.select(F.col("id").alias("doc_id"), "bands").mapInArrow(_table_keys, "key bigint, id bigint")
+    keys = classes.select(F.col("id").alias("doc_id"), "bands").mapInArrow(_table_keys(n_bands), "key bigint, id bigint")
     meetings = (keys.repartition("key").sortWithinPartitions("key", "id")
                 .mapInArrow(_meetings, "u bigint, v bigint").distinct())
-    links = _grouped_links(docs, meetings)
+    links = _grouped_links(docs, meetings, similar_percent)
     joined = stored(classes.join(connected_components(links), "id", "left")
                     .filter("copies > 1 OR component_id IS NOT NULL")
                     .select("set_id", F.coalesce("component_id", "id").alias("component_id")), "set-components")
@@ -173,14 +187,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near copies, with all their columns.
 
     Rows are compared one by one, whatever their ids. Of each component the row with
     the smallest ``doc_id`` stays; a row without an id stays only among its like.
     """
     rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    found = (near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), similar_percent)
+             .select(F.col("doc_id").alias("row"), "component_id"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     kept = (rows.select("row", "document.doc_id").join(found, "row").groupBy("component_id").agg(F.min(order).alias("first"))
             .select("first.row"))

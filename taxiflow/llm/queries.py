@@ -30,7 +30,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share most of their five-word shingles."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), similar_percent=85)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

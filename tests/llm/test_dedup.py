@@ -108,3 +108,11 @@ def test_repeated_rows_and_null_ids_are_decided_one_by_one(spark):
     assert found == sorted([(7, "a"), (None, "b"), (None, "c"), (8, words), (None, words + " more"), (6, words + " end")], key=key)
     found = sorted(map(tuple, without_near_copies(docs).select("doc_id", "text").collect()), key=key)
     assert found == sorted([(5, "a"), (None, "b"), (None, "c"), (6, words + " end")], key=key)
+
+
+def test_near_copies_leave_the_training_data_from_a_similarity_of_four_fifths(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(104)]
+    docs = _docs(spark, [" ".join(words), " ".join(words[:94] + [f"v{i}" for i in range(10)]), " ".join(words[:80] + ["x"] * 24)])
+    assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [0, 2]
+    assert without_near_copies(docs, similar_percent=85).count() == 3
