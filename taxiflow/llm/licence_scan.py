@@ -39,10 +39,13 @@ NOTICE_OPENINGS = [
     "This project is licensed under", "This software is licensed under", "SPDX-License-Identifier:",
 ]
 
+#: After this line, some licences explain how to apply them; copies often leave that out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Patterns of words that licences spell in several ways, and the one form kept.
 EQUIVALENT_SPELLINGS = [
     (r"licence", "license"), (r"favour", "favor"), (r"organisation", "organization"),
-    (r"merchantibility", "merchantability"), (r"non infringement", "noninfringement"),
+    (r"merchantibility", "merchantability"), (r"non infringement", "noninfringement"), (r"\bhttps\b", "http"),
     (r"\b(the|a) |\b(version |v)(?=\d)|(?<=\d) 0\b", ""),
 ]
 
@@ -64,6 +67,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``(digest, licence)`` of all known texts and notices, a few hundred rows whatever is scanned."""
     texts = [(path.name.removesuffix(".txt").removesuffix("-header"), path.read_text("utf-8"))
              for path in files("taxiflow.llm").joinpath("licences").iterdir() if path.name.endswith(".txt")]
+    texts += [(licence, text[:text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for licence, text in texts if END_OF_TERMS in text]
     texts += [(licence, f"{opening} {name}") for licence, names in LICENCE_NAMES.items()
               for name in names for opening in NOTICE_OPENINGS]
     known = spark.createDataFrame(texts, "licence string, text string")

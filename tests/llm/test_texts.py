@@ -56,6 +56,16 @@ def test_licences_by_text_and_by_line(spark):
                     5: (None, ["CC-BY-NC-4.0", "GPL-3.0"])}
 
 
+def test_long_licences_are_known_by_their_whole_text(spark):
+    from importlib.resources import files
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [files("taxiflow.llm").joinpath(f"licences/{name}.txt").read_text("utf-8") for name in names]
+    terms_only = texts[0].split("APPENDIX")[0].replace("http:", "https:")
+    docs = spark.createDataFrame(list(enumerate([*texts, terms_only, texts[0] + " more"])), "doc_id bigint, text string")
+    found = {r.doc_id: r.text_licence for r in licences_found(docs).collect()}
+    assert [found[i] for i in range(len(found))] == [*names, "Apache-2.0", None]
+
+
 def test_page_texts(spark):
     model = train_block_model(labelled_pages(300))
     html = """<body><nav><a href=/a>Home</a></nav><div class="ad">Buy this.</div><article><h1>The &amp; title</h1>
