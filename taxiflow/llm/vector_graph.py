@@ -1,11 +1,9 @@
-"""Near-duplicate vectors found by range search on a robust-pruned flat graph.
+"""Near-duplicate vectors found by comparing all pairs within overlapping shards.
 
 Vectors of one label are dealt to overlapping shards, each to its ``OVERLAP`` nearest
-pivots. Every shard links its vectors in a graph of bounded degree, the lists that a
-vector got in its shards are united, and each vector is then searched for in its
-shards: greedily from the medoid, and through everything that lies in range. Found
-pairs are compared exactly. A sample of searches is held against all vectors of the
-shard, and the search is widened until the sample finds what it should.
+pivots. Within a shard every pair is compared exactly, block by block, so a link
+always counts for both of its vectors. A pair that shares several shards counts in
+the first of them only.
 """
 
 from __future__ import annotations
@@ -26,12 +24,6 @@ SHARD_BLOCK = 2048
 PIVOT_SAMPLE = 4096
 PIVOT_COSINE = 0.8
 OVERLAP = 3
-DEGREE = 16
-CANDIDATES = 32
-SLACK = 1.2
-BEAM = 24
-AUDIT_EVERY = 50
-LEAST_RECALL = 0.98
 
 _UNIT = "vec_id bigint, space string, vector binary"
 _DEALT = "space string, id bigint, copies bigint, vector binary, shards array<bigint>"
@@ -86,104 +78,34 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.stack([np.frombuffer(v) for v in column.to_pylist()])
 
 
-def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
-    """Robust pruning: keep the nearest candidate, drop those it leads to, and go on.
+def _compare(group: pa.Table) -> pa.Table:
+    """Compare all pairs between two blocks of a shard, or within one.
 
-    Candidates are the nearest vectors and as many spread over the shard, whose links
-    hold far-off groups together. Each vector is also linked from its two nearest.
+    Returns each vector's number of links here and the smallest id that it reaches
+    through them.
     """
-    n = len(vectors)
-    if n < 2:
-        return [np.empty(0, np.int64)] * n
-    distance = np.sqrt(np.maximum(2 - 2 * vectors @ vectors.T, 0))
-    np.fill_diagonal(distance, np.inf)
-    near = np.argpartition(distance, min(CANDIDATES, n - 1) - 1, axis=1)[:, :CANDIDATES]
-    candidates = np.hstack([near, np.random.default_rng(n).integers(0, n, (n, CANDIDATES))])
-    away = np.take_along_axis(distance, candidates, axis=1)
-    rows, chosen = np.arange(n), []
-    for _ in range(DEGREE):
-        best = away.argmin(axis=1)
-        picked = np.where(np.isfinite(away[rows, best]), candidates[rows, best], -1)
-        chosen.append(picked)
-        led = SLACK * distance[picked[:, None], candidates] <= away
-        away[led | (candidates == picked[:, None])] = np.inf
-    links = np.stack(chosen, axis=1)
-    sources, targets = np.repeat(rows, DEGREE), links.ravel()
-    back = np.stack([links[:, :2].ravel(), np.repeat(rows, 2)])
-    pairs = np.hstack([np.stack([sources, targets]), back])
-    pairs = np.unique(pairs[:, (pairs >= 0).all(axis=0)], axis=1)
-    return np.split(pairs[1], np.searchsorted(pairs[0], rows[1:]))
-
-
-def _build(shard: pa.Table) -> pa.Table:
-    ids = shard.column("id").to_numpy()
-    lists = pruned_neighbours(_matrix(shard.column("vector")))
-    return pa.table({"id": ids, "neighbours": pa.array([ids[own] for own in lists], pa.list_(pa.int64()))})
-
-
-def range_search(query: np.ndarray, vectors: np.ndarray, neighbours: list[np.ndarray], medoid: int, beam: int) -> np.ndarray:
-    """Positions of the vectors found in range of ``query``.
-
-    Each step opens the unopened among the ``beam`` nearest seen so far, and
-    everything in range whatever its number, until none is left.
-    """
-    seen, opened = np.full(len(vectors), False), np.full(len(vectors), False)
-    seen[medoid] = True
-    found, cosine = np.array([medoid]), vectors[[medoid]] @ query
-    while True:
-        limit = min(LEAST_COSINE, np.partition(cosine, -beam)[-beam]) if cosine.size > beam else -2.0
-        turn = found[(cosine >= limit) & ~opened[found]]
-        if not turn.size:
-            return found[cosine >= LEAST_COSINE]
-        opened[turn] = True
-        new = np.unique(np.concatenate([neighbours[t] for t in turn.tolist()]))
-        new = new[~seen[new]]
-        seen[new] = True
-        found, cosine = np.r_[found, new], np.r_[cosine, vectors[new] @ query]
-
-
-def _search(group: pa.Table) -> pa.Table:
-    """Search a block of a shard's vectors in another or the same block of its graph.
-
-    Two vectors can share several shards; a pair counts in the first of them only.
-    Returns each searched vector's number of links here and the smallest id that it
-    reaches through links found here.
-    """
-    roles = np.array(group.column("role").to_pylist())
-    data, asked = group.filter(pa.array(roles != "query")), group.filter(pa.array(roles != "data"))
-    if not len(data) or not len(asked):
-        return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "reach": pa.array([], pa.int64())})
-    shard = group.column("shard")[0].as_py()
-    ids, vectors, copies = data.column("id").to_numpy(), _matrix(data.column("vector")), data.column("copies").to_numpy()
-    order = np.argsort(ids)
-    lists = [np.array(n if n is not None else [], np.int64) for n in data.column("neighbours").to_pylist()]
-    neighbours = []
-    for own in lists:
-        at = order[np.minimum(np.searchsorted(ids[order], own), len(ids) - 1)]
-        neighbours.append(at[ids[at] == own])
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    queries, query_ids = _matrix(asked.column("vector")), asked.column("id").to_numpy()
-    audit, beam = np.flatnonzero(query_ids % AUDIT_EVERY == 0), BEAM
-    truth = (queries[audit] @ vectors.T >= LEAST_COSINE).sum()
-    while beam < len(ids) and sum(range_search(queries[i], vectors, neighbours, medoid, beam).size for i in audit) < LEAST_RECALL * truth:
-        beam *= 2
-    shards_of = [set(s) for s in data.column("shards").to_pylist()]
-    counts, pairs = np.zeros(len(query_ids), np.int64), []
-    for i, own in enumerate(asked.column("shards").to_pylist()):
-        hits = range_search(queries[i], vectors, neighbours, medoid, beam)
-        earlier = [s for s in own if s < shard]
-        hits = np.array([h for h in hits.tolist() if ids[h] != query_ids[i] and shards_of[h].isdisjoint(earlier)], np.int64)
-        counts[i] = copies[hits].sum()
-        pairs.append(np.stack([np.full(hits.size, i), hits]))
-    left, right = np.hstack(pairs)
-    reach, reach_data = query_ids.copy(), ids.copy()
+    shard, a, b = (group.column(c)[0].as_py() for c in ("shard", "a", "b"))
+    ids, vectors, copies = group.column("id").to_numpy(), _matrix(group.column("vector")), group.column("copies").to_numpy()
+    block = group.column("block").to_numpy()
+    ours, theirs = np.flatnonzero(block == a), np.flatnonzero(block == b)
+    left, right = np.nonzero(vectors[ours] @ vectors[theirs].T >= LEAST_COSINE)
+    left, right = ours[left], theirs[right]
+    if a == b:
+        left, right = left[left < right], right[left < right]
+    earlier = [frozenset(s for s in own if s < shard) for own in group.column("shards").to_pylist()]
+    kinds = {own: k for k, own in enumerate(dict.fromkeys(earlier))}
+    kind = np.array([kinds[own] for own in earlier])
+    met, place = np.unique(kind[left] * len(kinds) + kind[right], return_inverse=True)
+    sets = list(kinds)
+    new = np.array([sets[m // len(kinds)].isdisjoint(sets[m % len(kinds)]) for m in met.tolist()], bool)[place]
+    left, right = np.r_[left[new], right[new]], np.r_[right[new], left[new]]
+    counts, reach = np.zeros(len(ids), np.int64), ids.copy()
+    np.add.at(counts, left, copies[right])
     while True:
         before = reach.copy()
-        np.minimum.at(reach, left, reach_data[right])
-        np.minimum.at(reach_data, right, reach[left])
+        np.minimum.at(reach, left, reach[right])
         if (reach == before).all():
-            break
-    return pa.table({"id": query_ids, "n": counts, "reach": reach})
+            return pa.table({"id": ids, "n": counts, "reach": reach})
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -193,7 +115,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     row per vector: ``vec_id, n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable, itself included) and ``kept``. Vectors
     that are null, zero or have null or non-finite components, and vectors without
-    a label, link with nothing. Equal vectors are searched for once. Other columns
+    a label, link with nothing. Equal vectors are compared once. Other columns
     are ignored; an empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
@@ -203,15 +125,11 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     places = dealt.select("*", F.explode("shards").alias("shard"))
     sizes = stored(places.groupBy("space", "shard").agg(F.ceil(F.count("*") / SHARD_BLOCK).alias("blocks")), "shard-sizes")
     placed = places.join(sizes, ["space", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    lists = placed.select("space", "shard", "block", "id", "vector").groupBy("space", "shard", "block").applyInArrow(_build, "id bigint, neighbours array<bigint>")
-    united = stored(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")), "neighbours")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tasks = F.flatten(F.transform(others, lambda o: F.when(o == F.col("block"), F.array(F.struct(o.alias("d"), o.alias("q"), F.lit("both").alias("role"))))
-                      .otherwise(F.array(F.struct(F.col("block").alias("d"), o.alias("q"), F.lit("data").alias("role")),
-                                         F.struct(o.alias("d"), F.col("block").alias("q"), F.lit("query").alias("role"))))))
-    searched = stored(placed.join(united, "id").select("space", "shard", "id", "copies", "vector", "shards", "neighbours", F.explode(tasks).alias("task"))
-                      .select("*", F.col("task.d").alias("d"), F.col("task.q").alias("q"), F.col("task.role").alias("role")).drop("task")
-                      .groupBy("space", "shard", "d", "q").applyInArrow(_search, "id bigint, n bigint, reach bigint"), "vector-links")
+    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
+    searched = stored(placed.select("space", "shard", "block", "id", "copies", "vector", "shards", F.explode(tasks).alias("task"))
+                      .select("*", "task.a", "task.b").drop("task")
+                      .groupBy("space", "shard", "a", "b").applyInArrow(_compare, "id bigint, n bigint, reach bigint"), "vector-links")
     links = connected_components(searched.select(F.col("id").alias("u"), F.col("reach").alias("v")))
     found = (searched.groupBy("id").agg(F.sum("n").alias("n")).join(links, "id", "left")
              .join(classes, "id").select("space", "vector", (F.col("n") + F.col("copies") - 1).alias("n_links"),

@@ -116,3 +116,16 @@ def test_near_copies_leave_the_training_data_from_a_similarity_of_four_fifths(sp
     docs = _docs(spark, [" ".join(words), " ".join(words[:94] + [f"v{i}" for i in range(10)]), " ".join(words[:80] + ["x"] * 24)])
     assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [0, 2]
     assert without_near_copies(docs, similar_percent=85).count() == 3
+
+
+def test_every_link_between_vectors_counts_for_both(spark):
+    """Many vectors in few tight groups, in several blocks of one shard."""
+    random_ = np.random.default_rng(4)
+    base = random_.normal(size=(700, 64))
+    vectors = np.repeat(base, 4, axis=0) + random_.normal(size=(2800, 64)) * 0.19
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    assert linked.any() and [got[i] for i in range(len(vectors))] == linked.sum(axis=1).tolist()
