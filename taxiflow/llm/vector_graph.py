@@ -1,18 +1,21 @@
 """Near-duplicate vectors found by comparing all pairs within overlapping shards.
 
-Vectors of one label are dealt to overlapping shards, each to its ``OVERLAP`` nearest
-pivots. Within a shard every pair is compared exactly, block by block, so a link
+Vectors of one label are dealt to overlapping shards, each to its nearest pivots. How
+many those are is measured: a sample of vectors is compared with all others of its
+label, and the overlap, ``OVERLAP`` at least, is raised until ``LEAST_RECALL`` of the
+links found there lie within shards. Within a shard every pair is compared exactly, block by block, so a link
 always counts for both of its vectors. A pair that shares several shards counts in
 the first of them only.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
@@ -24,7 +27,10 @@ SHARD_BLOCK = 2048
 PIVOT_SAMPLE = 4096
 PIVOT_COSINE = 0.8
 OVERLAP = 3
+AUDITED_VECTORS = 2048
+LEAST_RECALL = 0.99
 
+_AUDITED = pa.schema([("space", pa.string()), ("id", pa.int64()), ("overlap", pa.int64()), ("n", pa.int64())])
 _UNIT = "vec_id bigint, space string, vector binary"
 _DEALT = "space string, id bigint, copies bigint, vector binary, shards array<bigint>"
 
@@ -58,14 +64,72 @@ def _pivots(classes: DataFrame) -> dict[str, np.ndarray]:
     return {space: np.stack(chosen) for space, chosen in sample.items()}
 
 
-def _deal(pivots: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _nearest(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All pivots for each vector, nearest first."""
+    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
+
+
+def _overlap_needed(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """How many nearest pivots two vectors must be dealt to until they share one."""
+    places = np.empty((2, ours.size), np.int64)
+    places[0, ours] = places[1, theirs] = np.arange(ours.size)
+    return int(places.max(axis=0).min()) + 1
+
+
+def _audit(pivots: dict[str, np.ndarray], sample: dict[str, tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each sampled vector, its links with others by the overlap that they need."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = {space: _nearest(pivots[space], vectors) for space, (_, vectors) in sample.items()}
+        for batch in batches:
+            spaces, found = np.array(batch.column("space").to_pylist(), object), Counter()
+            for space in sample.keys() & set(spaces.tolist()):
+                own = batch.filter(pa.array(spaces == space))
+                ids, vectors = own.column("id").to_numpy(), _matrix(own.column("vector"))
+                sampled, theirs = sample[space]
+                close = (vectors @ theirs.T >= LEAST_COSINE) & (ids[:, None] != sampled)
+                linked = np.flatnonzero(close.any(axis=1))
+                for i, order in zip(linked.tolist(), _nearest(pivots[space], vectors[linked])):
+                    for k in np.flatnonzero(close[i]).tolist():
+                        found[space, int(sampled[k]), _overlap_needed(order, orders[space][k])] += 1
+            rows = [(*key, n) for key, n in found.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(_AUDITED.names, row)) for row in rows], schema=_AUDITED)
+    return run
+
+
+def _overlaps(classes: DataFrame, pivots: dict[str, np.ndarray]) -> dict[str, int]:
+    """Overlap of each label at which its sampled vectors share shards with ``LEAST_RECALL`` of their links on average."""
+    total = classes.count()
+    draw = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 30)) / float(1 << 30)
+    drawn: dict[str, list[tuple[int, np.ndarray]]] = {}
+    divided = [space for space, own in pivots.items() if len(own) > OVERLAP]
+    if not divided:
+        return {}
+    chosen = classes.filter(F.col("space").isin(divided)).filter(draw < AUDITED_VECTORS / max(total, 1))
+    for space, id_, vector in chosen.select("space", "id", "vector").limit(2 * AUDITED_VECTORS).collect():
+        drawn.setdefault(space, []).append((id_, np.frombuffer(vector)))
+    sample = {space: (np.array([i for i, _ in own]), np.stack([v for _, v in own])) for space, own in drawn.items()}
+    audited = (classes.select("space", "id", "vector").mapInArrow(_audit(pivots, sample), "space string, id bigint, overlap bigint, n bigint")
+               .groupBy("space", "id", "overlap").agg(F.sum("n").alias("n")))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("space", "id"))
+    recall: dict[str, dict[int, float]] = {}
+    for space, overlap, found in audited.withColumn("share", share).groupBy("space", "overlap").agg(F.sum("share")).collect():
+        recall.setdefault(space, {})[overlap] = found
+    needed = {}
+    for space, by_overlap in recall.items():
+        steps = sorted(by_overlap)
+        reached = np.cumsum([by_overlap[k] for k in steps]) / sum(by_overlap.values())
+        needed[space] = max(OVERLAP, steps[int(np.argmax(reached >= LEAST_RECALL))])
+    return needed
+
+
+def _deal(pivots: dict[str, np.ndarray], overlaps: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Shards of each vector within its label; a label without pivots is one shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards = []
             for space, vector in zip(batch.column("space").to_pylist(), batch.column("vector").to_pylist()):
                 if space in pivots:
-                    near = np.argsort(-(pivots[space] @ np.frombuffer(vector)), kind="stable")[:OVERLAP]
+                    near = _nearest(pivots[space], np.frombuffer(vector)[None, :])[0, :overlaps.get(space, OVERLAP)]
                     shards.append(sorted(near.tolist()))
                 else:
                     shards.append([-1])
@@ -121,7 +185,8 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
     units = stored(rows.mapInArrow(_units, _UNIT), "unit-vectors")
     classes = stored(units.groupBy("space", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    dealt = stored(classes.mapInArrow(_deal(_pivots(classes)), _DEALT), "dealt-vectors")
+    pivots = _pivots(classes)
+    dealt = stored(classes.mapInArrow(_deal(pivots, _overlaps(classes, pivots)), _DEALT), "dealt-vectors")
     places = dealt.select("*", F.explode("shards").alias("shard"))
     sizes = stored(places.groupBy("space", "shard").agg(F.ceil(F.count("*") / SHARD_BLOCK).alias("blocks")), "shard-sizes")
     placed = places.join(sizes, ["space", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))

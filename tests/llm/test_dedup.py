@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from taxiflow.llm import vector_graph
 from taxiflow.llm.components import connected_components
 from taxiflow.llm.exact_dedup import BLOCK_BYTES, exact_duplicates, without_copies
 from taxiflow.llm.near_dedup import near_duplicates, without_near_copies
@@ -129,3 +130,16 @@ def test_every_link_between_vectors_counts_for_both(spark):
     table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>, label int")
     got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
     assert linked.any() and [got[i] for i in range(len(vectors))] == linked.sum(axis=1).tolist()
+
+
+def test_vectors_of_a_divided_label_share_shards_with_their_links(spark, monkeypatch):
+    """Small shards, so that a label has as many pivots as in a large table."""
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 20)
+    random_ = np.random.default_rng(6)
+    vectors = np.repeat(random_.normal(size=(3000, 64)), 2, axis=0) + random_.normal(size=(6000, 64)) * 0.24
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = int((unit @ unit.T >= 0.93).sum()) - len(unit)
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>, label int")
+    found = near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
+    print("links", links, "found", found)
+    assert links > 1000 and 0.98 * links <= found <= links
