@@ -3,8 +3,9 @@
 A text is the average of the embeddings of its subwords, runs of 3 and 4 bytes
 hashed into ``BUCKETS`` rows. Embeddings and the softmax layer are trained together
 by stochastic gradient descent on a bounded sample of labelled texts. Scores are
-then calibrated on labelled texts kept out of training, and the score below which a
-prediction is rejected comes from the same texts.
+then calibrated on labelled texts kept out of training and on noise, the same texts with
+their letters shuffled. The score below which a prediction is rejected lies in the gap
+between the two; short texts, which say less, are held to less.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ ROWS_PER_LANGUAGE = 500
 MOST_LANGUAGES = 256
 EPOCHS = 6
 RATE = 0.5
-REJECTED_SHARE = 0.001
+FULL_EVIDENCE_BYTES = 100
 WINDOW_BYTES = 1 << 20
 UNKNOWN = "und"
 
@@ -67,22 +68,38 @@ class LanguageModel:
         return _softmax((total / max(n, 1) + self.bias) / self.temperature)
 
 
+    def accepts(self, score: float, n_bytes: int) -> bool:
+        """Whether a text of this length and score is language, not noise."""
+        chance = 1 / len(self.languages)
+        return score >= chance + (self.least_score - chance) * min(1.0, n_bytes / FULL_EVIDENCE_BYTES)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max())
     return e / e.sum()
 
 
+def shuffled_letters(text: str) -> str:
+    """Noise with the letters of ``text``, its words as long as before."""
+    letters = [c for c in text if c.isalpha()]
+    mixed = iter(np.random.default_rng(len(text)).permutation(len(letters)).tolist())
+    return "".join(letters[next(mixed)] if c.isalpha() else c for c in text)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct subword buckets of each text with their shares."""
+    """Distinct subword buckets of each text with their shares, and of noise made from texts held back."""
     for batch in batches:
-        rows = []
-        for text in batch.column("text").to_pylist():
+        rows, texts = [], list(zip(*(batch.column(c).to_pylist() for c in ("lang", "held_back", "text"))))
+        texts = [(*t, False) for t in texts] + [(lang, True, shuffled_letters(text.decode("utf-8", "replace")).encode(), True)
+                                                for lang, held_back, text in texts if held_back and len(text) >= FULL_EVIDENCE_BYTES]
+        for _, _, text, _ in texts:
             counts = sum((np.bincount(found, minlength=BUCKETS) for found in subwords(text)), np.zeros(BUCKETS))
             used = np.flatnonzero(counts)
             rows.append((used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), batch.column("held_back"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-             pa.array([r[1] for r in rows], pa.list_(pa.float32()))], ["lang", "held_back", "buckets", "shares"])
+            [pa.array([t[0] for t in texts], pa.string()), pa.array([t[1] for t in texts], pa.bool_()),
+             pa.array([t[3] for t in texts], pa.bool_()), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+             pa.array([r[1] for r in rows], pa.list_(pa.float32()))], ["lang", "held_back", "noise", "buckets", "shares"])
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
@@ -92,7 +109,7 @@ def _training_rows(labelled: DataFrame) -> DataFrame:
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     return (known.join(F.broadcast(counts), "lang").filter(draw < F.lit(float(ROWS_PER_LANGUAGE)) / F.col("n"))
             .select("lang", F.col("text").cast("binary").alias("text"), (F.crc32("text") % 4 == 0).alias("held_back"))
-            .mapInArrow(_features, "lang string, held_back boolean, buckets array<int>, shares array<float>"))
+            .mapInArrow(_features, "lang string, held_back boolean, noise boolean, buckets array<int>, shares array<float>"))
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -102,6 +119,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     shares of the sampled texts. Without labelled rows every text is rejected.
     """
     rows = sorted(_training_rows(labelled).collect(), key=lambda r: (r.lang, len(r.buckets), r.buckets))
+    noise, rows = [r for r in rows if r.noise], [r for r in rows if not r.noise]
     languages = sorted({r.lang for r in rows})
     examples = [(np.array(r.buckets), np.array(r.shares, float), languages.index(r.lang)) for r in rows]
     kept_out = [e for e, r in zip(examples, rows) if r.held_back] or examples
@@ -125,13 +143,22 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     logits = np.array([shares @ weights[buckets] + bias for buckets, shares, _ in kept_out])
     truth = np.array([language for *_, language in kept_out])
 
-    def calibrated(temperature: float) -> np.ndarray:
-        return np.array([_softmax(row / temperature) for row in logits])
+    noise_logits = np.array([np.array(r.shares, float) @ weights[np.array(r.buckets, int)] + bias for r in noise]).reshape(-1, len(languages))
+
+    def calibrated(temperature: float, of: np.ndarray) -> np.ndarray:
+        return np.array([_softmax(row / temperature) for row in of]).reshape(-1, len(languages))
+
+    def loss(temperature: float) -> float:
+        """Labelled texts should get their language, noise every language alike."""
+        own = calibrated(temperature, logits)[np.arange(len(truth)), truth]
+        return float(-np.log(np.maximum(np.r_[own, calibrated(temperature, noise_logits).ravel()], 1e-12))
+                     @ np.r_[np.full(own.size, 1 / own.size), np.full(noise_logits.size, 1 / max(noise_logits.size, 1))])
 
-    loss = {t: -np.log(np.maximum(calibrated(t)[np.arange(len(truth)), truth], 1e-12)).mean()
-            for t in np.geomspace(0.05, 20, 40)}
-    temperature = float(min(loss, key=loss.get))
-    least = float(np.quantile(calibrated(temperature).max(axis=1), REJECTED_SHARE))
+    temperature = float(min(np.geomspace(0.05, 20, 40), key=loss))
+    lowest = float(calibrated(temperature, logits).max(axis=1).min())
+    chance = 1 / len(languages)
+    typical_noise = float(np.median(calibrated(temperature, noise_logits).max(axis=1))) if noise else chance
+    least = (lowest + (typical_noise if typical_noise < lowest else chance)) / 2
     return LanguageModel(languages, weights.astype(np.float32), bias, temperature, least)
 
 
@@ -142,7 +169,7 @@ def _judged(model: LanguageModel, texts: pa.Array, has_letters: pa.Array) -> tup
         found = model.scores(text.as_py()) if letters else np.zeros(1)
         names.append(model.languages[int(found.argmax())] if letters else UNKNOWN)
         scores.append(float(found.max()))
-    return names, scores, [n != UNKNOWN and s >= model.least_score for n, s in zip(names, scores)]
+    return names, scores, [n != UNKNOWN and model.accepts(s, len(t.as_py())) for n, s, t in zip(names, scores, texts)]
 
 
 def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -164,7 +191,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id, lang_pred, score, accepted``. A text that is null or has no
     letter gets ``und`` with score 0 and is rejected, as are texts whose score lies
-    below the model's calibrated limit. Other columns, ``lang`` included, are not
+    below the model's calibrated limit for their length. Other columns, ``lang`` included, are not
     read; repeated rows are scored each, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), *_text_columns())

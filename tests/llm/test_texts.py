@@ -4,7 +4,7 @@ import os
 
 from taxiflow.llm import queries
 from taxiflow.llm.labelled_pages import labelled_pages
-from taxiflow.llm.language_id import identify_languages, train_language_model, with_known_language
+from taxiflow.llm.language_id import identify_languages, shuffled_letters, train_language_model, with_known_language
 from taxiflow.llm.licence_scan import licences_found
 from taxiflow.llm.line_dedup import without_boilerplate
 from taxiflow.llm.page_text import page_texts, train_block_model
@@ -18,6 +18,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r.accepted for r in rows) >= 0.97 * len(rows)
 
 
+def test_clean_documents_stay_and_noise_goes(spark, data_root):
+    """The noise is made up for the test: documents with their letters shuffled."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    held_out = docs.filter("doc_id % 3 = 1 AND text RLIKE '[a-zA-Z]'")
+    model = train_language_model(docs.filter("doc_id % 3 != 1"))
+    assert with_known_language(held_out, model).count() == held_out.count()
+    noise = [(i, shuffled_letters(r.text)) for i, r in enumerate(held_out.filter("length(text) > 200").limit(500).collect())]
+    kept = with_known_language(spark.createDataFrame(noise, "doc_id bigint, text string"), model).count()
+    assert kept < 0.3 * len(noise), kept
+
+
 def test_texts_without_letters_have_no_language(spark):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)] * 8,
                                      "text string, lang string")
