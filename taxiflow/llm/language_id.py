@@ -103,12 +103,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
-    """About ``ROWS_PER_LANGUAGE`` texts of each language, chosen by the digest of the text."""
+    """About ``ROWS_PER_LANGUAGE`` distinct texts of each language, chosen by the digest of the text."""
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    distinct = known.select("lang", F.xxhash64("text").alias("digest")).distinct()
+    counts = distinct.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     return (known.join(F.broadcast(counts), "lang").filter(draw < F.lit(float(ROWS_PER_LANGUAGE)) / F.col("n"))
-            .select("lang", F.col("text").cast("binary").alias("text"), (F.crc32("text") % 4 == 0).alias("held_back"))
+            .select("lang", "text").distinct().select("lang", F.col("text").cast("binary").alias("text"), (F.crc32("text") % 4 == 0).alias("held_back"))
             .mapInArrow(_features, "lang string, held_back boolean, noise boolean, buckets array<int>, shares array<float>"))
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from taxiflow.llm import queries
+from taxiflow.llm import language_id, queries
 from taxiflow.llm.labelled_pages import labelled_pages
 from taxiflow.llm.language_id import identify_languages, shuffled_letters, train_language_model, with_known_language
 from taxiflow.llm.licence_scan import licences_found
@@ -29,6 +29,11 @@ def test_clean_documents_stay_and_noise_goes(spark, data_root):
     assert kept < 0.3 * len(noise), kept
 
 
+def test_copies_do_not_crowd_out_other_texts_in_training(spark):
+    texts = spark.range(60_000).selectExpr("'en' AS lang", "IF(id < 400, concat('text ', id), 'copied') AS text")
+    assert language_id._training_rows(texts).filter("NOT noise").count() == 401
+
+
 def test_texts_without_letters_have_no_language(spark):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)] * 8,
                                      "text string, lang string")
