@@ -95,11 +95,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, text, _ in texts:
             counts = sum((np.bincount(found, minlength=BUCKETS) for found in subwords(text)), np.zeros(BUCKETS))
             used = np.flatnonzero(counts)
-            rows.append((used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)))
+            rows.append((used.astype(np.int32).tobytes(), (counts[used] / max(counts.sum(), 1)).astype(np.float32).tobytes()))
         yield pa.RecordBatch.from_arrays(
             [pa.array([t[0] for t in texts], pa.string()), pa.array([t[1] for t in texts], pa.bool_()),
-             pa.array([t[3] for t in texts], pa.bool_()), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-             pa.array([r[1] for r in rows], pa.list_(pa.float32()))], ["lang", "held_back", "noise", "buckets", "shares"])
+             pa.array([t[3] for t in texts], pa.bool_()), pa.array([r[0] for r in rows], pa.binary()),
+             pa.array([r[1] for r in rows], pa.binary())], ["lang", "held_back", "noise", "buckets", "shares"])
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _training_rows(labelled: DataFrame) -> DataFrame:
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     return (known.join(F.broadcast(counts), "lang").filter(draw < F.lit(float(ROWS_PER_LANGUAGE)) / F.col("n"))
             .select("lang", "text").distinct().select("lang", F.col("text").cast("binary").alias("text"), (F.crc32("text") % 4 == 0).alias("held_back"))
-            .mapInArrow(_features, "lang string, held_back boolean, noise boolean, buckets array<int>, shares array<float>"))
+            .mapInArrow(_features, "lang string, held_back boolean, noise boolean, buckets binary, shares binary"))
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -122,7 +122,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     rows = sorted(_training_rows(labelled).collect(), key=lambda r: (r.lang, len(r.buckets), r.buckets))
     noise, rows = [r for r in rows if r.noise], [r for r in rows if not r.noise]
     languages = sorted({r.lang for r in rows})
-    examples = [(np.array(r.buckets), np.array(r.shares, float), languages.index(r.lang)) for r in rows]
+    examples = [(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32), languages.index(r.lang)) for r in rows]
     kept_out = [e for e, r in zip(examples, rows) if r.held_back] or examples
     learned = [e for e, r in zip(examples, rows) if not r.held_back] or examples
     random = np.random.default_rng(11)
@@ -144,7 +144,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     logits = np.array([shares @ weights[buckets] + bias for buckets, shares, _ in kept_out])
     truth = np.array([language for *_, language in kept_out])
 
-    noise_logits = np.array([np.array(r.shares, float) @ weights[np.array(r.buckets, int)] + bias for r in noise]).reshape(-1, len(languages))
+    noise_logits = np.array([np.frombuffer(r.shares, np.float32) @ weights[np.frombuffer(r.buckets, np.int32)] + bias for r in noise]).reshape(-1, len(languages))
 
     def calibrated(temperature: float, of: np.ndarray) -> np.ndarray:
         return np.array([_softmax(row / temperature) for row in of]).reshape(-1, len(languages))
