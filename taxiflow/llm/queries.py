@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import bpe, exact_dedup, language_id, licence_scan, line_dedup, near_dedup, packing, page_text, token_store, vector_graph
+from taxiflow.llm import bpe, exact_dedup, language_id, licence_scan, line_dedup, near_dedup, packing, page_text, token_store, toxicity, vector_graph
 from taxiflow.session import new_output_dir
 
 
@@ -77,3 +77,13 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Components of embeddings of one label that point the same way."""
     return vector_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train_toxicity_model(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    return (toxicity.toxicity_scores(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
