@@ -83,7 +83,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(docs, _table(spark, folder, "labels").filter(~held_out))
     return (toxicity.toxicity_scores(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))

@@ -163,14 +163,21 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _training_texts(labelled: DataFrame) -> DataFrame:
-    """Up to about ``TEXTS_PER_LABEL`` distinct texts of each label, chosen by the digest of the text."""
-    known = labelled.filter("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = known.select("toxic", F.xxhash64("text").alias("digest")).distinct().groupBy("toxic").count()
-    rates = {row.toxic: min(1.0, TEXTS_PER_LABEL / row["count"]) for row in counts.collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+def _training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Up to about ``TEXTS_PER_LABEL`` distinct texts of each label, chosen by the digest of the text.
+
+    Only digests are joined with all labels. The texts of the chosen documents, one for
+    each digest, are then picked out by their ids, which are few enough to broadcast.
+    """
+    digests = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"))
+    known = stored(digests.join(labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+                   .groupBy("toxic", "digest").agg(F.min("doc_id").alias("doc_id")), "labelled-digests")
+    rates = {row.toxic: min(1.0, TEXTS_PER_LABEL / row["count"]) for row in known.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("toxic") == 1, rates.get(1, 0.0)).otherwise(rates.get(0, 0.0))
-    return stored(known.filter(draw < rate).distinct(), "toxicity-training")
+    chosen = known.filter(draw < rate).select("doc_id", "toxic")
+    return stored(docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .select("text", "toxic"), "toxicity-training")
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,15 +219,15 @@ def _evidence_rows(insults: dict[str, float]) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
-    """Learn insults and weights from ``labelled(text, toxic)``, where toxic is 0 or 1.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn insults and weights from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, where toxic is 0 or 1.
 
     Learning takes at most about ``TEXTS_PER_LABEL`` distinct texts of each label; rows
     without text or label are passed over. The driver receives the entries of the
     lexicon and nine numbers for each of these texts. Without labelled rows no word
     is an insult and every text scores low.
     """
-    texts = _training_texts(labelled)
+    texts = _training_texts(docs, labels)
     insults = _insults(texts)
     rows = sorted(texts.mapInArrow(_evidence_rows(insults), "evidence array<double>, toxic int").collect())
     x = np.array([row.evidence for row in rows]).reshape(-1, _EXPECTED.size)

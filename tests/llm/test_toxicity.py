@@ -24,11 +24,13 @@ def test_attacks_carry_the_marks_of_their_clause():
 def labelled_texts(spark):
     """Made-up texts of which the toxic ones hold made-up insults; every text is there twice."""
     rows = [(f"plain words about topic {i}. " + ("you florb " * 3 if i % 4 == 0 else "and more ") + f"until {i}", int(i % 4 == 0)) for i in range(400)]
-    return spark.createDataFrame(rows * 2 + [(None, 1), ("florb", None), ("", 0)], "text string, toxic int")
+    rows = [(i, *row) for i, row in enumerate(rows * 2 + [(None, 1), ("florb", None), ("", 0)])]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    return texts.select("doc_id", "text"), texts.select("doc_id", "toxic")
 
 
 def test_learned_insults_decide_and_odd_rows_are_scored(spark):
-    model = train_toxicity_model(labelled_texts(spark))
+    model = train_toxicity_model(*labelled_texts(spark))
     assert set(model.insults) == {"florb", "you"}
     docs = [(1, "you florb, you florb, you florb"), (1, "you florb, you florb, you florb"), (None, "plain words"), (3, None), (4, ""), (5, "plain " * 300_000)]
     docs = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 AS score", "'x' AS predicted")
@@ -38,7 +40,8 @@ def test_learned_insults_decide_and_odd_rows_are_scored(spark):
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    model = train_toxicity_model(labelled_texts(spark).where("false"))
+    texts, labels = labelled_texts(spark)
+    model = train_toxicity_model(texts, labels.where("false"))
     docs = spark.createDataFrame([(1, "you florb")], "doc_id bigint, text string")
     assert [r.predicted for r in toxicity_scores(docs, model).collect()] == [0]
     assert toxicity_scores(docs.where("false"), model).count() == 0
