@@ -9,6 +9,7 @@ are fitted concurrently from a thread pool; each fit is itself a distributed job
 
 from __future__ import annotations
 
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.operators import series as S
+from taxiflow.session import cut_lineage
 
 
 @dataclass
@@ -51,8 +53,23 @@ class DemandForecaster:
         return len(self.models[step].trees)
 
 
-def scale_series(series: DataFrame, scaler: DataFrame) -> DataFrame:
-    return S.apply_zscore(series, scaler, ["demand"], suffix="_z")
+def scale_series(series: DataFrame, scaler: DataFrame, keys=()) -> DataFrame:
+    return S.apply_zscore(series, scaler, ["demand"], suffix="_z", keys=keys)
+
+
+def training_part(series: DataFrame, params: ForecasterParams, keys=(), later: bool = False) -> DataFrame:
+    """Rows of each series up to its last training origin, or the ``later`` ones.
+
+    The origins usable for training are the rows with all lags before and all targets
+    after them; the first ``train_fraction`` of them train. A series without any has
+    neither part.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("timestamp")) - 1
+    usable = F.col("__n") - max(params.lags) - params.horizon
+    trained = F.floor(F.lit(params.train_fraction) * usable)
+    last = max(params.lags) + trained - 1
+    placed = series.withColumns({"__i": place, "__n": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+    return (placed.where(trained > 0).where(F.col("__i") > last if later else F.col("__i") <= last).drop("__i", "__n"))
 
 
 def training_cutoff(series: DataFrame, params: ForecasterParams, keys=()) -> Column:
@@ -74,7 +91,7 @@ def _rank(sup: DataFrame, keys=(), fraction: float = 0.8) -> DataFrame:
 
 def build_table(series: DataFrame, scaler: DataFrame, params: ForecasterParams, keys=(),
                 with_targets: bool = True) -> DataFrame:
-    z = scale_series(series, scaler)
+    z = scale_series(series, scaler, keys)
     return S.supervised_table(z, "demand_z", keys, params.lags, params.horizon, with_targets=with_targets)
 
 
@@ -118,9 +135,10 @@ def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
 
 
 def fit_with_patience(train: DataFrame, val: DataFrame, label: str, params: ForecasterParams,
-                      stages=(100, 200, 500)) -> tuple[GBTRegressionModel, list[float]]:
-    """Fit trees in growing stages until early stopping has stopped inside the
-    fitted rounds, then keep the trees up to the best round.
+                      expected: int = 50) -> tuple[GBTRegressionModel, list[float]]:
+    """Fit the ``expected`` trees and the patience after them, then twice as many and so
+    on, until early stopping has stopped inside the fitted rounds, then keep the trees up
+    to the best round.
 
     With a fixed seed the first k trees do not depend on the total tree count, so
     a stage's first k validation losses are those of the full model, and the
@@ -129,33 +147,45 @@ def fit_with_patience(train: DataFrame, val: DataFrame, label: str, params: Fore
     early stopping stops: the kept iteration plus the patience."""
     patience = params.early_stopping_rounds
     val_l = val.withColumn("label", F.col(label))
-    counts = sorted({min(c, params.n_estimators) for c in stages} | {params.n_estimators})
-    for n in counts:
+    n = 0
+    while n < params.n_estimators:
+        n = min(max(2 * n, expected + patience), params.n_estimators)
         model = _gbt(params, label, n).fit(train)
         losses = [float(v) for v in model.evaluateEachIteration(val_l, "squared")]
         best = patience_stop(losses, patience)
-        if best + patience <= len(losses) or n == params.n_estimators:
+        if best + patience <= len(losses):
             break
     return first_trees(model, best), losses[:best + patience]
 
 
+# Rows of the training table per partition: a city's series is one partition, many zones are spread.
+ROWS_PER_PARTITION = 50_000
+
+
 def fit_steps(train_val: DataFrame, params: ForecasterParams, features: list[str],
               val_col: str = "__is_val", steps=None) -> tuple[dict[int, GBTRegressionModel], list[dict]]:
     """Fit one GBT per horizon step; rows flagged by ``val_col`` only steer early
-    stopping. The steps are fitted concurrently (each fit is a Spark job chain)."""
+    stopping. The steps are fitted concurrently (each fit is a Spark job chain). Where the
+    table is large enough for one fit to fill the cores, the first step goes ahead and
+    shows the others how many trees to expect."""
     steps = steps or list(range(1, params.horizon + 1))
     data = assemble(train_val, features).select(
         "features", *[F.col(f"target_{h}h").cast("double").alias(f"target_{h}h") for h in steps], val_col)
-    data = data.coalesce(1).cache()
-    data.count()
+    data = cut_lineage(data)
+    partitions = math.ceil(max(data.count(), 1) / ROWS_PER_PARTITION)
+    data = data.coalesce(partitions).cache()
     train = data.where(~F.col(val_col))
     val = data.where(F.col(val_col))
+    fitted = {}
+    if partitions > 1:
+        fitted[steps[0]] = fit_with_patience(train, val, f"target_{steps[0]}h", params, expected=10)
+    expected = max([math.ceil(1.2 * len(model.trees)) for model, _ in fitted.values()], default=50)
 
     def fit(h):
-        return h, fit_with_patience(train, val, f"target_{h}h", params)
+        return h, fit_with_patience(train, val, f"target_{h}h", params, expected)
 
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        fitted = dict(pool.map(fit, steps))
+        fitted |= dict(pool.map(fit, [h for h in steps if h not in fitted]))
     data.unpersist()
     models = {h: m for h, (m, _) in fitted.items()}
     history = [{"step": h, "iteration": i + 1, "val_loss": v}
@@ -164,12 +194,15 @@ def fit_steps(train_val: DataFrame, params: ForecasterParams, features: list[str
 
 
 def fit_demand_forecaster(series: DataFrame, params: ForecasterParams | None = None, keys=()) -> DemandForecaster:
-    """Scale, build the supervised table, split by time and fit the step models."""
+    """Scale, build the supervised table, split by time and fit the step models.
+
+    With ``keys`` every series is scaled and split by its own rows, and all series share
+    the step models: each adds its scaled rows to one training table.
+    """
     params = params or ForecasterParams()
     t0 = time.time()
-    series = series.cache()
-    cutoff = training_cutoff(series, params, keys)
-    scaler = S.fit_zscore(series.where(F.col("timestamp") <= cutoff), ["demand"]).cache()
+    series = cut_lineage(series)
+    scaler = cut_lineage(S.fit_zscore(training_part(series, params, keys), ["demand"], keys=keys))
     table = _rank(build_table(series, scaler, params, keys), keys, params.train_fraction)
     table = table.withColumn("__is_val", F.col("__split") == "validate")
     features = S.feature_names(params.lags)
@@ -208,20 +241,28 @@ def validation_report(model: DemandForecaster, series: DataFrame, keys=()) -> Da
             .join(trees, "horizon_step").select(F.col("horizon_step").cast("int"), "n", "mae", "rmse", "trees"))
 
 
-def predict_demand(model: DemandForecaster, series: DataFrame, keys=()) -> DataFrame:
+def predict_demand(model: DemandForecaster, series: DataFrame, keys=(), unseen: bool = False) -> DataFrame:
     """Score every feature-complete row (also the last ones without targets) for
-    all steps; predictions are mapped back to trips per hour."""
+    all steps; predictions are mapped back to trips per hour. ``unseen`` keeps only
+    origins after the training rows."""
     table = build_table(series, model.scaler, model.params, keys, with_targets=False)
+    if unseen:
+        table = table.join(training_part(series, model.params, keys, later=True).select(*keys, "timestamp"), [*keys, "timestamp"])
     preds = step_predictions(model, table, keys)
-    back = S.inverse_zscore(preds, model.scaler, {"z_pred": "y_pred"})
+    return with_outcomes(S.inverse_zscore(preds, model.scaler, {"z_pred": "y_pred"}, keys=keys), series, keys, ["y_pred"])
+
+
+def with_outcomes(forecasts: DataFrame, series: DataFrame, keys=(), columns=()) -> DataFrame:
+    """Add to ``forecasts(keys..., timestamp, horizon_step, ...)`` the time and demand that each is about,
+    null beyond the end of the series."""
     w = Window.partitionBy(*keys).orderBy("timestamp")
     idx = series.select(*keys, "timestamp", "demand", (F.row_number().over(w) - 1).alias("__i"))
     origin = idx.select(*keys, F.col("timestamp").alias("origin_ts"), F.col("__i").alias("__oi"))
     target = idx.select(*keys, F.col("timestamp").alias("target_ts"), F.col("demand").cast("double").alias("y_true"),
                         F.col("__i").alias("__ti"))
-    j = back.withColumnRenamed("timestamp", "origin_ts").join(origin, [*keys, "origin_ts"])
+    j = forecasts.withColumnRenamed("timestamp", "origin_ts").join(origin, [*keys, "origin_ts"])
     j = j.withColumn("__ti", F.col("__oi") + F.col("horizon_step")).join(target, [*keys, "__ti"], "left")
-    return j.select(*keys, "origin_ts", F.col("horizon_step").cast("int"), "target_ts", "y_true", "y_pred")
+    return j.select(*keys, "origin_ts", F.col("horizon_step").cast("int"), "target_ts", "y_true", *columns)
 
 
 def feature_importance(model: DemandForecaster) -> list[tuple[str, float]]:

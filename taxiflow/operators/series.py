@@ -29,10 +29,10 @@ def _w(keys, ts):
 
 # ---------------------------------------------------------------- scaling
 
-def fit_zscore(df: DataFrame, columns: list[str] = SCALED_COLUMNS, ddof: int = 1, eps: float = 0.0) -> DataFrame:
-    """(feature, mean, std) per present column, from one aggregate.
+def fit_zscore(df: DataFrame, columns: list[str] = SCALED_COLUMNS, ddof: int = 1, eps: float = 0.0, keys=()) -> DataFrame:
+    """(keys..., feature, mean, std) per present column, from one aggregate.
 
-    ``ddof`` 1 gives the sample deviation, 0 the population one; a zero or
+    With ``keys``, each series has statistics of its own. ``ddof`` 1 gives the sample deviation, 0 the population one; a zero or
     undefined deviation (constant column, min = max) becomes 1, then ``eps`` is added.
     """
     cols = [c for c in columns if c in df.columns]
@@ -40,41 +40,41 @@ def fit_zscore(df: DataFrame, columns: list[str] = SCALED_COLUMNS, ddof: int = 1
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"m__{c}"), dev(c).alias(f"s__{c}"), (F.min(c) == F.max(c)).alias(f"k__{c}")]
-    one = df.agg(*aggs)
+    one = df.groupBy(*keys).agg(*aggs)
     structs = []
     for c in cols:
         s = F.col(f"s__{c}")
         std = F.when(s.isNull() | (s == 0) | F.coalesce(F.col(f"k__{c}"), F.lit(True)), F.lit(1.0)).otherwise(s)
         structs.append(F.struct(F.lit(c).alias("feature"), F.col(f"m__{c}").alias("mean"),
                                 (std + F.lit(eps)).alias("std")))
-    return one.select(F.inline(F.array(*structs)))
+    return one.select(*keys, F.inline(F.array(*structs)))
 
 
-def _stats_row(stats: DataFrame, columns: list[str]) -> DataFrame:
-    """The statistics table pivoted to one row (a tiny broadcast side)."""
+def _with_stats(df: DataFrame, stats: DataFrame, columns: list[str], keys=()) -> DataFrame:
+    """Add ``m__<column>`` and ``s__<column>``. Without keys the statistics are one row, which is
+    broadcast; with keys they have one row per series and are joined by them."""
     aggs = []
     for c in columns:
         aggs += [F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"m__{c}"),
                  F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"s__{c}")]
-    return stats.agg(*aggs)
+    rows = stats.groupBy(*keys).agg(*aggs)
+    if keys:
+        return df.join(rows, list(keys))
+    return df.withColumn("__k", F.lit(1)).join(F.broadcast(rows.withColumn("__k", F.lit(1))), "__k").drop("__k")
 
 
-def apply_zscore(df: DataFrame, stats: DataFrame, columns: list[str], suffix: str = "") -> DataFrame:
+def apply_zscore(df: DataFrame, stats: DataFrame, columns: list[str], suffix: str = "", keys=()) -> DataFrame:
     """(x - mean) / std for each column, into ``column + suffix``."""
     cols = [c for c in columns if c in df.columns]
-    row = _stats_row(stats, cols).withColumn("__k", F.lit(1))
-    out = df.withColumn("__k", F.lit(1)).join(F.broadcast(row), "__k")
-    out = out.withColumns({c + suffix: (F.col(c) - F.col(f"m__{c}")) / F.col(f"s__{c}") for c in cols})
-    return out.drop("__k", *[f"m__{c}" for c in cols], *[f"s__{c}" for c in cols])
+    out = _with_stats(df, stats, cols, keys).withColumns({c + suffix: (F.col(c) - F.col(f"m__{c}")) / F.col(f"s__{c}") for c in cols})
+    return out.drop(*[f"m__{c}" for c in cols], *[f"s__{c}" for c in cols])
 
 
-def inverse_zscore(df: DataFrame, stats: DataFrame, mapping: dict[str, str], feature: str = "demand") -> DataFrame:
+def inverse_zscore(df: DataFrame, stats: DataFrame, mapping: dict[str, str], feature: str = "demand", keys=()) -> DataFrame:
     """z * std + mean of ``feature`` for each (input column -> output column)."""
-    row = _stats_row(stats, [feature]).withColumn("__k", F.lit(1))
-    out = df.withColumn("__k", F.lit(1)).join(F.broadcast(row), "__k")
-    out = out.withColumns({dst: F.col(src) * F.col(f"s__{feature}") + F.col(f"m__{feature}")
-                           for src, dst in mapping.items()})
-    return out.drop("__k", f"m__{feature}", f"s__{feature}")
+    out = _with_stats(df, stats, [feature], keys).withColumns({dst: F.col(src) * F.col(f"s__{feature}") + F.col(f"m__{feature}")
+                                                               for src, dst in mapping.items()})
+    return out.drop(f"m__{feature}", f"s__{feature}")
 
 
 # ---------------------------------------------------------------- features

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiflow.functions.geo import round_half_away
-from taxiflow.ml import duration as dm, forecaster as fc, sequence as sq, store
-from taxiflow.operators import series as S
+from taxiflow.ml import duration as dm, ensemble, forecaster as fc, sequence as sq, store
+from taxiflow.operators import demand, series as S
 from taxiflow.operators.evaluation import finish_metrics, metric_aggs
 from taxiflow.plans import inputs
-from taxiflow.session import new_output_dir, shared_dir
+from taxiflow.session import cut_lineage, new_output_dir, shared_dir
 from taxiflow.sources import results
 from taxiflow.sources.schema_check import SCORING_COLUMNS, require_columns
 from taxiflow.sources.sinks import write_csv
@@ -63,6 +63,53 @@ def demand_forecaster_training_job(spark: SparkSession, folder: str) -> DataFram
     return report
 
 
+def zone_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the step models on the hourly series of all pickup zones and forecast each
+    zone from every hour after its training rows.
+
+    Writes the models with each zone's scaler, the forecasts, and mae and rmse per zone and step."""
+    filled = demand.demand_gap_fill(inputs.zone_counts(spark, folder)).withColumnRenamed("hour", "timestamp")
+    series, keys = cut_lineage(demand.with_time_features(filled)), ("zone_id",)
+    out = new_output_dir(spark, "zone_demand_forecast")
+    forecasts = os.path.join(out, "forecasts")
+    schema = "zone_id int, origin_ts timestamp_ntz, horizon_step int, target_ts timestamp_ntz, y_true double, y_pred double"
+    # With the rows of all zones the validation loss is smooth, so that a short patience is enough.
+    params = fc.ForecasterParams(early_stopping_rounds=15)
+    if fc.training_part(series, params, keys).isEmpty():
+        return spark.createDataFrame([], schema)
+    model = fc.fit_demand_forecaster(series, params, keys)
+    store.save_forecaster(model, os.path.join(out, "model"))
+    fc.predict_demand(model, series, keys, unseen=True).write.parquet(forecasts)
+    found = spark.read.schema(schema).parquet(forecasts)
+    errors = found.where(F.col("y_true").isNotNull())
+    finish_metrics(errors.groupBy("zone_id", "horizon_step").agg(*metric_aggs())).select(
+        "zone_id", "horizon_step", "n", "mae", "rmse").write.parquet(os.path.join(out, "metrics"))
+    results.save_run(spark, os.path.join(shared_dir(spark), "results"), "zone_demand_forecast", model.seconds, fc.params_dict(model.params),
+                     finish_metrics(errors.groupBy("horizon_step").agg(*metric_aggs())).select("horizon_step", "n", "mae", "rmse"))
+    return found
+
+
+def forecast_uncertainty_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast city demand with an ensemble and bound each forecast by the spread of its members.
+
+    Writes the ensembles and forecasts, and records for each step how many known outcomes lie inside the bounds."""
+    t0 = time.time()
+    series = cut_lineage(inputs.city_series(spark, folder))
+    model = ensemble.fit_demand_ensemble(series)
+    schema = """origin_ts timestamp_ntz, horizon_step int, target_ts timestamp_ntz, y_true double, mean double, std double,
+        lower double, upper double, samples array<double>"""
+    if model is None:
+        return spark.createDataFrame([], schema)
+    out = new_output_dir(spark, "forecast_uncertainty")
+    store.save_ensemble(model, os.path.join(out, "model"))
+    ensemble.forecast_with_spread(model, series).write.parquet(os.path.join(out, "forecasts"))
+    found = spark.read.schema(schema).parquet(os.path.join(out, "forecasts"))
+    inside = F.col("y_true").between(F.col("lower"), F.col("upper")).cast("double")
+    coverage = found.where(F.col("y_true").isNotNull()).groupBy("horizon_step").agg(F.count("*").alias("n"), F.avg(inside).alias("inside"))
+    results.save_run(spark, os.path.join(shared_dir(spark), "results"), "forecast_uncertainty", time.time() - t0, model.params.__dict__, coverage)
+    return found
+
+
 def predict_demand(spark: SparkSession, folder: str) -> DataFrame:
     return fc.predict_demand(demand_model(spark, folder), inputs.city_series(spark, folder))
 
