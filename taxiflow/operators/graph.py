@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from taxiflow.functions.geo import haversine_km, round_half_away
 from taxiflow.functions.measures import MILES_TO_KM
 from taxiflow.operators.zones import zone_dimension
-from taxiflow.session import cut_lineage
+from taxiflow.session import drop_tables, store_table
 
 EDGE_COLUMNS = ["src", "dst", "distance", "duration", "trip_count", "haversine_km", "weight"]
 
@@ -95,23 +95,26 @@ def node_demand(zone_counts: DataFrame, zones: DataFrame) -> DataFrame:
 def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """Weak component of every vertex, labelled by its smallest vertex id.
 
-    Minimum-label propagation over the undirected edges; each round is one join
-    and aggregate, checkpointed, until no label changes."""
-    labels = verts.select(F.col("zone_id").alias("v"), F.col("zone_id").alias("label"))
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = cut_lineage(und)
-    labels = cut_lineage(labels)
+    Links are contracted into stars. Every round ties the larger neighbours of each vertex,
+    and then the smaller ones, to the smallest vertex around it, until each component is
+    one star. This halves long chains, so rounds grow with the logarithm of the longest."""
+    ends = F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    mark = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    links = store_table(edges.select(*ends).where("u > v").distinct(), "component-links", mark=mark)
     while True:
-        prop = und.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        new = labels.unionByName(prop).groupBy("v").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        both = links.rows.unionByName(links.rows.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = store_table(larger, "component-links")
+        least = larger.rows.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.rows.join(least, "u").select(F.col("v").alias("u"), "m").unionByName(least)
+        stars = store_table(smaller.where("u > m").select("u", F.col("m").alias("v")).distinct(), "component-links", mark=mark)
+        drop_tables(edges.sparkSession, [links, larger])
+        if stars.facts == links.facts:
             break
-    return labels.select(F.col("v").alias("zone_id"), F.col("label").alias("component"))
+        links = stars
+    found = stars.rows.select(F.col("u").alias("zone_id"), F.col("v").alias("component"))
+    return verts.select("zone_id").join(found, "zone_id", "left").select("zone_id", F.coalesce("component", "zone_id").alias("component"))
 
 
 def largest_component(components: DataFrame) -> DataFrame:

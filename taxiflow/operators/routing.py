@@ -9,6 +9,7 @@ never collected.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxiflow.functions.geo import haversine_km, round_half_away
-from taxiflow.operators.search import all_from_sources, relax, search_edges, seed_labels, violated_keys
+from taxiflow.operators.search import all_from_sources, relax, search_edges, seed_labels, violated_keys, within_limits
 from taxiflow.operators.zones import display_name, zone_dimension
-from taxiflow.session import cut_lineage
+from taxiflow.session import StoredTable, cut_lineage, store_table
 
 WEIGHTS = ("distance", "duration")
 
@@ -203,63 +204,87 @@ def reachable_zones(requests: DataFrame, edges: DataFrame, verts: DataFrame,
                       (F.col("lab.dur") / F.lit(100.0)).alias("duration_min"), F.col("lab.hops").cast("int").alias("hops"))
 
 
+def _both_ways(pairs: DataFrame, sedges: DataFrame, n_vertices: int) -> tuple[DataFrame, DataFrame]:
+    """Best labels (s, vertex, lab) from every source and (t, vertex, rest) back from every target, in one search."""
+    ends = lambda c, back: pairs.select(F.lit(back).alias("back"), F.col(c).alias("end")).distinct()
+    seeds = ends("s", False).unionByName(ends("t", True)).withColumn("vertex", F.col("end"))
+    back = sedges.select(F.lit(True).alias("back"), F.col("dst").alias("src"), F.col("src").alias("dst"), "w", "wd", "wt")
+    labels = relax(seed_labels(seeds, ["back", "end"]), sedges.withColumn("back", F.lit(False)).unionByName(back), ["back", "end"],
+                   max_rounds=n_vertices + 1, edge_keys=("back",))
+    return (labels.where(~F.col("back")).select(F.col("end").alias("s"), "vertex", "lab"),
+            labels.where("back").select(F.col("end").alias("t"), "vertex", F.col("lab").alias("rest")))
+
+
+def _cost_limits(pairs: DataFrame, first: DataFrame, remaining: DataFrame, k: int) -> DataFrame:
+    """(s, t, vertex, most): what a path of the pair may cost up to a vertex and still be among the k cheapest.
+
+    The cheapest path to a vertex and the cheapest onward from it make a path of the pair,
+    if no vertex repeats. The k-th cheapest of these different paths bounds all answers. A
+    path that costs more than the bound less the exact remaining cost of its last vertex
+    cannot be one. Pairs with fewer such paths are bounded by nothing but reach."""
+    there = pairs.join(remaining, "t")
+    via = there.join(first, ["s", "vertex"])
+    path = F.concat("lab.path", F.slice(F.reverse("rest.path"), 2, F.size("rest.path")))
+    via = (via.select("s", "t", path.alias("path"), (F.col("lab.cost") + F.col("rest.cost")).alias("cost"))
+           .where(F.size(F.array_distinct("path")) == F.size("path")).distinct())
+    place = F.row_number().over(Window.partitionBy("s", "t").orderBy("cost"))
+    bound = via.withColumn("place", place).where(F.col("place") == k).select("s", "t", F.col("cost").alias("bound"))
+    most = F.coalesce(F.col("bound") - F.col("rest.cost"), F.lit((1 << 62)))
+    return there.join(bound, ["s", "t"], "left").select("s", "t", "vertex", most.alias("most")).where("most >= 0")
+
+
+def _spurs(last: DataFrame, sedges: DataFrame) -> DataFrame:
+    """(s, t, i, vertex, root...) for every place at which another path can leave the ``last`` one found.
+
+    The totals up to the spur are summed over the edges of the path."""
+    steps = last.select("s", "t", "lab.path", F.posexplode("lab.path").alias("i", "vertex"))
+    before = F.when(F.col("i") > 0, F.element_at("path", F.when(F.col("i") > 0, F.col("i")).otherwise(1)))
+    steps = steps.withColumn("src", before).join(sedges.withColumnRenamed("dst", "vertex"), ["src", "vertex"], "left")
+    upto = Window.partitionBy("s", "t").orderBy("i")
+    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0))
+    return (steps.select("s", "t", "i", "vertex", total("w").alias("cost"), F.col("i").alias("hops"),
+                         F.slice("path", 1, F.col("i") + 1).alias("path"), total("wd").alias("dist"), total("wt").alias("dur"))
+            .where(F.col("vertex") != F.col("t")))
+
+
 def k_shortest_paths(requests: DataFrame, edges: DataFrame, verts: DataFrame, k: int = 5,
                      weight: str = "distance") -> DataFrame:
     """Up to k cheapest loop-free paths by ``weight`` per request (Yen's algorithm).
 
-    Runs once per distinct (source, target) pair. Each of the k - 1 rounds runs
-    every spur search of every pair as one batched search; the ban of the edges
-    used by already found paths is a per-search anti-join."""
+    Runs once per distinct (source, target) pair. A backward search from every target
+    first gives the exact remaining cost of each vertex, which prunes what follows. Each of
+    the k - 1 rounds then runs every spur search of every pair as one batched search; the
+    ban of the edges used by already found paths is a per-search anti-join."""
     vids = _vertex_ids(verts)
     n = _count(vids)
     req = requests.select("request_id", F.col("source").cast("int").alias("s"), F.col("target").cast("int").alias("t"))
-    pairs = (req.select("s", "t").where(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") != F.col("t")))
-             .distinct().join(vids.withColumnRenamed("zone_id", "s"), "s", "left_semi")
-             .join(vids.withColumnRenamed("zone_id", "t"), "t", "left_semi"))
-    pairs = cut_lineage(pairs)
-    sedges = search_edges(edges, weight)
-    first = all_from_sources(pairs.select(F.col("s").alias("source")), sedges, n)
-    found = (pairs.join(first.select(F.col("source").alias("s"), F.col("vertex").alias("t"), "lab"), ["s", "t"])
-             .select("s", "t", F.lit(1).alias("rank"), "lab"))
-    found = cut_lineage(found)
-    pool = None
+    pairs = store_table(req.select("s", "t").where(F.col("s") != F.col("t")).distinct()
+                        .join(vids.withColumnRenamed("zone_id", "s"), "s", "left_semi")
+                        .join(vids.withColumnRenamed("zone_id", "t"), "t", "left_semi"), "path-pairs").rows
+    sedges = store_table(search_edges(edges, weight), "path-edges").rows
+    first, remaining = _both_ways(pairs, sedges, n)
+    limits = store_table(_cost_limits(pairs, first, remaining, k), "path-limits").rows
+    found = [store_table(pairs.join(first.withColumnRenamed("vertex", "t"), ["s", "t"]).select("s", "t", F.lit(1).alias("rank"), "lab"), "paths-found")]
+    pool: StoredTable | None = None
     for rank in range(2, k + 1):
-        last = found.where(F.col("rank") == rank - 1)
-        spurs = last.select("s", "t", F.posexplode(F.slice("lab.path", 1, F.size("lab.path") - 1)).alias("i", "spur"))
-        spurs = spurs.join(last.select("s", "t", F.col("lab.path").alias("__p")), ["s", "t"]).withColumn(
-            "root", F.slice("__p", 1, F.col("i") + 1))
-        # Root cost: sum of edge attributes along the root's consecutive pairs.
-        steps = spurs.select("s", "t", "i", F.posexplode(F.arrays_zip(
-            F.slice("root", 1, F.size("root") - 1).alias("src"),
-            F.slice("root", 2, F.size("root") - 1).alias("dst"))).alias("__j", "__e")).select(
-            "s", "t", "i", F.col("__e.src").alias("src"), F.col("__e.dst").alias("dst"))
-        rc = steps.join(sedges, ["src", "dst"]).groupBy("s", "t", "i").agg(
-            F.sum("w").alias("cost"), F.sum("wd").alias("dist"), F.sum("wt").alias("dur"))
-        seeds = (spurs.join(rc, ["s", "t", "i"], "left")
-                 .select("s", "t", "i", F.col("spur").alias("vertex"), F.coalesce("cost", F.lit(0)).alias("cost"),
-                         F.col("i").alias("hops"), F.col("root").alias("path"),
-                         F.coalesce("dist", F.lit(0)).alias("dist"), F.coalesce("dur", F.lit(0)).alias("dur")))
-        seeds = seed_labels(seeds, ["s", "t", "i"])
-        prev = found.select("s", "t", F.col("lab.path").alias("__q"))
-        banned = (spurs.select("s", "t", "i", "root").join(prev, ["s", "t"])
-                  .where((F.size("__q") > F.col("i") + 1) & (F.slice("__q", 1, F.col("i") + 1) == F.col("root")))
-                  .select("s", "t", "i", F.element_at("__q", F.col("i") + 1).alias("src"),
-                          F.element_at("__q", F.col("i") + 2).alias("dst")).distinct())
-        banned = cut_lineage(banned)
-        best = relax(seeds, sedges, ["s", "t", "i"], max_rounds=n + 1, banned_edges=banned)
-        cands = best.where(F.col("vertex") == F.col("t")).select("s", "t", "lab")
-        pool = cands if pool is None else pool.unionByName(cands)
-        pool = pool.dropDuplicates(["s", "t", "lab"])
-        seen = found.select("s", "t", F.col("lab.path").alias("__fp"))
-        pool = pool.alias("p").join(seen.alias("f"), (F.col("p.s") == F.col("f.s")) & (F.col("p.t") == F.col("f.t"))
-                                    & (F.col("p.lab.path") == F.col("f.__fp")), "left_anti")
-        pool = cut_lineage(pool)
-        nxt = pool.groupBy("s", "t").agg(F.min("lab").alias("lab")).select("s", "t", F.lit(rank).alias("rank"), "lab")
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
+        earlier = reduce(DataFrame.unionByName, [table.rows for table in found])
+        spurs = _spurs(found[-1].rows, sedges)
+        seeds = store_table(within_limits(seed_labels(spurs, ["s", "t", "i"]), limits), "path-spurs").rows
+        banned = (seeds.select("s", "t", "i", F.col("lab.path").alias("root")).join(earlier.select("s", "t", F.col("lab.path").alias("other")), ["s", "t"])
+                  .where((F.size("other") > F.col("i") + 1) & (F.slice("other", 1, F.col("i") + 1) == F.col("root")))
+                  .select("s", "t", "i", F.element_at("other", F.col("i") + 1).alias("src"),
+                          F.element_at("other", F.col("i") + 2).alias("dst")).distinct())
+        best = relax(seeds, sedges, ["s", "t", "i"], max_rounds=n + 1, limits=limits, banned_edges=store_table(banned, "path-bans").rows)
+        new = best.where(F.col("vertex") == F.col("t")).select("s", "t", "lab")
+        # The pool holds each candidate once, without the paths already found.
+        candidates = new if pool is None else new.unionByName(pool.rows)
+        pool = store_table(candidates.distinct().join(earlier.select("s", "t", "lab"), ["s", "t", "lab"], "left_anti"), "path-pool")
+        found.append(store_table(pool.rows.groupBy("s", "t").agg(F.min("lab").alias("lab"))
+                                 .select("s", "t", F.lit(rank).alias("rank"), "lab"), "paths-found"))
+        if not found[-1].facts["rows"]:
             break
-        found = cut_lineage(found.unionByName(nxt))
-    return (req.join(found, ["s", "t"]).select(
+    paths = reduce(DataFrame.unionByName, [table.rows for table in found])
+    return (req.join(paths, ["s", "t"]).select(
         "request_id", F.col("rank").cast("int"), F.col("lab.path").alias("path"),
         (F.col("lab.dist") / F.lit(100.0)).alias("total_distance_km"),
         (F.col("lab.dur") / F.lit(100.0)).alias("total_duration_min")))

@@ -8,24 +8,25 @@ and the two carried totals. Labels compare by cost, then hops, then the vertex
 list, which is the tie rule of every routing query.
 
 Each round joins the labels that improved in the previous round (the frontier)
-to the edges, keeps the best candidate per (search, vertex) and checkpoints the
-improvements, so lineage stays one round long. The edge table is bounded by the zone
-dimension (V^2 rows) and is broadcast after its size is checked; the label
-table is bounded by searches x V. Candidates never revisit a vertex of their
-own path, so every label is a simple path.
+to the edges, keeps the best candidate per (search, vertex) and stores the
+improvements in one job, so plans stay one round long. Spark picks the joins by the
+size of the stored tables. The label table is bounded by searches x V. Candidates never
+revisit a vertex of their own path, so every label is a simple path.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.session import cut_lineage
+from taxiflow.session import StoredTable, drop_tables, store_table
 
 LABEL_FIELDS = ["cost", "hops", "path", "dist", "dur"]
 
 # Rounds of improvements kept apart before they are merged into one best-label table.
-COMPACT_EVERY = 4
+COMPACT_EVERY = 8
 
 
 def cents(c) -> Column:
@@ -64,33 +65,33 @@ def seed_labels(seeds: DataFrame, keys: list[str], vertex: str = "vertex") -> Da
 
 def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
           banned_edges: DataFrame | None = None, max_cost: int | None = None,
-          edge_keys: tuple[str, ...] = ()) -> DataFrame:
+          edge_keys: tuple[str, ...] = (), limits: DataFrame | None = None) -> DataFrame:
     """Best labels (keys..., vertex, lab) reachable from the seed labels.
 
     ``edges`` come from :func:`search_edges`; ``edge_keys`` names search keys the
     edge table also carries (several edge sets searched at once, such as one per
     weight). ``banned_edges`` (keys..., src, dst) removes edges from single
     searches. ``max_cost`` prunes labels above a bound (valid for non-negative
-    costs). Raises if labels still improve after ``max_rounds`` rounds, rather
-    than return partial answers.
+    costs). ``limits`` (some of the keys, vertex, most) does so per vertex, and prunes all
+    labels at vertices that it does not list. Raises if labels still improve after
+    ``max_rounds`` rounds, rather than return partial answers.
 
     Each round keeps only labels strictly better than every earlier one, so the
     best label of a (search, vertex) is the minimum over the seeds and all rounds'
-    improvements. Only that round's improvements are checkpointed; the running
-    minimum is an aggregate over those small checkpointed tables, merged into one
-    table every ``COMPACT_EVERY`` rounds so a round never reads more than a few."""
-    e = edges
-    found = [cut_lineage(seeds)]
-
-    def best_so_far() -> DataFrame:
-        union = found[0]
-        for part in found[1:]:
-            union = union.unionByName(part)
-        return union.groupBy(*keys, "vertex").agg(F.min("lab").alias("lab"))
-
-    frontier = found[0]
+    improvements. These tables are merged every ``COMPACT_EVERY`` rounds, so that a round
+    never reads more than a few, and deleted once they are merged."""
+    spark = seeds.sparkSession
+    found = [store_table(seeds, "path-labels")]
+
+    def merged() -> StoredTable:
+        union = reduce(DataFrame.unionByName, [table.rows for table in found])
+        best = store_table(union.groupBy(*keys, "vertex").agg(F.min("lab").alias("lab")), "path-labels")
+        drop_tables(spark, found)
+        return best
+
+    frontier = found[0].rows
     for _ in range(max_rounds):
-        cand = (frontier.withColumnRenamed("vertex", "src").join(e, ["src", *edge_keys])
+        cand = (frontier.withColumnRenamed("vertex", "src").join(edges, ["src", *edge_keys])
                 .where(~F.array_contains("lab.path", F.col("dst"))))
         if banned_edges is not None:
             cand = cand.join(banned_edges, [*keys, "src", "dst"], "left_anti")
@@ -100,19 +101,32 @@ def relax(seeds: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
         cand = cand.select(*keys, F.col("dst").alias("vertex"), new_lab.alias("lab"))
         if max_cost is not None:
             cand = cand.where(F.col("lab.cost") <= max_cost)
-        cb = cand.groupBy(*keys, "vertex").agg(F.min("lab").alias("lab"))
-        old = best_so_far().withColumnRenamed("lab", "__old")
-        improved = cut_lineage(cb.join(old, [*keys, "vertex"], "left")
-                               .where(F.col("__old").isNull() | (F.col("lab") < F.col("__old"))).drop("__old"))
-        if improved.limit(1).count() == 0:
-            return cut_lineage(best_so_far())
+        if limits is not None:
+            cand = within_limits(cand, limits)
+        # Candidates and earlier labels meet in one aggregate: a candidate improves if it beats them all.
+        old = reduce(DataFrame.unionByName, [table.rows for table in found])
+        both = cand.select("*", F.lit(True).alias("new")).unionByName(old.select("*", F.lit(False).alias("new")))
+        best = both.groupBy(*keys, "vertex").agg(F.min(F.when(F.col("new"), F.col("lab"))).alias("lab"),
+                                                 F.min(F.when(~F.col("new"), F.col("lab"))).alias("__old"))
+        improved = store_table(best.where(F.col("lab").isNotNull() & (F.col("__old").isNull() | (F.col("lab") < F.col("__old"))))
+                               .drop("__old"), "path-labels")
         found.append(improved)
+        if not improved.facts["rows"]:
+            return merged().rows
         if len(found) > COMPACT_EVERY:
-            found[:] = [cut_lineage(best_so_far())]
-        frontier = improved
+            # The frontier is read once more, so it outlives the merge.
+            last = found.pop()
+            found[:] = [merged(), last]
+        frontier = improved.rows
     raise RuntimeError(f"path search did not settle within {max_rounds} rounds")
 
 
+def within_limits(labels: DataFrame, limits: DataFrame) -> DataFrame:
+    """Labels whose cost does not exceed ``most`` of their vertex."""
+    on = [c for c in limits.columns if c != "most"]
+    return labels.join(limits, on).where(F.col("lab.cost") <= F.col("most")).drop("most")
+
+
 def violated_keys(best: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
     """Searches whose labels break the triangle inequality on some edge.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 # Centroids compared with a batch of trips at once.
-ZONE_BLOCK = 64
+ZONE_BLOCK = 512
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -55,18 +55,19 @@ def nearest_zone_expr(centroids: list[tuple[int, float, float]], lat, lon) -> Co
     def nearest(la: pd.Series, lo: pd.Series) -> pd.Series:
         a = la.to_numpy(dtype=np.float64, na_value=np.nan)
         o = lo.to_numpy(dtype=np.float64, na_value=np.nan)
+        missing = np.isnan(a) | np.isnan(o)
+        a, o = np.where(missing, 0.0, a), np.where(missing, 0.0, o)
         least, place = np.full(len(a), np.inf), np.zeros(len(a), dtype=np.int64)
         for first in range(0, len(ids), ZONE_BLOCK):
             block = slice(first, first + ZONE_BLOCK)
-            d2 = (a[:, None] - zlat[block]) ** 2 + (o[:, None] - zlon[block]) ** 2
-            d2 = np.where(np.isnan(d2), np.inf, d2)
+            d2, north = o[:, None] - zlon[block], a[:, None] - zlat[block]
+            np.square(d2, out=d2)
+            d2 += np.square(north, out=north)
             near = d2.argmin(axis=1)
             found = d2[np.arange(len(a)), near]
             closer = found < least
             least[closer], place[closer] = found[closer], first + near[closer]
-        best = pd.array(ids[place], dtype="Int32")
-        best[np.isnan(a) | np.isnan(o)] = pd.NA
-        return pd.Series(best)
+        return pd.Series(pd.arrays.IntegerArray(ids[place], missing))
 
     return nearest(lat.cast("double"), lon.cast("double"))
 

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -89,3 +91,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = df.checkpoint(eager=True)
     df.unpersist()
     return out
+
+
+class StoredTable(NamedTuple):
+    """A table written to the shared folder. ``facts`` holds what was counted while writing."""
+
+    rows: DataFrame
+    path: str
+    facts: dict
+
+
+def store_table(df: DataFrame, name: str, **facts: Column) -> StoredTable:
+    """Write ``df`` once and return it as read from there.
+
+    ``facts`` are aggregates over its rows, ``rows`` among them always. They come from the
+    writing job itself, so that a loop learns how far it is without another job."""
+    spark, seen = df.sparkSession, Observation()
+    path = new_output_dir(spark, name)
+    counted = [F.count(F.lit(1)).alias("rows"), *(fact.alias(key) for key, fact in facts.items())]
+    df.observe(seen, *counted).write.parquet(path)
+    return StoredTable(spark.read.schema(df.schema).parquet(path), path, seen.get)
+
+
+def drop_tables(spark: SparkSession, tables: list[StoredTable]) -> None:
+    """Delete tables that :func:`store_table` wrote and that nothing reads any more."""
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -172,3 +172,13 @@ def test_search_effort_counts_vertices_up_to_the_target(spark):
     assert (out[1].popularity_rank, out[1].requests, out[1].targets) == (1, 3, 3)
     assert (out[1].mean_explored, out[1].separate_explored, out[1].shared_explored) == (3.0, 9, 5)
     assert (out[99].popularity_rank, out[99].separate_explored) == (2, 0)
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    n, rounds = 1000, []
+    order = random.Random(2).sample(range(n), n)
+    chain = [(a, b, 1, 1) for a, b in itertools.pairwise(order)] + [(5000, 5001, 1, 1), (5001, 5000, 1, 1), (5000, 5000, 1, 1)]
+    monkeypatch.setattr(graph, "drop_tables", lambda spark, tables: rounds.append(len(tables)))
+    found = graph.connected_components(verts_df(spark, [*range(n), 5000, 5001, 6000]), edges_df(spark, chain))
+    assert dict(found.collect()) == dict.fromkeys(range(n), 0) | {5000: 5000, 5001: 5000, 6000: 6000}
+    assert len(rounds) <= 12
