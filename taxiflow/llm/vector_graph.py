@@ -1,11 +1,14 @@
-"""Near-duplicate vectors found by comparing all pairs within overlapping shards.
+"""Near-duplicate vectors found by range search in a robust-pruned neighbour graph.
 
 Vectors of one label are dealt to overlapping shards, each to its nearest pivots. How
 many those are is measured: a sample of vectors is compared with all others of its
 label, and the overlap, ``OVERLAP`` at least, is raised until ``LEAST_RECALL`` of the
-links found there lie within shards. Within a shard every pair is compared exactly, block by block, so a link
-always counts for both of its vectors. A pair that shares several shards counts in
-the first of them only.
+links found there lie within shards. Each shard builds a pruned graph of its vectors, and
+the neighbour lists that a vector got in its shards are joined. Every vector is then searched
+for in its shards, from the medoids on and through all vectors in range, and the recall of each
+search is audited (see ``pruned_graph``). Links are confirmed by their exact cosine and
+count for both of their vectors, whichever found the other. A pair that shares several
+shards counts in the first of them only.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
+from taxiflow.llm.pruned_graph import RangeSearch, pruned_neighbours
 from taxiflow.llm.storage import stored
 
 LEAST_COSINE = 0.93
@@ -142,17 +146,44 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.stack([np.frombuffer(v) for v in column.to_pylist()])
 
 
+def _shard_graph(group: pa.Table) -> pa.Table:
+    """Neighbours of each vector in the pruned graph of one block of a shard, in both directions."""
+    ids, places = group.column("id").to_numpy(), pruned_neighbours(_matrix(group.column("vector")))
+    own, k = np.nonzero(places >= 0)
+    return pa.table({"id": np.r_[ids[own], ids[places[own, k]]], "near": np.r_[ids[places[own, k]], ids[own]]})
+
+
+def _places(ids: np.ndarray, near: list[list[int]]) -> np.ndarray:
+    """Neighbour lists as positions in ``ids``; -1 stands for vectors of other blocks and fills short lists."""
+    lists = np.full((len(near), max(map(len, near), default=0) or 1), -1, np.int64)
+    for row, own in zip(lists, near):
+        row[:len(own)] = own
+    order = np.argsort(ids)
+    at = order[np.minimum(np.searchsorted(ids, lists, sorter=order), len(ids) - 1)]
+    return np.where(ids[at] == lists, at, -1)
+
+
 def _compare(group: pa.Table) -> pa.Table:
-    """Compare all pairs between two blocks of a shard, or within one.
+    """Search the vectors of one block of a shard in the graph of another, or of the same.
 
     Returns each vector's number of links here and the smallest id that it reaches
     through them.
     """
     shard, a, b = (group.column(c)[0].as_py() for c in ("shard", "a", "b"))
     ids, vectors, copies = group.column("id").to_numpy(), _matrix(group.column("vector")), group.column("copies").to_numpy()
-    block = group.column("block").to_numpy()
+    block, near = group.column("block").to_numpy(), group.column("near").to_pylist()
     ours, theirs = np.flatnonzero(block == a), np.flatnonzero(block == b)
-    left, right = np.nonzero(vectors[ours] @ vectors[theirs].T >= LEAST_COSINE)
+
+    def found(queries: np.ndarray, among: np.ndarray) -> np.ndarray:
+        graph = _places(ids[among], [near[i] or [] for i in among.tolist()])
+        return RangeSearch(vectors[queries], vectors[among], graph, LEAST_COSINE).links(LEAST_RECALL)
+
+    if not ours.size or not theirs.size:
+        linked = np.zeros((ours.size, theirs.size), bool)
+    else:
+        linked = found(ours, theirs)
+        linked |= linked.T if a == b else found(theirs, ours).T
+    left, right = np.nonzero(linked)
     left, right = ours[left], theirs[right]
     if a == b:
         left, right = left[left < right], right[left < right]
@@ -192,7 +223,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     placed = places.join(sizes, ["space", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    searched = stored(placed.select("space", "shard", "block", "id", "copies", "vector", "shards", F.explode(tasks).alias("task"))
+    graph = stored(placed.groupBy("space", "shard", "block").applyInArrow(_shard_graph, "id bigint, near bigint")
+                   .groupBy("id").agg(F.collect_set("near").alias("near")), "neighbour-lists")
+    placed = placed.join(graph, "id", "left")
+    searched = stored(placed.select("space", "shard", "block", "id", "copies", "vector", "shards", "near", F.explode(tasks).alias("task"))
                       .select("*", "task.a", "task.b").drop("task")
                       .groupBy("space", "shard", "a", "b").applyInArrow(_compare, "id bigint, n bigint, reach bigint"), "vector-links")
     links = connected_components(searched.select(F.col("id").alias("u"), F.col("reach").alias("v")))
