@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 
-DEGREE = 20
+DEGREE = 12
 DETOUR = 1.2
-MEDOIDS = 8
-GREEDY_STEPS = 12
+MEDOIDS = 4
+GREEDY_STEPS = 3
+PAIRS_AT_ONCE = 1 << 15
 AUDITED_QUERIES = 48
 
 
@@ -47,10 +48,14 @@ def medoids(vectors: np.ndarray) -> np.ndarray:
 
 
 class RangeSearch:
-    """Finds for every query the vectors of a graph whose cosine is ``least`` or more."""
+    """Finds for every query the vectors of a graph whose cosine is ``least`` or more.
 
-    def __init__(self, queries: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, least: float) -> None:
-        self.queries, self.vectors, self.neighbours, self.least = queries, vectors, neighbours, least
+    ``known`` lists places of the graph that each query is already joined to (-1 for none);
+    the search starts from them as well as from the medoids.
+    """
+
+    def __init__(self, queries: np.ndarray, known: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, least: float) -> None:
+        self.queries, self.known, self.vectors, self.neighbours, self.least = queries, known, vectors, neighbours, least
         self.cosine = np.full((len(queries), len(vectors)), -np.inf)
         self.waiting = np.full((len(queries), len(vectors)), -np.inf)
 
@@ -60,13 +65,15 @@ class RangeSearch:
         query, place = np.divmod(pairs, len(self.vectors))
         new = np.isneginf(self.cosine[query, place])
         query, place = query[new], place[new]
-        for first in range(0, query.size, 1 << 16):
-            q, p = query[first:first + (1 << 16)], place[first:first + (1 << 16)]
+        for first in range(0, query.size, PAIRS_AT_ONCE):
+            q, p = query[first:first + PAIRS_AT_ONCE], place[first:first + PAIRS_AT_ONCE]
             self.cosine[q, p] = self.waiting[q, p] = np.einsum("ij,ij->i", self.queries[q], self.vectors[p])
 
     def expand(self, query: np.ndarray, place: np.ndarray) -> None:
         self.waiting[query, place] = -np.inf
-        self.visit(np.repeat(query, self.neighbours.shape[1]), self.neighbours[place].ravel())
+        for first in range(0, query.size, PAIRS_AT_ONCE):
+            q, p = query[first:first + PAIRS_AT_ONCE], place[first:first + PAIRS_AT_ONCE]
+            self.visit(np.repeat(q, self.neighbours.shape[1]), self.neighbours[p].ravel())
 
     def walk(self, steps: int) -> None:
         """Follow the best open vector of each query, then everything that lies in range."""
@@ -87,6 +94,7 @@ class RangeSearch:
         sample = random.permutation(len(self.queries))[:AUDITED_QUERIES]
         truth = self.queries[sample] @ self.vectors.T >= self.least
         starts, steps = medoids(self.vectors), GREEDY_STEPS
+        self.visit(np.repeat(np.arange(len(self.queries)), self.known.shape[1]), self.known.ravel())
         while True:
             self.visit(np.repeat(np.arange(len(self.queries)), starts.size), np.tile(starts, len(self.queries)))
             self.walk(steps)

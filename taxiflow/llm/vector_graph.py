@@ -150,7 +150,10 @@ def _shard_graph(group: pa.Table) -> pa.Table:
     """Neighbours of each vector in the pruned graph of one block of a shard, in both directions."""
     ids, places = group.column("id").to_numpy(), pruned_neighbours(_matrix(group.column("vector")))
     own, k = np.nonzero(places >= 0)
-    return pa.table({"id": np.r_[ids[own], ids[places[own, k]]], "near": np.r_[ids[places[own, k]], ids[own]]})
+    one, other = np.r_[own, places[own, k]], np.r_[places[own, k], own]
+    order = np.argsort(one, kind="stable")
+    ends = np.r_[0, np.cumsum(np.bincount(one, minlength=len(ids)))].astype(np.int32)
+    return pa.table({"id": ids, "near": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[other[order]]))})
 
 
 def _places(ids: np.ndarray, near: list[list[int]]) -> np.ndarray:
@@ -175,8 +178,8 @@ def _compare(group: pa.Table) -> pa.Table:
     ours, theirs = np.flatnonzero(block == a), np.flatnonzero(block == b)
 
     def found(queries: np.ndarray, among: np.ndarray) -> np.ndarray:
-        graph = _places(ids[among], [near[i] or [] for i in among.tolist()])
-        return RangeSearch(vectors[queries], vectors[among], graph, LEAST_COSINE).links(LEAST_RECALL)
+        known, graph = (_places(ids[among], [near[i] for i in of.tolist()]) for of in (queries, among))
+        return RangeSearch(vectors[queries], known, vectors[among], graph, LEAST_COSINE).links(LEAST_RECALL)
 
     if not ours.size or not theirs.size:
         linked = np.zeros((ours.size, theirs.size), bool)
@@ -223,8 +226,8 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     placed = places.join(sizes, ["space", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    graph = stored(placed.groupBy("space", "shard", "block").applyInArrow(_shard_graph, "id bigint, near bigint")
-                   .groupBy("id").agg(F.collect_set("near").alias("near")), "neighbour-lists")
+    graph = stored(placed.groupBy("space", "shard", "block").applyInArrow(_shard_graph, "id bigint, near array<bigint>")
+                   .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "neighbour-lists")
     placed = placed.join(graph, "id", "left")
     searched = stored(placed.select("space", "shard", "block", "id", "copies", "vector", "shards", "near", F.explode(tasks).alias("task"))
                       .select("*", "task.a", "task.b").drop("task")
