@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxiflow.llm.storage import stored
+
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 ROWS_PER_LANGUAGE = 500
-MOST_LANGUAGES = 256
+TRAINING_TEXTS = 20_000
 EPOCHS = 6
 RATE = 0.5
 FULL_EVIDENCE_BYTES = 100
@@ -103,12 +105,15 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
-    """About ``ROWS_PER_LANGUAGE`` distinct texts of each language, chosen by the digest of the text."""
+    """Distinct texts of every language, chosen by the digest of the text.
+
+    Each language has about ``ROWS_PER_LANGUAGE``, or an equal share of ``TRAINING_TEXTS`` if that is less."""
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     distinct = known.select("lang", F.xxhash64("text").alias("digest")).distinct()
-    counts = distinct.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    counts = stored(distinct.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
+    wanted = min(float(ROWS_PER_LANGUAGE), TRAINING_TEXTS / max(counts.count(), 1))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return (known.join(F.broadcast(counts), "lang").filter(draw < F.lit(float(ROWS_PER_LANGUAGE)) / F.col("n"))
+    return (known.join(counts, "lang").filter(draw < F.lit(wanted) / F.col("n"))
             .select("lang", "text").distinct().select("lang", F.col("text").cast("binary").alias("text"), (F.crc32("text") % 4 == 0).alias("held_back"))
             .mapInArrow(_features, "lang string, held_back boolean, noise boolean, buckets binary, shares binary"))
 
@@ -116,8 +121,8 @@ def _training_rows(labelled: DataFrame) -> DataFrame:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit a model on ``labelled(text, lang)``; rows without text or language are passed over.
 
-    The driver receives at most a few thousand rows of bounded size, the subword
-    shares of the sampled texts. Without labelled rows every text is rejected.
+    The driver receives the subword shares of about ``TRAINING_TEXTS`` texts at most, rows
+    of bounded size. Without labelled rows every text is rejected.
     """
     rows = sorted(_training_rows(labelled).collect(), key=lambda r: (r.lang, len(r.buckets), r.buckets))
     noise, rows = [r for r in rows if r.noise], [r for r in rows if not r.noise]

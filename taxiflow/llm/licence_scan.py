@@ -1,10 +1,10 @@
 """Licence texts and notices found by the digest of their canonical form.
 
-A text is brought into one spelling: lower case, no copyright lines, no punctuation,
+A text is brought into one spelling: lower case, no copyright notices, no punctuation,
 one space between words, and one form for words that licences spell in several
 ways. Its digest is then joined with the digests of known licences. Compared are
 whole units, the full text of a document and each of its lines, never parts of
-them. Only DataFrame functions are used.
+them. Where the lines of a full text end makes no difference. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -50,17 +50,34 @@ EQUIVALENT_SPELLINGS = [
 ]
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in one spelling, equal for licences that differ in layout, holder or variant only."""
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[\s/*#;-]*(copyright|\(c\)|©).*$", " ")
-    words = F.regexp_replace(words, r"[^\p{L}\p{N}\n]+", " ")
+#: The start of a copyright notice, as opposed to a sentence that begins with the word.
+COPYRIGHT_NOTICE = r"(?i)^[\s/*#;-]*(copyright\W+(c\W|©|year|yyyy|\d{4})|copyright\b.{0,80}\b(19|20)\d\d\b|\(c\)|©)"
+
+
+def _one_spelling(text: Column) -> Column:
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for pattern, form in EQUIVALENT_SPELLINGS:
         words = F.regexp_replace(words, pattern, form)
-    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return words
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in one spelling, without empty ones and copyright notices."""
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: ~line.rlike(COPYRIGHT_NOTICE))
+    words = F.split(_one_spelling(F.array_join(lines, "\n")), "\n")
+    return F.filter(F.transform(words, lambda line: F.trim(line)), lambda line: line != "")
+
 
+def canonical_text(text: Column) -> Column:
+    """A whole text in one spelling, equal for licences that differ in line breaks, layout, holder or variant only.
 
-def _whole(lines: str) -> Column:
-    return F.sha2(F.concat_ws(" ", lines), 256)
+    Paragraphs that begin with a copyright notice are left out. They end at blank lines,
+    or with each line where a text has no blank lines."""
+    text = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n"), F.lit(" \n"))
+    parts = F.when(text.rlike(r"\n[ \t]*\n"), F.split(text, r"\n[ \t]*\n")).otherwise(F.split(text, "\n"))
+    kept = F.array_join(F.filter(parts, lambda part: ~part.rlike(COPYRIGHT_NOTICE)), " ")
+    words = _one_spelling(F.regexp_replace(kept, r"\s+", " "))
+    return F.trim(F.regexp_replace(words, " +", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -71,8 +88,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     texts += [(licence, f"{opening} {name}") for licence, names in LICENCE_NAMES.items()
               for name in names for opening in NOTICE_OPENINGS]
     known = spark.createDataFrame(texts, "licence string, text string")
-    return (known.select("licence", canonical_lines(F.col("text")).alias("lines"))
-            .groupBy(_whole("lines").alias("digest")).agg(F.min("licence").alias("licence")))
+    return (known.groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest")).agg(F.min("licence").alias("licence")))
 
 
 def licences_found(docs: DataFrame) -> DataFrame:
@@ -83,9 +99,9 @@ def licences_found(docs: DataFrame) -> DataFrame:
     null or empty text has none. Repeated rows give repeated results, other columns
     are ignored, and an empty table gives an empty result.
     """
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    lines = docs.select("doc_id", F.sha2(canonical_text(F.col("text")), 256).alias("whole"), canonical_lines(F.col("text")).alias("lines"))
     each = F.array_distinct(F.transform("lines", lambda line: F.sha2(line, 256)))
-    units = (lines.select("doc_id", _whole("lines").alias("whole"), each.alias("each"))
+    units = (lines.select("doc_id", "whole", each.alias("each"))
              .select("doc_id", "whole", F.explode(F.array_union("each", F.array("whole"))).alias("digest")))
     found = (units.join(F.broadcast(known_licences(docs.sparkSession)), "digest").groupBy("doc_id")
              .agg(F.max(F.when(F.col("digest") == F.col("whole"), F.col("licence"))).alias("text_licence"),

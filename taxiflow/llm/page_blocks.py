@@ -18,6 +18,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 #: Elements whose content is never text of the page.
 UNSEEN_TAGS = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 
+#: Elements that may stand in a page's head; any other one ends a head that is still open.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+
 #: Elements whose start ends an open element of the same name.
 REPEATED_TAGS = frozenset("li dd dt tr td th option".split())
 
@@ -58,8 +61,12 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self._stack = [_Element("", frozenset(), False, False)]
         self._open: Block | None = None
+        self._in_head = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._in_head and tag not in HEAD_TAGS and self._stack[-1].tag in ("head", "title"):
+            self._end("head", through=True)
+        self._in_head = tag == "head" or self._in_head and any(e.tag == "head" for e in self._stack)
         if tag in BLOCK_TAGS:
             self._open = None
             self._end("p", through=False)

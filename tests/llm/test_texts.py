@@ -1,12 +1,14 @@
 """Languages, boilerplate lines, licences, page texts and the whole pipeline."""
 
 import os
+import textwrap
 
 from taxiflow.llm import language_id, queries
 from taxiflow.llm.labelled_pages import labelled_pages
 from taxiflow.llm.language_id import identify_languages, shuffled_letters, train_language_model, with_known_language
 from taxiflow.llm.licence_scan import licences_found
 from taxiflow.llm.line_dedup import without_boilerplate
+from taxiflow.llm.page_blocks import page_blocks
 from taxiflow.llm.page_text import page_texts, train_block_model
 
 
@@ -82,6 +84,35 @@ def test_long_licences_are_known_by_their_whole_text(spark):
     assert [found[i] for i in range(len(found))] == [*names, "Apache-2.0", None]
 
 
+def wrapped(text, width):
+    """``text`` with new line breaks inside its paragraphs."""
+    parts = [" ".join(part.split()) for part in text.strip().split("\n\n")]
+    return "\n\n".join(textwrap.fill(part, width, break_long_words=False, break_on_hyphens=False) if width else part for part in parts)
+
+
+def test_line_breaks_do_not_hide_a_licence(spark):
+    from importlib.resources import files
+    texts = {path.name: path.read_text("utf-8") for path in files("taxiflow.llm").joinpath("licences").iterdir() if path.name.endswith(".txt")}
+    copies = [(name, wrapped(text, width)) for name, text in texts.items() for width in (60, 72, 80, 100, 0)]
+    changed = [(None, wrapped(text, 72) + " Not for use on Sundays.") for text in texts.values()]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(copies + changed)], "doc_id bigint, text string")
+    found = {r.doc_id: r.text_licence for r in licences_found(docs).collect()}
+    assert [found[i] for i in range(len(found))] == [name and name.removesuffix(".txt").removesuffix("-header") for name, _ in copies + changed]
+
+
+def test_every_language_is_learned(spark):
+    """300 made-up languages, each with words of its own."""
+    words = ["".join(chr(97 + (i * 7 + k * k * (i % 11 + 1)) % 26) for k in range(6)) + chr(97 + i % 26) + chr(97 + i // 26) for i in range(300)]
+    labelled = spark.createDataFrame([(f"{word} {word}{k} " * 4, f"l{i}") for i, word in enumerate(words) for k in range(3)], "text string, lang string")
+    assert len(train_language_model(labelled).languages) == 300
+
+
+def test_a_head_may_end_in_three_ways():
+    rest = "<p>The text.</p></body></html>"
+    heads = ["<html><head><title>T</title></head><body>", "<html><head><title>T</title><body>", "<html><head><title>T</title><script>x</script>"]
+    assert [[text for text, *_ in page_blocks(head + rest)] for head in heads] == [["The text."]] * 3
+
+
 def test_page_texts(spark):
     model = train_block_model(labelled_pages(300))
     html = """<body><nav><a href=/a>Home</a></nav><div class="ad">Buy this.</div><article><h1>The &amp; title</h1>
