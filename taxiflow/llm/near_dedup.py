@@ -6,9 +6,12 @@ thus need 48 minimum hashes instead of 528. Two documents meet in a table when t
 of their collections agree. There are as many collections as it takes for this to
 happen to ``LEAST_MET`` of the pairs at the similarity asked for: 12 at 0.85, 16 at 0.8.
 
-Documents that meet, directly or through others, form a group. Inside a group
-every pair is compared on its full shingle sets, block by block, and only the
-links that hold connected documents together leave a task.
+Documents that meet are compared on their full shingle sets, but none that are
+already known to be connected. Under every key, all documents are first compared
+with one hub, the document that has the most company over all its keys: that is
+the text from which the other copies were made, if it is there. This connects most
+groups of copies with one comparison per document. Documents that still meet others
+of another component are then compared with those, block by block.
 """
 
 from __future__ import annotations
@@ -85,26 +88,11 @@ def _table_keys(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key, a link between each document and the one before it under the same key."""
-    last_key, last_id = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.r_[last_key, batch.column("key").to_numpy()]
-        ids = np.r_[last_id, batch.column("id").to_numpy()]
-        same = keys[1:] == keys[:-1]
-        links = np.unique(np.stack([ids[1:][same], ids[:-1][same]], axis=1), axis=0)
-        last_key, last_id = keys[-1:], ids[-1:]
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["u", "v"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, starts = shingle_hashes(batch.column("text"))
         sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary()), batch.column("places")],
-                                         ["id", "shingles", "places"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
 def _similar(sets: list[np.ndarray], similar_percent: int) -> np.ndarray:
@@ -142,26 +130,88 @@ def _confirmed(similar_percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _grouped_links(docs: DataFrame, meetings: DataFrame, similar_percent: int) -> DataFrame:
-    """Compare all pairs within each group of documents that meet, on their whole texts.
+def _similar_to_hub(similar_percent: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Links between a hub and those documents of one of its blocks that reach the similarity."""
+    def run(place: tuple, block: pa.Table) -> pa.Table:
+        hub, ids = place[0].as_py(), block.column("id").to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+        own = sets[int(np.argmax(ids == hub))]
+        common = np.array([(own[np.minimum(np.searchsorted(own, s), own.size - 1)] == s).sum() for s in sets])
+        union = np.array([s.size for s in sets]) + own.size - common
+        linked = ids[(100 * common >= similar_percent * union) & (ids != hub)]
+        return pa.table({"u": linked, "v": np.full(linked.size, hub)})
+    return run
+
+
+def _with_hubs(tables: DataFrame) -> DataFrame:
+    """Add to ``tables(key, id)`` the hub of each key; keys with a single document are left out."""
+    sizes = tables.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(tables.join(sizes, "key"), "shared-keys")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = (shared.join(company, "id").groupBy("key")
+            .agg(F.max(F.struct("company", (-F.col("id")).alias("least"))).alias("first")))
+    return stored(shared.join(hubs.select("key", (-F.col("first.least")).alias("hub")), "key").select("key", "id", "hub"), "hubs")
+
 
-    A group above ``GROUP_BLOCK`` documents is split into blocks, and each pair of
-    blocks is a task's work of its own, so no task holds more than two blocks.
+def _hub_links(sets: DataFrame, tables: DataFrame, similar_percent: int) -> DataFrame:
+    """Compare each document with the hubs of its keys, at most about ``GROUP_BLOCK`` documents in a task's group."""
+    pairs = tables.filter("id <> hub").select("id", "hub").distinct()
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
+    members = pairs.join(blocks, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    hubs = blocks.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return (sets.join(members.unionByName(hubs), "id").groupBy("hub", "block")
+            .applyInArrow(_similar_to_hub(similar_percent), "u bigint, v bigint"))
+
+
+def _unsettled(tables: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``tables`` under keys where documents other than the hub belong to several components."""
+    part = F.coalesce("component_id", "id")
+    others = tables.filter("id <> hub").join(components, "id", "left").select("key", "id", part.alias("part"))
+    mixed_keys = others.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("key")
+    return others.join(mixed_keys, "key")
+
+
+def _links_between_parts(sets: DataFrame, unsettled: DataFrame, similar_percent: int) -> DataFrame:
+    """Compare documents that meet under a key of ``unsettled(key, id, part)`` and belong to different parts.
+
+    Documents that meet, directly or through others, form a group. A part of
+    ``GROUP_BLOCK`` documents or more has blocks of its own, which are never compared
+    with each other; smaller parts share blocks. Each pair of blocks is a task's work
+    of its own, so no task holds more than two blocks.
     """
-    groups = connected_components(meetings)
-    groups = groups.unionByName(groups.select(F.col("component_id").alias("id"), "component_id").distinct())
-    sizes = stored(groups.groupBy("component_id").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks")), "group-sizes")
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    places = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                         lambda other: F.struct(F.col("component_id").alias("g"), F.least(block, other).alias("a"),
-                                                F.greatest(block, other).alias("b")))
-    members = groups.join(sizes, "component_id").select(F.col("id").alias("doc_id"), places.alias("places"))
-    sets = docs.join(members, "doc_id").mapInArrow(
-        _sets, "id bigint, shingles binary, places array<struct<g:bigint,a:bigint,b:bigint>>")
-    return (sets.select("id", "shingles", F.explode("places").alias("place"))
+    anchors = unsettled.groupBy("key").agg(F.min("id").alias("v"))
+    groups = connected_components(unsettled.join(anchors, "key").select(F.col("id").alias("u"), "v"))
+    members = (unsettled.select("id", "part").distinct().join(groups, "id", "left")
+               .select("id", "part", F.coalesce("component_id", "id").alias("g")))
+    parts = members.groupBy("g", "part").agg(F.count("*").alias("n"))
+    parts = parts.withColumn("large", F.when(F.col("n") >= GROUP_BLOCK, F.col("part")))
+    blocks = parts.groupBy("g", "large").agg(F.ceil(F.sum("n") / GROUP_BLOCK).alias("blocks"))
+    layout = (blocks.select("g", "large", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
+              .groupBy("g").agg(F.collect_list(F.struct("large", F.xxhash64("large", "i").alias("block"))).alias("layout")))
+    own = F.xxhash64("large", F.pmod(F.xxhash64("id"), "blocks"))
+    others = F.filter("layout", lambda b: b["large"].isNull() | F.col("large").isNull() | (b["large"] != F.col("large")))
+    places = F.transform(others, lambda b: F.struct(F.col("g"), F.least(own, b["block"]).alias("a"),
+                                                    F.greatest(own, b["block"]).alias("b")))
+    placed = (members.join(parts.select("g", "part", "large"), ["g", "part"])
+              .join(blocks.select("g", F.col("large").alias("whose"), "blocks"), "g").filter("large <=> whose")
+              .join(layout, "g").select("id", places.alias("places")))
+    return (sets.join(placed, "id").select("id", "shingles", F.explode("places").alias("place"))
             .groupBy("place").applyInArrow(_confirmed(similar_percent), "u bigint, v bigint"))
 
 
+def _components(docs: DataFrame, tables: DataFrame, similar_percent: int) -> DataFrame:
+    """Components of the documents of ``tables(key, id)`` by links confirmed on whole texts."""
+    tables = _with_hubs(tables)
+    sets = stored(docs.join(tables.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
+    links = stored(_hub_links(sets, tables, similar_percent), "hub-links")
+    components = connected_components(links)
+    unsettled = stored(_unsettled(tables, components), "unsettled-keys")
+    if unsettled.isEmpty():
+        return components
+    return connected_components(links.unionByName(_links_between_parts(sets, unsettled, similar_percent)))
+
+
 def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Components of documents whose shingle sets are alike to ``similar_percent`` or more.
 
@@ -169,22 +219,22 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
     ``doc_id, n_shingles, component_id, kept``, where ``component_id`` is the
     smallest ``doc_id`` reachable through links and the document with that id is
     kept. A document without words, or with a null text, has no shingles and links
-    with nothing. Other columns are ignored; an empty table gives an empty result.
+    with nothing. A row without an id joins the component of a row with the same
+    shingles, if there is one, and is kept otherwise; rows with the same id are linked
+    as one document. Other columns are ignored; an empty table gives an empty result.
     """
     docs, n_bands = docs.select(F.col("doc_id").cast("bigint"), "text"), collections_needed(similar_percent)
     signatures = stored(docs.mapInArrow(_signatures(n_bands), _SIGNATURE), "signatures")
     classes = stored(signatures.filter("set_id IS NOT NULL").groupBy("set_id")
-                     .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "shingle-sets")
+                     .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                     .filter("id IS NOT NULL"), "shingle-sets")
     keys = classes.select(F.col("id").alias("doc_id"), "bands").mapInArrow(_table_keys(n_bands), "key bigint, id bigint")
-    meetings = (keys.repartition("key").sortWithinPartitions("key", "id")
-                .mapInArrow(_meetings, "u bigint, v bigint").distinct())
-    links = _grouped_links(docs, meetings, similar_percent)
-    joined = stored(classes.join(connected_components(links), "id", "left")
+    joined = stored(classes.join(_components(docs, keys, similar_percent), "id", "left")
                     .filter("copies > 1 OR component_id IS NOT NULL")
                     .select("set_id", F.coalesce("component_id", "id").alias("component_id")), "set-components")
     found = signatures.join(joined, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from taxiflow.llm import vector_graph
+from taxiflow.llm import near_dedup, vector_graph
 from taxiflow.llm.components import connected_components
 from taxiflow.llm.exact_dedup import BLOCK_BYTES, exact_duplicates, without_copies
 from taxiflow.llm.near_dedup import near_duplicates, without_near_copies
@@ -71,6 +71,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(_docs(spark, texts).where("false")).count() == 0
 
 
+def test_near_duplicates_in_groups_of_several_blocks(spark, monkeypatch):
+    """Copies of one text that are alike only through it, beside texts that meet them without being alike."""
+    monkeypatch.setattr(near_dedup, "GROUP_BLOCK", 4)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+
+    def changed(words, n):
+        at = draw.randrange(len(words) - n)
+        return words[:at] + [f"new{draw.random()}" for _ in range(n)] + words[at + n:]
+
+    cousin = changed(base, 22)
+    texts = [" ".join(words) for words in
+             [changed(base, 10) for _ in range(20)] + [base] + [changed(base, 24) for _ in range(12)]
+             + [changed(cousin, 6) for _ in range(14)] + [cousin]]
+    sets = [_shingles(t) for t in texts]
+    reach = _smallest_reachable(len(texts), lambda i, j: 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]))
+    assert 3 < len(set(reach)) < len(texts) - 20
+    rows = {r.doc_id: r.component_id for r in near_duplicates(_docs(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == reach
+
+
+def test_near_duplicates_without_ids(spark):
+    docs = spark.createDataFrame([(None, "a b"), (7, "a b"), (None, "c d"), (8, "e f"), (8, "e f")], "doc_id bigint, text string")
+    rows = sorted((r.component_id or 0, r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect())
+    assert rows == [(0, 0, True), (7, 0, False), (7, 7, True), (8, 8, True), (8, 8, True)]
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(1).sample(range(1000), 60)
     links = [(a, b) for a, b in zip(ids, ids[1:])] + [(5000, 5000), (2000, 3000), (2000, 3000)]
