@@ -166,3 +166,21 @@ def route_summary(comparison: DataFrame) -> DataFrame:
         F.avg("distance").alias("mean_distance"), F.avg("duration").alias("mean_duration"),
         F.avg("efficiency").alias("mean_efficiency"), F.stddev_pop("distance").alias("std_distance"),
         F.count(F.lit(1)).alias("routes"))
+
+
+def route_time_errors(tested: DataFrame, drives: DataFrame) -> DataFrame:
+    """Estimate and error, in minutes, of every tested trip; both are null without a path.
+
+    ``drives(source, target, minutes)`` holds the fastest route's duration per pair of zones."""
+    known = drives.select(F.col("source").alias("PULocationID"), F.col("target").alias("DOLocationID"),
+                          F.col("minutes").alias("estimate_min"))
+    return tested.join(known, ["PULocationID", "DOLocationID"], "left").withColumn(
+        "error_min", F.col("estimate_min") - F.col("trip_duration_min"))
+
+
+def route_time_accuracy(errors: DataFrame) -> DataFrame:
+    """Accuracy of the estimated durations per pickup hour of day, and over all in a row without an hour."""
+    return (errors.withColumn("hour_of_day", F.hour("pickup_datetime")).rollup("hour_of_day")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("error_min").alias("routed"),
+                 F.avg(F.abs("error_min")).alias("mae_min"), F.avg("error_min").alias("bias_min"))
+            .where("trips > 0"))

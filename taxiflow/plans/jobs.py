@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiflow.functions.calendar import calendar_columns, day_period
-from taxiflow.operators import cleaning, demand as demand_ops, graph, routing, series as S
+from taxiflow.operators import cleaning, demand as demand_ops, fleet, graph, routing, series as S
 from taxiflow.operators import evaluation as ev
 from taxiflow.plans import inputs
 from taxiflow.plans.models import export_predictions
@@ -172,6 +172,48 @@ def departure_time_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "routes"))
 
 
+def _fastest_drives(edges: DataFrame, verts: DataFrame) -> DataFrame:
+    """Least total duration between all zones that ``edges`` connect, in hundredths of a minute."""
+    labels = routing.source_labels(verts.select(F.col("zone_id").alias("source")), edges, verts, "duration")
+    return labels.select("source", F.col("vertex").alias("target"), F.col("lab.dur").alias("hundredths"))
+
+
+def route_time_backtest_job(spark: SparkSession, folder: str, history: float = 0.8) -> DataFrame:
+    """Build the zone network from the first ``history`` of the clean trips and test how well
+    its fastest routes predict the durations of the later trips between different zones.
+
+    Trips at the very time of the cut are all tested, none is learned from. The estimate and
+    the error of every tested trip are stored."""
+    out = new_output_dir(spark, "route_time_backtest")
+    zones = inputs.zones(spark, folder)
+    inputs.clean_processed(spark, folder).select(
+        "id", "pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "trip_duration_min").write.parquet(
+        os.path.join(out, "clean_trips"))
+    clean = spark.read.parquet(os.path.join(out, "clean_trips"))
+    cut = (S.holdout_split(clean.select("id", "pickup_datetime"), history).where("split = 'validate'")
+           .agg(F.min("pickup_datetime").alias("cut")))
+    trips = clean.join(F.broadcast(cut))
+    edges = cut_lineage(graph.trip_edges(trips.where("pickup_datetime < cut"), zones, keep_extremes=False))
+    drives = _fastest_drives(edges, graph.vertices(zones)).withColumn("minutes", F.col("hundredths") / 100)
+    tested = trips.where("pickup_datetime >= cut AND PULocationID <> DOLocationID").drop("cut")
+    ev.route_time_errors(tested, drives).write.parquet(os.path.join(out, "estimates"))
+    return ev.route_time_accuracy(spark.read.parquet(os.path.join(out, "estimates")))
+
+
+def taxi_repositioning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan for every hour which spare taxis drive to the zones running short: as many as
+    possible, with the least total driving time. The moves are stored as a table."""
+    verts, edges = network(spark, folder)
+    out = new_output_dir(spark, "taxi_repositioning")
+    demand_ops.zone_flow_balance(inputs.clean_processed(spark, folder)).select("hour", "zone_id", "net").write.parquet(
+        os.path.join(out, "balance"))
+    balance = spark.read.parquet(os.path.join(out, "balance"))
+    drives = _fastest_drives(edges, verts).select(F.col("source").alias("from_zone"), F.col("target").alias("to_zone"),
+                                                  F.col("hundredths").alias("cost"))
+    fleet.repositioning_moves(balance, drives).write.parquet(os.path.join(out, "moves"))
+    return fleet.repositioning_summary(balance, spark.read.parquet(os.path.join(out, "moves")))
+
+
 def route_experiment_job(spark: SparkSession, folder: str, n_pairs: int = 20, seed: int = 42) -> DataFrame:
     """Draw up to 3n origin-destination pairs, keep the first n that can be routed, route
     them by each method, compare and summarise the methods, and record the run.

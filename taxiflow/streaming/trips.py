@@ -19,21 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.operators import cleaning, demand
+from taxiflow.operators.zones import zone_centroids
 from taxiflow.sources.schemas import TRIP_SCHEMA
 
+FILES_PER_BATCH = 1000
+
 PROCESSED_STREAM_COLUMNS = ["id", "pickup_datetime", "PULocationID", "DOLocationID",
                             "trip_duration_min", "trip_distance", "fare_amount"]
 
 
-def trip_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trip files under ``path`` as a stream. ``path`` may be a folder, a glob, or a
-    single Parquet file (watched as a one-file glob)."""
+    single Parquet file (watched as a one-file glob). A backlog of more than
+    ``files_per_batch`` files is read in several batches."""
     if path.endswith(".parquet") and not os.path.isdir(path):
         path = path[:-1] + "[t]"
-    reader = spark.readStream.schema(TRIP_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
@@ -43,8 +44,7 @@ def _batch_dir(base: str, batch_id: int) -> str:
 def start_zone_demand(stream: DataFrame, zones: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True):
     """Start the demand stream; partial counts go to ``sink``/batch=<id>."""
-    normalised = cleaning.normalize_trips(stream, zones)
-    kept = cleaning.clean(normalised)
+    kept = cleaning.clean_processed(stream, zones)
 
     def write(batch: DataFrame, batch_id: int):
         demand.zone_demand(batch).write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
@@ -63,9 +63,12 @@ def read_zone_demand(spark: SparkSession, sink: str) -> DataFrame:
 def start_trip_cleaning(stream: DataFrame, zones: DataFrame, processed: str, quarantine: str,
                         checkpoint: str, available_now: bool = True):
     """Start the cleaning stream: kept rows to ``processed``, failing rows with the
-    first rule they fail to ``quarantine``."""
+    first rule they fail to ``quarantine``. Without any zone no trip can be placed, and all fail."""
     normalised = cleaning.normalize_trips(stream, zones)
-    tagged = normalised.withColumn("failed_rule", cleaning.first_failed_rule(normalised))
+    rule = cleaning.first_failed_rule(normalised)
+    if not zone_centroids(zones):
+        rule = F.coalesce(rule, F.lit("pickup_zone"))
+    tagged = normalised.withColumn("failed_rule", rule)
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()

@@ -45,3 +45,29 @@ def test_stream_cleaning_quarantines_failures(spark, sf_small):
     assert ok.count() + bad.count() == total
     assert ok.count() == cleaning.clean_trips(inputs.trips(spark, sf_small), zones).count()
     assert bad.where(F.col("failed_rule").isNull()).count() == 0
+
+
+def test_stream_cleaning_resumes_and_writes_each_row_once(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    first, second = inputs.trips(spark, sf_small).randomSplit([0.5, 0.5], seed=4)
+    sinks = [os.path.join(work, name) for name in ("ok", "bad", "ck")]
+    for name, part in (("part0", first), ("part1", second)):
+        part.coalesce(1).write.parquet(os.path.join(work, "in", name))
+        st.start_trip_cleaning(st.trip_stream(spark, os.path.join(work, "in", "part*")), inputs.zones(spark, sf_small),
+                               *sinks).awaitTermination()
+    want = cleaning.clean_trips(inputs.trips(spark, sf_small), inputs.zones(spark, sf_small)).select("id")
+    got = st.read_sink(spark, sinks[0]).select("id")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_streams_without_zones_keep_no_trip(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    none = inputs.zones(spark, sf_small).where("false")
+    source = os.path.join(sf_small, "trip_records.parquet")
+    path = lambda name: os.path.join(work, name)
+    st.start_trip_cleaning(st.trip_stream(spark, source), none, path("ok"), path("bad"), path("ck")).awaitTermination()
+    assert st.read_sink(spark, path("ok")).isEmpty()
+    bad = st.read_sink(spark, path("bad"))
+    assert bad.count() == inputs.trips(spark, sf_small).count() and not bad.where("failed_rule = 'pickup_zone'").isEmpty()
+    st.start_zone_demand(st.trip_stream(spark, source), none, path("demand"), path("ck2")).awaitTermination()
+    assert st.read_zone_demand(spark, path("demand")).isEmpty()
