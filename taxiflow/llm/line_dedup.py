@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taxiflow.llm.storage import stored
 
 BOILERPLATE_RATIO = 0.05
-LEAST_PAGES = 5
+LEAST_PAGES = 2
 
 
 def _lines(text: str) -> Column:
@@ -28,7 +28,9 @@ def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, least_
     """Ids of the boilerplate lines of each site of ``pages(site, text)``, as ``(site, boilerplate)``.
 
     A page counts once however often it repeats a line. Blank lines never count.
-    ``least_pages`` pages must have the line, so that small sites keep their text.
+    ``least_pages`` pages must have the line: one that a site never repeats is no
+    boilerplate, however few pages the site has. Copies of a page repeat all of its
+    lines, so remove copies first where sites are small.
     A site has at most its mean number of lines per page divided by ``ratio``.
     """
     pages = pages.filter("site IS NOT NULL")

@@ -60,7 +60,7 @@ def test_lines_that_a_site_repeats_are_dropped(spark):
     docs = spark.createDataFrame(pages, "doc_id bigint, text string, source string").selectExpr("*", "1 AS site", "2 AS lines")
     rows = sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in without_boilerplate(docs).collect())
     assert rows[:40] == [(i, f"own line {i}\n", 4, 2) for i in range(40)]
-    assert rows[40:] == [*((40 + i, f"Menu\nother {i}", 2, 0) for i in range(4)), (50, "", 1, 0), (51, "Menu", 1, 0), (51, "Menu", 1, 0)]
+    assert rows[40:] == [*((40 + i, f"other {i}", 2, 1) for i in range(4)), (50, "", 1, 0), (51, "Menu", 1, 0), (51, "Menu", 1, 0)]
 
 
 def test_licences_by_text_and_by_line(spark):
