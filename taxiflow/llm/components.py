@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.llm.storage import stored
+from taxiflow.llm.storage import merged, stored
 
 
 def _toward_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -17,10 +17,10 @@ def _toward_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     if larger_only:
         sides = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = sides.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        moved = sides.filter("v > u").join(stored(least, "least-neighbours"), "u").select(F.col("v").alias("u"), "m")
+        moved = merged(sides.filter("v > u"), stored(least, "least-neighbours"), "u").select(F.col("v").alias("u"), "m")
     else:
         least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
-        moved = edges.join(least, "u").select(F.col("v").alias("u"), "m").unionByName(least)
+        moved = merged(edges, least, "u").select(F.col("v").alias("u"), "m").unionByName(least)
     return moved.filter("u > m").select("u", F.col("m").alias("v")).distinct()
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
 from taxiflow.llm.shingles import mixed, shingle_hashes
-from taxiflow.llm.storage import numbered, stored
+from taxiflow.llm.storage import merged, numbered, stored
 
 BAND_HASHES = 4
 LEAST_MET = 0.997
@@ -146,29 +146,29 @@ def _similar_to_hub(similar_percent: int) -> Callable[[tuple, pa.Table], pa.Tabl
 def _with_hubs(tables: DataFrame) -> DataFrame:
     """Add to ``tables(key, id)`` the hub of each key; keys with a single document are left out."""
     sizes = tables.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(tables.join(sizes, "key"), "shared-keys")
+    shared = stored(merged(tables, sizes, "key"), "shared-keys")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    hubs = (shared.join(company, "id").groupBy("key")
+    hubs = (merged(shared, company, "id").groupBy("key")
             .agg(F.max(F.struct("company", (-F.col("id")).alias("least"))).alias("first")))
-    return stored(shared.join(hubs.select("key", (-F.col("first.least")).alias("hub")), "key").select("key", "id", "hub"), "hubs")
+    return stored(merged(shared, hubs.select("key", (-F.col("first.least")).alias("hub")), "key").select("key", "id", "hub"), "hubs")
 
 
 def _hub_links(sets: DataFrame, tables: DataFrame, similar_percent: int) -> DataFrame:
     """Compare each document with the hubs of its keys, at most about ``GROUP_BLOCK`` documents in a task's group."""
     pairs = tables.filter("id <> hub").select("id", "hub").distinct()
     blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
-    members = pairs.join(blocks, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    members = merged(pairs, blocks, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     hubs = blocks.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return (sets.join(members.unionByName(hubs), "id").groupBy("hub", "block")
+    return (merged(sets, members.unionByName(hubs), "id").groupBy("hub", "block")
             .applyInArrow(_similar_to_hub(similar_percent), "u bigint, v bigint"))
 
 
 def _unsettled(tables: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``tables`` under keys where documents other than the hub belong to several components."""
     part = F.coalesce("component_id", "id")
-    others = tables.filter("id <> hub").join(components, "id", "left").select("key", "id", part.alias("part"))
+    others = merged(tables.filter("id <> hub"), components, "id", "left").select("key", "id", part.alias("part"))
     mixed_keys = others.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("key")
-    return others.join(mixed_keys, "key")
+    return merged(others, mixed_keys, "key")
 
 
 def _links_between_parts(sets: DataFrame, unsettled: DataFrame, similar_percent: int) -> DataFrame:
@@ -180,8 +180,8 @@ def _links_between_parts(sets: DataFrame, unsettled: DataFrame, similar_percent:
     of its own, so no task holds more than two blocks.
     """
     anchors = unsettled.groupBy("key").agg(F.min("id").alias("v"))
-    groups = connected_components(unsettled.join(anchors, "key").select(F.col("id").alias("u"), "v"))
-    members = (unsettled.select("id", "part").distinct().join(groups, "id", "left")
+    groups = connected_components(merged(unsettled, anchors, "key").select(F.col("id").alias("u"), "v"))
+    members = (merged(unsettled.select("id", "part").distinct(), groups, "id", "left")
                .select("id", "part", F.coalesce("component_id", "id").alias("g")))
     parts = members.groupBy("g", "part").agg(F.count("*").alias("n"))
     parts = parts.withColumn("large", F.when(F.col("n") >= GROUP_BLOCK, F.col("part")))
@@ -192,17 +192,17 @@ def _links_between_parts(sets: DataFrame, unsettled: DataFrame, similar_percent:
     others = F.filter("layout", lambda b: b["large"].isNull() | F.col("large").isNull() | (b["large"] != F.col("large")))
     places = F.transform(others, lambda b: F.struct(F.col("g"), F.least(own, b["block"]).alias("a"),
                                                     F.greatest(own, b["block"]).alias("b")))
-    placed = (members.join(parts.select("g", "part", "large"), ["g", "part"])
-              .join(blocks.select("g", F.col("large").alias("whose"), "blocks"), "g").filter("large <=> whose")
-              .join(layout, "g").select("id", places.alias("places")))
-    return (sets.join(placed, "id").select("id", "shingles", F.explode("places").alias("place"))
+    owned = merged(merged(members, parts.select("g", "part", "large"), ["g", "part"]),
+                   blocks.select("g", F.col("large").alias("whose"), "blocks"), "g").filter("large <=> whose")
+    placed = merged(owned, layout, "g").select("id", places.alias("places"))
+    return (merged(sets, placed, "id").select("id", "shingles", F.explode("places").alias("place"))
             .groupBy("place").applyInArrow(_confirmed(similar_percent), "u bigint, v bigint"))
 
 
 def _components(docs: DataFrame, tables: DataFrame, similar_percent: int) -> DataFrame:
     """Components of the documents of ``tables(key, id)`` by links confirmed on whole texts."""
     tables = _with_hubs(tables)
-    sets = stored(docs.join(tables.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(merged(docs, tables.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                   .mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
     links = stored(_hub_links(sets, tables, similar_percent), "hub-links")
     components = connected_components(links)
@@ -229,10 +229,10 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
                      .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
                      .filter("id IS NOT NULL"), "shingle-sets")
     keys = classes.select(F.col("id").alias("doc_id"), "bands").mapInArrow(_table_keys(n_bands), "key bigint, id bigint")
-    joined = stored(classes.join(_components(docs, keys, similar_percent), "id", "left")
+    joined = stored(merged(classes, _components(docs, keys, similar_percent), "id", "left")
                     .filter("copies > 1 OR component_id IS NOT NULL")
                     .select("set_id", F.coalesce("component_id", "id").alias("component_id")), "set-components")
-    found = signatures.join(joined, "set_id", "left")
+    found = merged(signatures, joined, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
@@ -247,6 +247,6 @@ def without_near_copies(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT)
     found = (near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), similar_percent)
              .select(F.col("doc_id").alias("row"), "component_id"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = (rows.select("row", "document.doc_id").join(found, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = (merged(rows.select("row", "document.doc_id"), found, "row").groupBy("component_id").agg(F.min(order).alias("first"))
             .select("first.row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    return merged(rows, kept, "row", "left_semi").select("document.*")

@@ -19,6 +19,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merged(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the documents.
+
+    Spark takes the output of a Python function for as small as its input, and files for as
+    large as they are compressed. It would therefore send large tables whole through the
+    driver; these are always sorted and merged.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Store ``docs`` as ``(row, document)``, each row with a number of its own that later reads find again.
 

@@ -92,6 +92,16 @@ def test_near_duplicates_in_groups_of_several_blocks(spark, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == reach
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[:k] + ["x"] + words[k + 1:]) for k in range(0, 100, 5)] + ["another text"]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        assert without_near_copies(_docs(spark, texts)).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_near_duplicates_without_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (7, "a b"), (None, "c d"), (8, "e f"), (8, "e f")], "doc_id bigint, text string")
     rows = sorted((r.component_id or 0, r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect())
