@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
-from taxiflow.llm.shingles import mixed, shingle_hashes
+from taxiflow.llm.shingles import mixed, shingle_hashes, small_batches
 from taxiflow.llm.storage import merged, numbered, stored
 
 BAND_HASHES = 4
@@ -58,7 +58,7 @@ def _bands(hashes: np.ndarray, starts: np.ndarray, n_bands: int) -> np.ndarray:
 
 def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, starts = shingle_hashes(batch.column("text"))
             full = np.diff(starts) > 0
             counts, names = np.zeros(len(batch), np.int64), [None] * len(batch)
@@ -89,7 +89,7 @@ def _table_keys(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, starts = shingle_hashes(batch.column("text"))
         sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])

@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 WINDOW_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20160101))
 _BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -73,6 +75,19 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]
         start = stop
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column between rows, so that each has ``BATCH_BYTES`` of text at most beside its largest row.
+
+    The hashes of a text take several times its memory."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // BATCH_BYTES
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(batch)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+
+
 def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a batch, and where each document's words begin (with the end)."""
     texts = texts.fill_null("").cast(pa.large_binary())

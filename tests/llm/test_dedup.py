@@ -5,11 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from taxiflow.llm import near_dedup, vector_graph
 from taxiflow.llm.components import connected_components
 from taxiflow.llm.exact_dedup import BLOCK_BYTES, exact_duplicates, without_copies
 from taxiflow.llm.near_dedup import near_duplicates, without_near_copies
+from taxiflow.llm.shingles import BATCH_BYTES, small_batches
 from taxiflow.llm.vector_graph import near_duplicate_vectors
 
 DOCS = "doc_id bigint, text string, row string, name bigint, places int"
@@ -102,6 +104,14 @@ def test_near_duplicates_send_no_table_through_the_driver(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_texts_are_hashed_in_small_batches():
+    texts = ["a" * (BATCH_BYTES // 4)] * 9 + [None, "", "b" * (2 * BATCH_BYTES), "c"]
+    parts = list(small_batches([pa.RecordBatch.from_pydict({"text": texts}), pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})]))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    sizes = [[len(t or "") for t in part.column("text").to_pylist()] for part in parts]
+    assert all(sum(own) - max(own) <= BATCH_BYTES for own in sizes)
+
+
 def test_near_duplicates_without_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (7, "a b"), (None, "c d"), (8, "e f"), (8, "e f")], "doc_id bigint, text string")
     rows = sorted((r.component_id or 0, r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect())
