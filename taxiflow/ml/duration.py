@@ -14,6 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxiflow.ml.rows import training_cache
 from taxiflow.operators.cleaning import duration_filter
 from taxiflow.operators.features import DURATION_FEATURES, trip_features
 from taxiflow.operators.series import holdout_split
@@ -49,7 +50,7 @@ def training_rows(trips: DataFrame, params: DurationParams) -> DataFrame:
 def fit_duration_model(trips: DataFrame, params: DurationParams | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split; returns the model and the cached labelled rows."""
     params = params or DurationParams()
-    rows = training_rows(trips, params).cache()
+    rows = training_cache(training_rows(trips, params))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=params.n_estimators,

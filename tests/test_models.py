@@ -2,9 +2,11 @@ import datetime as dt
 import math
 import random
 
+from conftest import trips_df
 from pyspark.sql import functions as F
 
 from taxiflow.ml import duration as dm, forecaster as fc, sequence as sq
+from taxiflow.ml.rows import partitions_for
 from taxiflow.operators import demand
 
 
@@ -85,3 +87,15 @@ def test_first_trees_equal_a_shorter_fit(spark):
     short = fc._gbt(params, "target_1h", 4).fit(rows)
     assert len(cut.trees) == 4
     assert cut.transform(rows).select("prediction").exceptAll(short.transform(rows).select("prediction")).isEmpty()
+
+
+def test_duration_model_trains_on_few_even_partitions(spark):
+    start = dt.datetime(2016, 3, 1)
+    trips = trips_df(spark, [(f"id{i}", start + dt.timedelta(minutes=i), 1, 40.7, -74.0, 40.7 + i % 9 / 100, -73.9, 300 + 60 * (i % 9))
+                             for i in range(200)]).repartition(60)
+    _, rows = dm.fit_duration_model(trips, dm.DurationParams(n_estimators=1))
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 200
+
+
+def test_large_training_tables_have_a_partition_per_core():
+    assert [partitions_for(n, 12) for n in (0, 50_000, 150_000, 1_500_000, 90_000_000)] == [1, 1, 3, 12, 90]
