@@ -99,3 +99,14 @@ def test_duration_model_trains_on_few_even_partitions(spark):
 
 def test_large_training_tables_have_a_partition_per_core():
     assert [partitions_for(n, 12) for n in (0, 50_000, 150_000, 1_500_000, 90_000_000)] == [1, 1, 3, 12, 90]
+
+
+def test_forecast_takes_one_pass_over_the_trips(spark, sf_small, monkeypatch):
+    from taxiflow.plans import inputs, models
+    series, fit, passes = inputs.city_series, fc.fit_demand_forecaster, []
+    monkeypatch.setattr(inputs, "city_series", lambda *args: passes.append(args) or series(*args))
+    monkeypatch.setattr(fc, "fit_demand_forecaster", lambda city: fit(city, fc.ForecasterParams(n_estimators=1)))
+    monkeypatch.setattr(models, "_MODELS", {})
+    found = models.predict_demand(spark, sf_small)
+    assert found.where(F.col("y_pred").isNull()).isEmpty() and len(passes) == 1
+    assert "trip_records" not in "".join(found.inputFiles())
