@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.ml.rows import training_cache
+from taxiflow.ml.boosting import fit_boosted
+from taxiflow.ml.rows import ROWS_IN_ONE_TASK, training_cache
 from taxiflow.operators.cleaning import duration_filter
 from taxiflow.operators.features import DURATION_FEATURES, trip_features
 from taxiflow.operators.series import holdout_split
@@ -51,13 +52,12 @@ def fit_duration_model(trips: DataFrame, params: DurationParams | None = None) -
     """Fit on the training split; returns the model and the cached labelled rows."""
     params = params or DurationParams()
     rows = training_cache(training_rows(trips, params))
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=params.n_estimators,
-                     maxDepth=params.max_depth, stepSize=params.learning_rate,
-                     subsamplingRate=params.subsample, minInstancesPerNode=params.min_rows_per_leaf,
-                     seed=params.seed)])
-    model = pipe.fit(rows.where(F.col("split") == "train"))
+    trees = GBTRegressor(featuresCol="features", labelCol="label", maxIter=params.n_estimators,
+                         maxDepth=params.max_depth, stepSize=params.learning_rate,
+                         subsamplingRate=params.subsample, minInstancesPerNode=params.min_rows_per_leaf,
+                         seed=params.seed)
+    [(fitted, _)] = fit_boosted(rows.where(F.col("split") == "train"), DURATION_FEATURES, ["label"], trees, together=ROWS_IN_ONE_TASK)
+    model = PipelineModel([VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"), fitted])
     return model, rows
 
 

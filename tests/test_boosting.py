@@ -1,5 +1,6 @@
 """Boosted trees grown side by side, compared with those of Spark ML."""
 
+import datetime as dt
 import math
 import random
 
@@ -7,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from taxiflow.ml import forecaster as fc
+from conftest import trips_df
+from taxiflow.ml import duration as dm, forecaster as fc
 from taxiflow.ml.boosting import fit_boosted
 from test_models import seasonal
 
@@ -49,3 +51,15 @@ def test_forecaster_takes_one_job_for_the_next_trees_of_all_steps(spark):
         fc.fit_demand_forecaster(city, params)
         counts.append(jobs_so_far(spark) - start)
     assert counts[1] - counts[0] <= 20
+
+
+def test_duration_model_takes_no_jobs_for_more_trees(spark):
+    start, counts = dt.datetime(2016, 3, 1), []
+    trips = trips_df(spark, [(f"id{i}", start + dt.timedelta(minutes=i), 1, 40.7, -74.0, 40.7 + i % 9 / 100, -73.9, 300 + 60 * (i % 9))
+                             for i in range(200)])
+    for trees in (2, 12):
+        before = jobs_so_far(spark)
+        model, _ = dm.fit_duration_model(trips, dm.DurationParams(n_estimators=trees))
+        counts.append(jobs_so_far(spark) - before)
+        assert len(model.stages[-1].trees) == trees
+    assert counts[1] - counts[0] <= 5
