@@ -37,7 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                    .filter("u > v").distinct(), "links")
     state = None
     while True:
-        edges = stored(_toward_smallest(_toward_smallest(edges, True), False), "stars")
+        # The second step reads its links twice.
+        edges = stored(_toward_smallest(edges, True), "moved-links")
+        edges = stored(_toward_smallest(edges, False), "stars")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))

@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.llm.components import connected_components
@@ -144,13 +144,15 @@ def _similar_to_hub(similar_percent: int) -> Callable[[tuple, pa.Table], pa.Tabl
 
 
 def _with_hubs(tables: DataFrame) -> DataFrame:
-    """Add to ``tables(key, id)`` the hub of each key; keys with a single document are left out."""
-    sizes = tables.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(merged(tables, sizes, "key"), "shared-keys")
-    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    hubs = (merged(shared, company, "id").groupBy("key")
-            .agg(F.max(F.struct("company", (-F.col("id")).alias("least"))).alias("first")))
-    return stored(merged(shared, hubs.select("key", (-F.col("first.least")).alias("hub")), "key").select("key", "id", "hub"), "hubs")
+    """Add to ``tables(key, id)`` the hub of each key; keys with a single document are left out.
+
+    The table has a row for each document and key, far more than there are documents. Windows
+    send it over the network once for each column added, where joins with its sums would do so twice."""
+    by_key = Window.partitionBy("key")
+    shared = tables.withColumn("n", F.count("*").over(by_key)).filter("n > 1")
+    known = shared.select("key", "id", F.sum("n").over(Window.partitionBy("id")).alias("company"))
+    first = F.max(F.struct("company", (-F.col("id")).alias("least"))).over(by_key)
+    return stored(known.select("key", "id", (-first["least"]).alias("hub")), "hubs")
 
 
 def _hub_links(sets: DataFrame, tables: DataFrame, similar_percent: int) -> DataFrame:
@@ -167,8 +169,9 @@ def _unsettled(tables: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``tables`` under keys where documents other than the hub belong to several components."""
     part = F.coalesce("component_id", "id")
     others = merged(tables.filter("id <> hub"), components, "id", "left").select("key", "id", part.alias("part"))
-    mixed_keys = others.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("key")
-    return merged(others, mixed_keys, "key")
+    by_key = Window.partitionBy("key")
+    return (others.withColumns({"a": F.min("part").over(by_key), "b": F.max("part").over(by_key)})
+            .filter("a < b").select("key", "id", "part"))
 
 
 def _links_between_parts(sets: DataFrame, unsettled: DataFrame, similar_percent: int) -> DataFrame:

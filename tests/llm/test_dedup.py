@@ -190,3 +190,10 @@ def test_vectors_of_a_divided_label_share_shards_with_their_links(spark, monkeyp
     found = near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
     print("links", links, "found", found)
     assert links > 1000 and 0.98 * links <= found <= links
+
+
+def test_table_keys_are_shuffled_once_for_each_column_added(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: df)
+    found = near_dedup._with_hubs(spark.createDataFrame([(1, 1), (1, 2), (2, 2), (3, 3)], "key bigint, id bigint"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1), (1, 2, 1)]
